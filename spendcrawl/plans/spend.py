@@ -153,3 +153,52 @@ def distinct_companies_per_city(spark: SparkSession, folder: str) -> DataFrame:
 def approx_companies_per_city(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct company ids per city (HyperLogLog++, 1% rsd)."""
     return spend_ops.companies_per_city(_staged(spark, folder), approximate=True)
+
+
+RAW_ADDRESSES_TABLE = "raw_addresses"
+RAW_CITIES_TABLE = "raw_cities"
+CHECKS_TABLE = "spend_checks_report"
+
+
+def load_addresses(spark: SparkSession, path: str, location: str, name: str = RAW_ADDRESSES_TABLE) -> DataFrame:
+    """Append the quoted address CSV at ``path`` to raw table ``name`` stored at ``location``.
+
+    Three text columns bound by position; the table is created when absent and
+    every load appends, so loading the same file twice doubles its rows. A
+    malformed record fails the load before anything is appended.
+    """
+    from spendcrawl.sources.catalog import append_raw
+    from spendcrawl.sources.files import read_quoted_csv
+    from spendcrawl.tables import RAW_ADDRESSES
+
+    return append_raw(read_quoted_csv(spark, path, RAW_ADDRESSES), name, location)
+
+
+def load_cities(spark: SparkSession, path: str, location: str, name: str = RAW_CITIES_TABLE) -> DataFrame:
+    """Append the headerless city file at ``path`` to raw table ``name``; blank lines load as NULL."""
+    from spendcrawl.sources.catalog import append_raw
+    from spendcrawl.sources.files import read_headerless_csv
+
+    return append_raw(read_headerless_csv(spark, path, "city"), name, location)
+
+
+def run_spend_warehouse(
+    spark: SparkSession, addresses_path: str, cities_path: str, location: str
+) -> DataFrame:
+    """Load both raw files, publish the staging views, rebuild the mart and test it.
+
+    A failed load stops the run before any model is built. The data tests never
+    stop the run or change the mart; their report is stored as table
+    ``spend_checks_report``. Returns the mart rows in amount order.
+    """
+    root = location.rstrip("/")
+    raw_addresses = load_addresses(spark, addresses_path, root + "/raw_addresses")
+    raw_cities = load_cities(spark, cities_path, root + "/raw_cities")
+    cities = materialize_view(city_ops.stage_cities(raw_cities), STAGED_CITIES_VIEW)
+    staged = materialize_view(
+        spend_ops.stage_addresses(raw_addresses, cities), STAGED_ADDRESSES_VIEW
+    )
+    mart = build_mart(staged, root + "/mart")
+    report = spend_checks(staged, spark.table(MART_TABLE))
+    materialize_table(report, CHECKS_TABLE, root + "/checks")
+    return mart
