@@ -52,7 +52,11 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 def state_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Stable stream-state folder of a job over the given inputs, on checkpoint storage."""
+    """Stable stream-state folder of a job over the given inputs, on checkpoint storage.
+
+    Include the sink location among the inputs: progress recorded for one sink
+    must never be resumed against another.
+    """
     return f"{checkpoint_root(spark)}/spendcrawl/{job}/{fingerprint(job, *inputs)}"
 
 

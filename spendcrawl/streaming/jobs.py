@@ -101,7 +101,7 @@ def _read_sink(spark: SparkSession, sink: str, schema_columns: list) -> DataFram
 def stream_job_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Job cards extracted as captures land, appended to a card sink."""
     sink = storage.job_folder(spark, "stream_job_cards", folder)
-    checkpoint = storage.state_folder(spark, "stream_job_cards", folder)
+    checkpoint = storage.state_folder(spark, "stream_job_cards", folder, sink)
     stream = card_stream(read_table_stream(spark, folder, "page_captures"))
     _drain(append_to_files(stream, sink, checkpoint))
     return _read_sink(spark, sink, CARD_COLUMNS)
@@ -110,7 +110,7 @@ def stream_job_cards(spark: SparkSession, folder: str) -> DataFrame:
 def stream_offer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current offer count of every search URL, maintained as first pages land."""
     sink = storage.job_folder(spark, "stream_offer_counts", folder)
-    checkpoint = storage.state_folder(spark, "stream_offer_counts", folder)
+    checkpoint = storage.state_folder(spark, "stream_offer_counts", folder, sink)
     stream = offer_count_stream(read_table_stream(spark, folder, "page_captures"))
     _drain(replace_table(stream, sink, checkpoint))
     return _read_sink(spark, sink, ["url", "capture_id", "fetched_at", "offer_count"])
@@ -119,7 +119,7 @@ def stream_offer_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_stage_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Staged addresses appended to a sink as raw rows arrive."""
     sink = storage.job_folder(spark, "stream_stage_addresses", folder)
-    checkpoint = storage.state_folder(spark, "stream_stage_addresses", folder)
+    checkpoint = storage.state_folder(spark, "stream_stage_addresses", folder, sink)
     cities = city_ops.stage_cities(read_table(spark, folder, "raw_cities"))
     stream = staged_address_stream(read_table_stream(spark, folder, "raw_addresses"), cities)
     _drain(append_to_files(stream, sink, checkpoint))
@@ -129,7 +129,7 @@ def stream_stage_addresses(spark: SparkSession, folder: str) -> DataFrame:
 def stream_spend_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Total spend per city kept current as raw address rows arrive."""
     sink = storage.job_folder(spark, "stream_spend_by_city", folder)
-    checkpoint = storage.state_folder(spark, "stream_spend_by_city", folder)
+    checkpoint = storage.state_folder(spark, "stream_spend_by_city", folder, sink)
     cities = city_ops.stage_cities(read_table(spark, folder, "raw_cities"))
     stream = spend_stream(read_table_stream(spark, folder, "raw_addresses"), cities)
     _drain(replace_table(stream, sink, checkpoint))
@@ -139,7 +139,7 @@ def stream_spend_by_city(spark: SparkSession, folder: str) -> DataFrame:
 def stream_validate_searches(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted searches passed on as they are submitted; rejected ones quarantined."""
     root = storage.job_folder(spark, "stream_validate_searches", folder)
-    state = storage.state_folder(spark, "stream_validate_searches", folder)
+    state = storage.state_folder(spark, "stream_validate_searches", folder, root)
     accepted = search_ops.validate_searches(read_table_stream(spark, folder, "search_specs"))
     rejected = search_ops.reject_searches(read_table_stream(spark, folder, "search_specs"))
     queries = [
