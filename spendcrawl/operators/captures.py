@@ -72,7 +72,7 @@ def land_capture_log(captures: DataFrame, location: str) -> DataFrame:
     """
     spark = captures.sparkSession
     batch = distinct_captures(captures).withColumn("fetch_day", utc_date("fetched_at"))
-    existing = _read_if_exists(spark, location)
+    existing = read_if_exists(spark, location)
     if existing is not None:
         batch = batch.join(
             existing.select("fetch_day", "capture_id"), ["fetch_day", "capture_id"], "left_anti"
@@ -81,7 +81,7 @@ def land_capture_log(captures: DataFrame, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
-def _read_if_exists(spark, location: str):
+def read_if_exists(spark, location: str):
     """The Parquet table at ``location``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(location)

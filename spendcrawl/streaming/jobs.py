@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendcrawl import storage
 from spendcrawl.config import DEFAULT_SITE
+from spendcrawl.functions.text import utc_date
 from spendcrawl.operators import captures as capture_ops
 from spendcrawl.operators import cities as city_ops
 from spendcrawl.operators import pages as page_ops
@@ -14,18 +15,14 @@ from spendcrawl.operators import searches as search_ops
 from spendcrawl.operators import spend as spend_ops
 from spendcrawl.tables import read_table, read_table_stream
 
-# Rows land up to three days after they were fetched; keep deduplication state a day longer.
-LATE_ROWS_DELAY = "4 days"
-
 CARD_COLUMNS = ["capture_id", "card_pos", "id", "title", "company", "location", "url", "error"]
 STAGED_COLUMNS = ["company_id", "address", "total_spend", "city"]
 
 
-def card_stream(captures: DataFrame, site: str = DEFAULT_SITE, delay: str = LATE_ROWS_DELAY) -> DataFrame:
-    """Card rows of a stream of captures; a capture delivered twice yields its cards once.
+def card_page_stream(captures: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
+    """Successful results pages of a stream of captures, with their cards extracted.
 
-    Pages are walked where they arrive; only the extracted cards pass through the
-    deduplication, which keeps each capture id for ``delay`` of event time.
+    Pages are walked where they arrive, so the HTML is never shuffled.
     """
     kind = page_ops.page_kind(F.col("url"), site)
     pages = (
@@ -33,9 +30,25 @@ def card_stream(captures: DataFrame, site: str = DEFAULT_SITE, delay: str = LATE
         .where(kind.isin("first", "result"))
         .select("capture_id", "url", "fetched_at", kind.alias("page_kind"), "html")
     )
-    with_cards = page_ops.with_cards(pages)
-    unique = with_cards.withWatermark("fetched_at", delay).dropDuplicatesWithinWatermark(["capture_id"])
-    return page_ops.explode_cards(unique, ["capture_id"])
+    return page_ops.with_cards(pages)
+
+
+def append_new_cards(pages: DataFrame, sink: str) -> None:
+    """Append the cards of captures the sink does not hold yet, partitioned by fetch day.
+
+    Repeated deliveries of a capture, in the same batch or any later one, and a
+    replayed batch after a restart find their capture already written and add
+    nothing. No watermark is involved, so a late row is never dropped.
+    """
+    spark = pages.sparkSession
+    batch = capture_ops.distinct_captures(pages).withColumn("fetch_day", utc_date("fetched_at"))
+    existing = capture_ops.read_if_exists(spark, sink)
+    if existing is not None:
+        batch = batch.join(
+            existing.select("fetch_day", "capture_id").distinct(), ["fetch_day", "capture_id"], "left_anti"
+        )
+    cards = page_ops.explode_cards(batch, ["fetch_day", "capture_id"])
+    cards.write.mode("append").partitionBy("fetch_day").parquet(sink)
 
 
 def offer_count_stream(captures: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
@@ -102,8 +115,14 @@ def stream_job_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Job cards extracted as captures land, appended to a card sink."""
     sink = storage.job_folder(spark, "stream_job_cards", folder)
     checkpoint = storage.state_folder(spark, "stream_job_cards", folder, sink)
-    stream = card_stream(read_table_stream(spark, folder, "page_captures"))
-    _drain(append_to_files(stream, sink, checkpoint))
+    stream = card_page_stream(read_table_stream(spark, folder, "page_captures"))
+    query = (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: append_new_cards(batch, sink))
+        .trigger(availableNow=True)
+        .start()
+    )
+    _drain(query)
     return _read_sink(spark, sink, CARD_COLUMNS)
 
 
