@@ -52,6 +52,23 @@ def page_kind(url: Column, site: str = DEFAULT_SITE) -> Column:
     )
 
 
+def spread_small_input(pages: DataFrame, key: str = "capture_id") -> DataFrame:
+    """Hash-partition a page set stored in fewer files than there are cores.
+
+    A small table may sit in a single file, even a single Parquet row group,
+    which Spark reads in a single task; spreading it by ``key`` lets every core
+    walk pages, and the partitioning also serves a later deduplication on
+    ``key``, which then needs no shuffle of its own. A large crawl log arrives
+    in many files and is walked where it lies, so its HTML is never shuffled.
+    """
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if len(pages.inputFiles()) >= cores:
+        return pages
+    partitions = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return pages.repartition(partitions, key)
+
+
 def _output_schema(df: DataFrame, html_col: str, added: list) -> T.StructType:
     fields = [f for f in df.schema.fields if f.name != html_col]
     return T.StructType(fields + added)

@@ -21,11 +21,12 @@ def _captures(spark: SparkSession, folder: str) -> DataFrame:
 def _pages(captures: DataFrame, kinds: tuple, site: str, extra: tuple = ()) -> DataFrame:
     """Successful captures of the given page kinds, with only the columns the walk needs."""
     kind = page_ops.page_kind(F.col("url"), site)
-    return (
+    pages = (
         capture_ops.successful(captures)
         .where(kind.isin(list(kinds)))
         .select("capture_id", "url", *extra, kind.alias("page_kind"), "html")
     )
+    return page_ops.spread_small_input(pages)
 
 
 def offer_count_pages(captures: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
@@ -82,7 +83,9 @@ def cards_per_page(spark: SparkSession, folder: str) -> DataFrame:
 def list_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every list item of every successful page, with its position and text."""
     captures = capture_ops.successful(_captures(spark, folder)).select("capture_id", "html")
-    items = capture_ops.distinct_captures(page_ops.with_list_items(captures))
+    items = capture_ops.distinct_captures(
+        page_ops.with_list_items(page_ops.spread_small_input(captures))
+    )
     return items.select(
         "capture_id", F.posexplode("items").alias("item_pos", "text")
     ).select("capture_id", F.col("item_pos").cast("int"), "text")
