@@ -44,17 +44,20 @@ class TermDictionary:
         terms = dictionary.select(F.col(term_col).alias("term")).where(F.col("term").isNotNull())
         self.terms = terms.distinct()
         is_complex = F.col("term").contains(",") | F.col("term").contains("\n")
+        self.simple = self.terms.where(~is_complex)
+        # One bounded read of the dictionary: at most max_inline_terms + 1 names reach the driver.
+        bounded = [r.term for r in self.terms.limit(max_inline_terms + 1).collect()]
+        if len(bounded) <= max_inline_terms:
+            self.complex_terms = sorted(t for t in bounded if "," in t or "\n" in t)
+            self.inline_terms = sorted(t for t in bounded if "," not in t and "\n" not in t)
+            return
         complex_terms = self.terms.where(is_complex).limit(max_inline_terms + 1).collect()
         if len(complex_terms) > max_inline_terms:
             raise ValueError(
                 f"more than {max_inline_terms} dictionary terms hold a comma or line feed"
             )
         self.complex_terms = sorted(r.term for r in complex_terms)
-        self.simple = self.terms.where(~is_complex)
-        bounded = self.simple.limit(max_inline_terms + 1).collect()
-        self.inline_terms = (
-            sorted(r.term for r in bounded) if len(bounded) <= max_inline_terms else None
-        )
+        self.inline_terms = None
 
     @property
     def inline(self) -> bool:

@@ -52,23 +52,36 @@ def page_kind(url: Column, site: str = DEFAULT_SITE) -> Column:
     )
 
 
-def spread_small_input(pages: DataFrame, key: str = "capture_id") -> DataFrame:
-    """Hash-partition a page set stored in fewer files than there are cores.
-
-    A small table may sit in a single file, even a single Parquet row group,
-    which Spark reads in a single task; spreading it by ``key`` lets every core
-    walk pages, and the partitioning also serves a later deduplication on
-    ``key``, which then needs no shuffle of its own. A large crawl log arrives
-    in many files and is walked where it lies, so its HTML is never shuffled.
+def is_small_input(pages: DataFrame) -> bool:
+    """Whether a page set is stored in fewer files than there are cores.
+
+    Such a table may sit in a single file, even a single Parquet row group,
+    which Spark reads in a single task.
     """
+    return len(pages.inputFiles()) < pages.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(pages: DataFrame, key: str = "capture_id") -> DataFrame:
+    """Hash-partition pages by ``key`` over at least as many tasks as there are cores."""
     spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(pages.inputFiles()) >= cores:
-        return pages
-    partitions = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return pages.repartition(partitions, key)
 
 
+def walk_each_once(pages: DataFrame, walk, key: str = "capture_id") -> DataFrame:
+    """Apply a page walk to every distinct ``key`` once; repeated deliveries are identical copies.
+
+    A large page set arrives in many file splits and is walked where it lies;
+    the copies are dropped afterwards on the small extracted rows, so the HTML
+    is never shuffled. A small one is spread by ``key`` first so every core
+    walks pages, and the copies are dropped on that same partitioning before
+    the walk, without a second shuffle.
+    """
+    if is_small_input(pages):
+        return walk(spread(pages, key).dropDuplicates([key]))
+    return walk(pages).dropDuplicates([key])
+
+
 def _output_schema(df: DataFrame, html_col: str, added: list) -> T.StructType:
     fields = [f for f in df.schema.fields if f.name != html_col]
     return T.StructType(fields + added)

@@ -41,55 +41,82 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
+def _stack(counts: DataFrame, rules: list) -> DataFrame:
+    """Turn one row of per-rule failure counts ``c0, c1, ...`` into one report row per rule."""
+    return counts.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(r.model).alias("model"),
+                        F.lit(r.field).alias("field"),
+                        F.lit(r.test).alias("test"),
+                        F.col(f"c{i}").cast("long").alias("failures"),
+                    )
+                    for i, r in enumerate(rules)
+                ]
+            )
+        ).alias("r")
+    ).select("r.*")
+
+
+def _model_checks(df: DataFrame, rules: list) -> DataFrame:
+    """All tests of one model in as few passes as possible.
+
+    The first unique test groups rows by its column; the same grouping also
+    carries the NULL counts of every not-null test, so a model with one unique
+    test and any number of not-null tests is read once. Further unique tests
+    take one grouped pass each.
+    """
+    unique = [r for r in rules if r.test == "unique"]
+    not_null = [r for r in rules if r.test == "not_null"]
+    unknown = [r.test for r in rules if r.test not in ("unique", "not_null")]
+    if unknown:
+        raise ValueError(f"unknown tests {unknown}")
+    parts = []
+    if unique:
+        key = unique[0].field
+        groups = df.groupBy(key).agg(
+            F.count(F.lit(1)).alias("__rows"),
+            *[F.count_if(F.col(r.field).isNull()).alias(f"__null{i}") for i, r in enumerate(not_null)],
+        )
+        ordered = [unique[0]] + not_null
+        counts = groups.agg(
+            F.count_if(F.col(key).isNotNull() & (F.col("__rows") > 1)).alias("c0"),
+            *[F.sum(F.col(f"__null{i}")).alias(f"c{i + 1}") for i in range(len(not_null))],
+        ).na.fill(0)
+        parts.append(_stack(counts, ordered))
+        rest = unique[1:]
+    else:
+        if not_null:
+            counts = df.agg(
+                *[F.count_if(F.col(r.field).isNull()).alias(f"c{i}") for i, r in enumerate(not_null)]
+            )
+            parts.append(_stack(counts, not_null))
+        rest = []
+    for rule in rest:
+        parts.append(
+            check_unique(df, rule.field).agg(
+                F.lit(rule.model).alias("model"),
+                F.lit(rule.field).alias("field"),
+                F.lit(rule.test).alias("test"),
+                F.count(F.lit(1)).cast("long").alias("failures"),
+            )
+        )
+    return parts
+
+
 def run_checks(models: dict, rules: list) -> DataFrame:
     """Evaluate all rules into one report ``model, field, test, failures, passed``.
 
-    All not-null tests of a model share a single aggregation pass over it; each
-    unique test is a grouped count. For unique tests, failures count duplicated
-    values, not rows.
+    For unique tests, failures count duplicated values, not rows.
     """
-    parts = []
     by_model: dict = {}
     for rule in rules:
         by_model.setdefault(rule.model, []).append(rule)
+    parts = []
     for model, model_rules in by_model.items():
-        df = models[model]
-        not_null = [r for r in model_rules if r.test == "not_null"]
-        if not_null:
-            counts = df.agg(
-                *[
-                    F.count_if(F.col(r.field).isNull()).alias(f"c{i}")
-                    for i, r in enumerate(not_null)
-                ]
-            )
-            stacked = counts.select(
-                F.explode(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(r.model).alias("model"),
-                                F.lit(r.field).alias("field"),
-                                F.lit(r.test).alias("test"),
-                                F.col(f"c{i}").cast("long").alias("failures"),
-                            )
-                            for i, r in enumerate(not_null)
-                        ]
-                    )
-                ).alias("r")
-            ).select("r.*")
-            parts.append(stacked)
-        for rule in model_rules:
-            if rule.test == "unique":
-                parts.append(
-                    check_unique(df, rule.field).agg(
-                        F.lit(rule.model).alias("model"),
-                        F.lit(rule.field).alias("field"),
-                        F.lit(rule.test).alias("test"),
-                        F.count(F.lit(1)).cast("long").alias("failures"),
-                    )
-                )
-            elif rule.test != "not_null":
-                raise ValueError(f"unknown test {rule.test!r}")
+        parts.extend(_model_checks(models[model], model_rules))
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)

@@ -21,29 +21,27 @@ def _captures(spark: SparkSession, folder: str) -> DataFrame:
 def _pages(captures: DataFrame, kinds: tuple, site: str, extra: tuple = ()) -> DataFrame:
     """Successful captures of the given page kinds, with only the columns the walk needs."""
     kind = page_ops.page_kind(F.col("url"), site)
-    pages = (
+    return (
         capture_ops.successful(captures)
         .where(kind.isin(list(kinds)))
         .select("capture_id", "url", *extra, kind.alias("page_kind"), "html")
     )
-    return page_ops.spread_small_input(pages)
 
 
 def offer_count_pages(captures: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
     """Offer count of every successful first results page, one row per capture.
 
-    Pages are read where they lie; repeated deliveries are dropped after the
-    walk, on the small extracted rows, so the HTML is never shuffled.
+    Each distinct capture is read once (see ``walk_each_once``).
     """
     pages = _pages(captures, ("first",), site)
-    counted = page_ops.with_offer_count(pages)
-    return capture_ops.distinct_captures(counted).select("capture_id", "url", "offer_count", "error")
+    counted = page_ops.walk_each_once(pages, page_ops.with_offer_count)
+    return counted.select("capture_id", "url", "offer_count", "error")
 
 
 def card_pages(captures: DataFrame, site: str = DEFAULT_SITE, extra: tuple = ()) -> DataFrame:
     """Successful first and result pages with their extracted cards, one row per capture."""
     pages = _pages(captures, ("first", "result"), site, extra)
-    return capture_ops.distinct_captures(page_ops.with_cards(pages))
+    return page_ops.walk_each_once(pages, page_ops.with_cards)
 
 
 def card_rows(captures: DataFrame, site: str = DEFAULT_SITE, extra: tuple = ()) -> DataFrame:
@@ -83,9 +81,7 @@ def cards_per_page(spark: SparkSession, folder: str) -> DataFrame:
 def list_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every list item of every successful page, with its position and text."""
     captures = capture_ops.successful(_captures(spark, folder)).select("capture_id", "html")
-    items = capture_ops.distinct_captures(
-        page_ops.with_list_items(page_ops.spread_small_input(captures))
-    )
+    items = page_ops.walk_each_once(captures, page_ops.with_list_items)
     return items.select(
         "capture_id", F.posexplode("items").alias("item_pos", "text")
     ).select("capture_id", F.col("item_pos").cast("int"), "text")

@@ -95,16 +95,30 @@ def _distinct_accepted(specs: DataFrame, site: str) -> DataFrame:
     return accepted_with_urls(specs, site).dropDuplicates(["search_id"])
 
 
-def offer_outcomes(specs: DataFrame, captures: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
+def _counts(captures: DataFrame, site: str, counts: DataFrame | None) -> DataFrame:
+    return crawl.latest_offer_counts(captures, site) if counts is None else counts
+
+
+def saved_counts(captures: DataFrame, location: str, site: str = DEFAULT_SITE) -> DataFrame:
+    """Latest offer count per search URL, written once so later steps reuse it.
+
+    The first pages are walked once for the whole job instead of once per step.
+    """
+    spark = captures.sparkSession
+    crawl.latest_offer_counts(captures, site).write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)
+
+
+def offer_outcomes(
+    specs: DataFrame, captures: DataFrame, site: str = DEFAULT_SITE, counts: DataFrame | None = None
+) -> DataFrame:
     """Each accepted search with its URL, latest offer count and outcome.
 
     Outcomes: ``offers`` (count above 0), ``empty`` (0), ``count error`` (no
     digits) and ``not fetched`` (no successful capture of the URL).
     """
     searches = _distinct_accepted(specs, site)
-    counts = crawl.latest_offer_counts(captures, site).select(
-        "url", "capture_id", "offer_count"
-    )
+    counts = _counts(captures, site, counts).select("url", "capture_id", "offer_count")
     joined = searches.join(counts, "url", "left")
     outcome = (
         F.when(F.col("capture_id").isNull(), F.lit(NO_CAPTURE))
@@ -132,7 +146,8 @@ def search_offer_counts(spark: SparkSession, folder: str) -> DataFrame:
     specs, captures = _specs(spark, folder), read_table(spark, folder, "page_captures")
     location = storage.job_folder(spark, "search_offer_counts", folder)
     search_ops.reject_searches(specs).write.mode("overwrite").parquet(location + "/rejected")
-    outcomes = offer_outcomes(specs, captures)
+    counts = saved_counts(captures, location + "/counts")
+    outcomes = offer_outcomes(specs, captures, counts=counts)
     outcomes.select("search_id", "url", "offer_count", "outcome").write.mode("overwrite").parquet(
         location + "/outcomes"
     )
@@ -159,10 +174,12 @@ def offers_by_location(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def planned_pages(specs: DataFrame, captures: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
+def planned_pages(
+    specs: DataFrame, captures: DataFrame, site: str = DEFAULT_SITE, counts: DataFrame | None = None
+) -> DataFrame:
     """Result-page requests of each distinct search URL: one per offset of ten results."""
     urls = accepted_with_urls(specs, site).select("url").distinct()
-    counts = crawl.latest_offer_counts(captures, site).where(F.col("offer_count").isNotNull())
+    counts = _counts(captures, site, counts).where(F.col("offer_count").isNotNull())
     with_counts = urls.join(counts.select("url", "offer_count"), "url")
     offsets = with_counts.select(
         F.col("url").alias("search_url"),
@@ -197,16 +214,19 @@ def pages_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def collect_search_cards(specs: DataFrame, captures: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
+def collect_search_cards(
+    specs: DataFrame, captures: DataFrame, site: str = DEFAULT_SITE, counts: DataFrame | None = None
+) -> DataFrame:
     """Cards of every result page of every search with offers.
 
     Pages are planned and read once per distinct URL; searches sharing a URL
     receive the same cards. A planned page without a successful capture gives a
     single row with the error ``not fetched``.
     """
-    outcomes = offer_outcomes(specs, captures, site)
+    counts = _counts(captures, site, counts)
+    outcomes = offer_outcomes(specs, captures, site, counts)
     with_offers = outcomes.where(F.col("outcome") == "offers").select("search_id", "url")
-    plan = planned_pages(specs, captures, site)
+    plan = planned_pages(specs, captures, site, counts)
     result_captures = captures.where(
         crawl.page_ops.page_kind(F.col("url"), site) == "result"
     )
@@ -245,8 +265,11 @@ def search_job_cards(spark: SparkSession, folder: str) -> DataFrame:
     specs, captures = _specs(spark, folder), read_table(spark, folder, "page_captures")
     location = storage.job_folder(spark, "search_job_cards", folder)
     search_ops.reject_searches(specs).write.mode("overwrite").parquet(location + "/rejected")
-    empty_searches(offer_outcomes(specs, captures)).write.mode("overwrite").parquet(
+    counts = saved_counts(captures, location + "/counts")
+    empty_searches(offer_outcomes(specs, captures, counts=counts)).write.mode("overwrite").parquet(
         location + "/empty_searches"
     )
-    collect_search_cards(specs, captures).write.mode("overwrite").parquet(location + "/cards")
+    collect_search_cards(specs, captures, counts=counts).write.mode("overwrite").parquet(
+        location + "/cards"
+    )
     return spark.read.parquet(location + "/cards")

@@ -20,28 +20,27 @@ STAGED_COLUMNS = ["company_id", "address", "total_spend", "city"]
 
 
 def card_page_stream(captures: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
-    """Successful results pages of a stream of captures, with their cards extracted.
-
-    Pages are walked where they arrive, so the HTML is never shuffled.
-    """
+    """Successful results pages of a stream of captures, with only the columns the walk needs."""
     kind = page_ops.page_kind(F.col("url"), site)
-    pages = (
+    return (
         capture_ops.successful(captures)
         .where(kind.isin("first", "result"))
         .select("capture_id", "url", "fetched_at", kind.alias("page_kind"), "html")
     )
-    return page_ops.with_cards(pages)
 
 
 def append_new_cards(pages: DataFrame, sink: str) -> None:
-    """Append the cards of captures the sink does not hold yet, partitioned by fetch day.
+    """Walk a batch of pages and append the cards of captures the sink does not hold yet.
 
-    Repeated deliveries of a capture, in the same batch or any later one, and a
-    replayed batch after a restart find their capture already written and add
-    nothing. No watermark is involved, so a late row is never dropped.
+    Pages are walked where they arrived (a small batch is first spread over all
+    cores). Repeated deliveries of a capture, in the same batch or any later
+    one, and a replayed batch after a restart find their capture already
+    written and add nothing. No watermark is involved, so a late row is never
+    dropped. The sink is partitioned by fetch day.
     """
     spark = pages.sparkSession
-    batch = capture_ops.distinct_captures(pages).withColumn("fetch_day", utc_date("fetched_at"))
+    walked = page_ops.walk_each_once(pages, page_ops.with_cards)
+    batch = walked.withColumn("fetch_day", utc_date("fetched_at"))
     existing = capture_ops.read_if_exists(spark, sink)
     if existing is not None:
         batch = batch.join(
