@@ -273,3 +273,84 @@ def search_job_cards(spark: SparkSession, folder: str) -> DataFrame:
         location + "/cards"
     )
     return spark.read.parquet(location + "/cards")
+
+
+def _agent_requests(urls: DataFrame, pool: DataFrame, crawl_id: int, attempts: int, seed: int) -> DataFrame:
+    """One request per URL carrying the user agent to send on each attempt."""
+    per_attempt = urls.select(
+        F.lit(crawl_id).cast("long").alias("crawl_id"),
+        "url",
+        F.explode(F.sequence(F.lit(1), F.lit(attempts))).alias("attempt"),
+    )
+    drawn = assign_from_pool(
+        per_attempt, ["crawl_id", "url", "attempt"], pool, "agent", "line_no", "agent", seed
+    )
+    # At most ``attempts`` agents per URL are gathered.
+    return drawn.groupBy("crawl_id", "url").agg(
+        F.transform(
+            F.array_sort(F.collect_list(F.struct("attempt", "agent"))), lambda s: s["agent"]
+        ).alias("user_agents")
+    )
+
+
+def attempts_as_captures(fetched: DataFrame) -> DataFrame:
+    """Flatten the attempt log of fetched requests into crawl-log rows.
+
+    The capture id is a hash of crawl, URL and attempt, so a rerun of the same
+    crawl produces the same ids and landing stays idempotent.
+    """
+    attempts = fetched.select("crawl_id", "url", F.explode("attempt_log").alias("a"))
+    return attempts.select(
+        F.xxhash64("crawl_id", "url", "a.attempt").alias("capture_id"),
+        "crawl_id",
+        "url",
+        F.col("a.attempt").alias("attempt"),
+        F.col("a.fetched_at").alias("fetched_at"),
+        F.col("a.status").alias("status"),
+        F.col("a.error").alias("error"),
+        F.col("a.html").alias("html"),
+        F.col("a.user_agent").alias("user_agent"),
+    )
+
+
+def fetch_search_pages(
+    spark: SparkSession,
+    folder: str,
+    transport_factory,
+    location: str,
+    crawl_id: int,
+    site: str = DEFAULT_SITE,
+    seed: int = 7,
+    partitions: int | None = None,
+    sleep=None,
+) -> DataFrame:
+    """Fetch first pages of the accepted searches, then their result pages, into a capture log.
+
+    Each distinct search URL is fetched once with the retry rules and a pooled
+    user agent per attempt; every attempt lands in the capture log at
+    ``location`` (partitioned by fetch day, idempotent). Offer counts of the
+    fetched first pages plan the result pages, which are fetched the same way.
+    ``partitions`` bounds the concurrent connections to the site. Returns the
+    landed capture log.
+    """
+    from spendcrawl.operators.fetch import MAX_ATTEMPTS, fetch_pages as fetch
+    import time
+
+    pause = time.sleep if sleep is None else sleep
+    specs = _specs(spark, folder)
+    pool = agent_ops.agent_pool(read_table(spark, folder, "agent_lines"))
+    urls = accepted_with_urls(specs, site).select("url").distinct()
+
+    def fetch_and_land(requested: DataFrame, step: str) -> DataFrame:
+        requests = _agent_requests(requested, pool, crawl_id, MAX_ATTEMPTS, seed)
+        fetched = fetch(requests, transport_factory, sleep=pause, log_attempts=True, partitions=partitions)
+        saved = f"{location.rstrip('/')}/_fetched/crawl={crawl_id}/{step}"
+        fetched.write.mode("overwrite").parquet(saved)
+        return capture_ops.land_capture_log(
+            attempts_as_captures(spark.read.parquet(saved)), location.rstrip("/") + "/captures"
+        )
+
+    log = fetch_and_land(urls, "first")
+    pages = planned_pages(specs, log.where(F.col("crawl_id") == crawl_id), site)
+    fetch_and_land(pages.select(F.col("page_url").alias("url")).distinct(), "result")
+    return spark.read.parquet(location.rstrip("/") + "/captures")
