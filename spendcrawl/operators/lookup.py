@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from spendcrawl.config import MAX_INLINE_TERMS, MAX_POOL_ROWS, UNMATCHED_CITY
 
@@ -141,25 +142,32 @@ def lookup_delimited(
     return joined.withColumn(out_col, F.coalesce(F.col("__best"), F.lit(default))).drop("__best")
 
 
-def pool_array(pool: DataFrame, value_col: str, order_col: str, max_rows: int = MAX_POOL_ROWS):
-    """One-row DataFrame holding the pool's values as an array sorted by ``order_col``.
+def draw_index(seed: int, n: Column, *keys) -> Column:
+    """Reproducible uniform draw in 1..n from a seed and a request's key values."""
+    return (F.pmod(F.xxhash64(F.lit(seed), *keys), n) + F.lit(1)).cast("long")
 
-    The pool is counted first; beyond ``max_rows`` it is not shipped as one value
-    and None is returned so the caller can fall back to a join.
-    """
-    if pool.limit(max_rows + 1).count() > max_rows:
-        return None
-    return pool.agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("k"), F.col(value_col).alias("v")))),
-            lambda s: s["v"],
-        ).alias("__pool")
-    )
 
+def number_pool(pool: DataFrame, value_col: str, order_col: str, max_rows: int = MAX_POOL_ROWS):
+    """Pool rows numbered 1..n in ``order_col`` order, the size n, and whether n is bounded.
 
-def draw_index(seed: int, n: Column, *keys) -> Column:
-    """Reproducible uniform draw in 1..n from a seed and a request's key values."""
-    return (F.pmod(F.xxhash64(F.lit(seed), *keys), n) + F.lit(1)).cast("int")
+    A pool of at most ``max_rows`` rows is numbered with a window in one task
+    and may be broadcast; a larger one is numbered across partitions.
+    """
+    n = pool.limit(max_rows + 1).count()
+    if n <= max_rows:
+        window = Window.orderBy(F.col(order_col), F.col(value_col))
+        numbered = pool.select(
+            F.row_number().over(window).cast("long").alias("__idx"), F.col(value_col).alias("__value")
+        )
+        return numbered, n, True
+    numbered = (
+        pool.select(order_col, value_col)
+        .rdd.sortBy(lambda r: (r[0], r[1]))
+        .zipWithIndex()
+        .map(lambda p: (p[1] + 1, p[0][1]))
+        .toDF(["__idx", "__value"])
+    )
+    return numbered, numbered.count(), False
 
 
 def assign_from_pool(
@@ -175,22 +183,13 @@ def assign_from_pool(
     """Give every row one pool value drawn uniformly with replacement.
 
     The draw depends only on the seed and the row's key values, never on
-    partitioning or order. A small pool (counted against ``max_rows``) rides
-    along as a one-row broadcast array; a larger one is numbered and joined.
+    partitioning or order: a hash of them picks a pool row number, and the
+    value is found by an equi-join on that number. A pool counted within
+    ``max_rows`` is broadcast to the join; a larger one is shuffled.
     """
-    key_cols = [F.col(k) for k in keys]
-    packed = pool_array(pool, value_col, order_col, max_rows)
-    if packed is not None:
-        joined = df.crossJoin(F.broadcast(packed))
-        idx = draw_index(seed, F.size("__pool"), *key_cols)
-        return joined.withColumn(out_col, F.element_at("__pool", idx)).drop("__pool")
-    numbered = (
-        pool.select(order_col, value_col)
-        .rdd.sortBy(lambda r: r[0])
-        .zipWithIndex()
-        .map(lambda p: (p[1] + 1, p[0][1]))
-        .toDF(["__idx", out_col])
-    )
-    total = numbered.count()
-    drawn = df.withColumn("__idx", draw_index(seed, F.lit(total), *key_cols).cast("long"))
-    return drawn.join(numbered, "__idx").drop("__idx")
+    numbered, n, bounded = number_pool(pool, value_col, order_col, max_rows)
+    if n == 0:
+        raise ValueError("the pool is empty")
+    drawn = df.withColumn("__idx", draw_index(seed, F.lit(n), *[F.col(k) for k in keys]))
+    side = F.broadcast(numbered) if bounded else numbered
+    return drawn.join(side, "__idx").drop("__idx").withColumnRenamed("__value", out_col)
