@@ -129,12 +129,19 @@ def offer_outcomes(
     return joined.withColumn("outcome", outcome)
 
 
-def empty_searches(outcomes: DataFrame) -> DataFrame:
-    """Searches whose results page shows zero offers, with the scraper's message."""
+def empty_searches(outcomes: DataFrame, strict: bool = False) -> DataFrame:
+    """Searches whose results page shows zero offers, with the scraper's message.
+
+    With ``strict``, the first such search fails the job with its message, as
+    the scraper does for a single search, instead of being reported.
+    """
     empty = outcomes.where(F.col("outcome") == "empty")
+    message = search_ops.empty_search_message()
+    if strict:
+        message = F.raise_error(message).cast("string")
     return empty.select(
         "search_id", "title", "location", "distance", "time_code", "remote_code", "url",
-        search_ops.empty_search_message().alias("message"),
+        message.alias("message"),
     )
 
 

@@ -94,3 +94,18 @@ def test_empty_search_message(spark):
         'No offers were found (0 resultados) fortitle="T", location="P", distance=10, '
         "time posted=, remote mode=2. URL: u"
     )
+
+
+def test_strict_empty_search_fails_the_job(spark):
+    import pytest
+
+    from spendcrawl.plans.search import empty_searches
+
+    outcomes = spark.createDataFrame(
+        [(1, "T", "P", 10, "", "", "u", "empty"), (2, "T", "P", 10, "", "", "v", "offers")],
+        "search_id long, title string, location string, distance int, time_code string, "
+        "remote_code string, url string, outcome string",
+    )
+    assert [r.search_id for r in empty_searches(outcomes).collect()] == [1]
+    with pytest.raises(Exception, match="No offers were found"):
+        empty_searches(outcomes, strict=True).collect()
