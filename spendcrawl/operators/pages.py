@@ -53,25 +53,24 @@ def page_kind(url: Column, site: str = DEFAULT_SITE) -> Column:
 
 
 def is_small_input(pages: DataFrame) -> bool:
-    """Whether a page set is stored in fewer files than there are cores.
+    """Whether Spark would read the pages in fewer splits than there are cores.
 
-    Such a table may sit in a single file, even a single Parquet row group,
-    which Spark reads in a single task.
+    A small table may sit in one file, even one Parquet row group, and be read
+    by one or two tasks. A large one is split into many byte ranges (row
+    groups), at least one task per core, however few files hold it.
     """
-    return len(pages.inputFiles()) < pages.sparkSession.sparkContext.defaultParallelism
+    return pages.rdd.getNumPartitions() < pages.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(pages: DataFrame, key: str = "capture_id") -> DataFrame:
-    """Hash-partition pages by ``key`` over at least as many tasks as there are cores."""
-    spark = pages.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return pages.repartition(partitions, key)
+    """Hash-partition pages by ``key`` over twice as many tasks as there are cores."""
+    return pages.repartition(2 * pages.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def walk_each_once(pages: DataFrame, walk, key: str = "capture_id") -> DataFrame:
     """Apply a page walk to every distinct ``key`` once; repeated deliveries are identical copies.
 
-    A large page set arrives in many file splits and is walked where it lies;
+    A large page set arrives in many scan splits and is walked where it lies;
     the copies are dropped afterwards on the small extracted rows, so the HTML
     is never shuffled. A small one is spread by ``key`` first so every core
     walks pages, and the copies are dropped on that same partitioning before
