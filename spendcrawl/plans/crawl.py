@@ -28,14 +28,14 @@ def _pages(captures: DataFrame, kinds: tuple, site: str, extra: tuple = ()) -> D
     )
 
 
-def offer_count_pages(captures: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
+def offer_count_pages(captures: DataFrame, site: str = DEFAULT_SITE, extra: tuple = ()) -> DataFrame:
     """Offer count of every successful first results page, one row per capture.
 
     Each distinct capture is read once (see ``walk_each_once``).
     """
-    pages = _pages(captures, ("first",), site)
+    pages = _pages(captures, ("first",), site, extra)
     counted = page_ops.walk_each_once(pages, page_ops.with_offer_count)
-    return counted.select("capture_id", "url", "offer_count", "error")
+    return counted.select("capture_id", "url", *extra, "offer_count", "error")
 
 
 def card_pages(captures: DataFrame, site: str = DEFAULT_SITE, extra: tuple = ()) -> DataFrame:
@@ -196,3 +196,24 @@ def upsert_postings_table(spark: SparkSession, folder: str) -> DataFrame:
         "batch", utc_date("fetched_at").cast("string")
     )
     return posting_ops.merge_postings(cards, location)
+
+
+def offer_count_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Advertised offers of each search URL per UTC day, to follow how a search's market moves.
+
+    One row per (url, day) with a successful first-page capture: captures that
+    day, the count of the day's latest capture (by fetch time, then capture id)
+    and the day's smallest and largest readable counts. A URL polled all day
+    long costs one partial row per map task before the shuffle.
+    """
+    counts = offer_count_pages(_captures(spark, folder), extra=("fetched_at",))
+    latest = F.max(F.struct("fetched_at", "capture_id", "offer_count"))
+    return (
+        counts.groupBy("url", utc_date("fetched_at").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("captures"),
+            latest["offer_count"].alias("latest_count"),
+            F.min("offer_count").alias("min_count"),
+            F.max("offer_count").alias("max_count"),
+        )
+    )

@@ -90,6 +90,24 @@ def assign_user_agents(spark: SparkSession, folder: str, seed: int = 7) -> DataF
     )
 
 
+def agent_rotation_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts per user agent in the crawl log, and how often the pool lists that agent.
+
+    With uniform draws, attempts per agent follow the pool's line counts; an
+    agent outside the pool (``pool_lines`` 0) points at a stale agent file.
+    """
+    captures = capture_ops.distinct_captures(
+        read_table(spark, folder, "page_captures").select("capture_id", "user_agent")
+    )
+    used = captures.groupBy("user_agent").agg(F.count(F.lit(1)).alias("attempts"))
+    pool = user_agent_pool(spark, folder).groupBy(F.col("agent").alias("user_agent")).agg(
+        F.count(F.lit(1)).alias("pool_lines")
+    )
+    return used.join(pool, "user_agent", "left").select(
+        "user_agent", "attempts", F.coalesce("pool_lines", F.lit(0)).cast("long").alias("pool_lines")
+    )
+
+
 def _distinct_accepted(specs: DataFrame, site: str) -> DataFrame:
     # Rows sharing a search_id are copies of one submission.
     return accepted_with_urls(specs, site).dropDuplicates(["search_id"])
