@@ -41,7 +41,7 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _stack(counts: DataFrame, rules: list) -> DataFrame:
+def stack_counts(counts: DataFrame, rules: list) -> DataFrame:
     """Turn one row of per-rule failure counts ``c0, c1, ...`` into one report row per rule."""
     return counts.select(
         F.explode(
@@ -85,14 +85,14 @@ def _model_checks(df: DataFrame, rules: list) -> DataFrame:
             F.count_if(F.col(key).isNotNull() & (F.col("__rows") > 1)).alias("c0"),
             *[F.sum(F.col(f"__null{i}")).alias(f"c{i + 1}") for i in range(len(not_null))],
         ).na.fill(0)
-        parts.append(_stack(counts, ordered))
+        parts.append(stack_counts(counts, ordered))
         rest = unique[1:]
     else:
         if not_null:
             counts = df.agg(
                 *[F.count_if(F.col(r.field).isNull()).alias(f"c{i}") for i, r in enumerate(not_null)]
             )
-            parts.append(_stack(counts, not_null))
+            parts.append(stack_counts(counts, not_null))
         rest = []
     for rule in rest:
         parts.append(

@@ -83,11 +83,44 @@ def spend_checks(staged: DataFrame, mart: DataFrame) -> DataFrame:
     return quality.run_checks(models, SPEND_RULES)
 
 
+def spend_checks_in_one_pass(staged: DataFrame) -> DataFrame:
+    """The six data tests computed from one read of the staged addresses.
+
+    Grouping sets group the narrow staged rows by company id and, in the same
+    shuffle, by (city, amount), the mart's own groups; the failure counts of
+    all six tests are then read off those groups in one small aggregation.
+    """
+    narrow = staged.select(
+        "company_id",
+        "city",
+        "total_spend",
+        F.col("address").isNull().alias("address_missing"),
+    )
+    groups = narrow.groupingSets(
+        [["company_id"], ["city", "total_spend"]], "company_id", "city", "total_spend"
+    ).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("address_missing").alias("address_missing"),
+        F.count_if(F.col("total_spend").isNull()).alias("amount_missing"),
+        F.sum("total_spend").alias("sum"),
+    )
+    # grouping_id is 3 for the company grouping (city and amount aggregated away), 4 for the mart's.
+    by_company, in_mart = F.col("gid") == 3, F.col("gid") == 4
+    counts = groups.agg(
+        F.count_if(by_company & F.col("company_id").isNotNull() & (F.col("rows") > 1)).alias("c0"),
+        F.sum(F.when(by_company & F.col("company_id").isNull(), F.col("rows"))).alias("c1"),
+        F.sum(F.when(by_company, F.col("address_missing"))).alias("c2"),
+        F.sum(F.when(by_company, F.col("amount_missing"))).alias("c3"),
+        F.count_if(in_mart & F.col("city").isNull()).alias("c4"),
+        F.count_if(in_mart & F.col("sum").isNull()).alias("c5"),
+    ).na.fill(0)
+    return quality.stack_counts(counts, SPEND_RULES).withColumn("passed", F.col("failures") == 0)
+
+
 def spend_checks_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report of the six data tests on staged addresses and the mart."""
-    staged = _staged(spark, folder)
-    mart = spend_ops.spend_by_city_and_amount(staged).select("city", "sum")
-    return spend_checks(staged, mart)
+    return spend_checks_in_one_pass(_staged(spark, folder))
 
 
 def duplicate_company_ids(spark: SparkSession, folder: str) -> DataFrame:
