@@ -120,3 +120,47 @@ def test_search_outcomes_cover_every_accepted_search(spark):
     valid = search.valid_searches(spark, folder("odd")).select("search_id").distinct()
     assert outcomes.count() == valid.count()
     assert outcomes.select("search_id").distinct().count() == outcomes.count()
+
+
+def test_detail_pages_and_new_postings(spark, log):
+    ids = {c[2] for c in _cards(log) if c[2] not in (None, "")}
+    detail = _ok(log)[_ok(log).url.str.startswith(SITE + "/jobs-guest/jobs/api/jobPosting/")]
+    latest = detail.sort_values(["fetched_at", "capture_id"]).groupby("url").tail(1).set_index("url")
+    expected = []
+    for ident in ids:
+        url = SITE + "/jobs-guest/jobs/api/jobPosting/" + ident
+        if url in latest.index:
+            row = latest.loc[url]
+            expected.append((ident, url, int(row.capture_id), row.fetched_at, row.html))
+        else:
+            expected.append((ident, url, None, None, None))
+    assert_same_rows(spark_rows(crawl.detail_page_captures(spark, folder("odd"))), expected)
+    first_seen = {}
+    for c in _cards(log):
+        if c[2] not in (None, ""):
+            first_seen[c[2]] = min(first_seen.get(c[2], c[8]), c[8])
+    per_day = pd.Series([t.date() for t in first_seen.values()]).value_counts()
+    assert_same_rows(
+        spark_rows(crawl.new_postings_per_day(spark, folder("odd"))),
+        [(day, int(n)) for day, n in per_day.items()],
+    )
+
+
+def test_approximate_counts_stay_within_five_percent(spark, log):
+    exact = {}
+    for c in _cards(log):
+        if c[5] is not None:
+            exact.setdefault(c[5], set())
+            if c[2] not in (None, ""):
+                exact[c[5]].add(c[2])
+    got = {r.location: r.postings for r in crawl.approx_distinct_postings_by_location(spark, folder("odd")).collect()}
+    assert set(got) == set(exact)
+    for location, ids in exact.items():
+        assert abs(got[location] - len(ids)) <= 0.05 * len(ids)
+    from spendcrawl.plans import spend
+
+    exact_companies = {r.city: r.companies for r in spend.distinct_companies_per_city(spark, folder("odd")).collect()}
+    approx = {r.city: r.companies for r in spend.approx_companies_per_city(spark, folder("odd")).collect()}
+    assert set(approx) == set(exact_companies)
+    for city, n in exact_companies.items():
+        assert abs(approx[city] - n) <= 0.05 * n
