@@ -65,3 +65,5 @@ MART_COLUMN_COMMENTS = {
 # Bounds under which a lookup side is small enough to ship to every task.
 MAX_INLINE_TERMS = 50_000
 MAX_POOL_ROWS = 100_000
+# Repeated deliveries of the crawl log dropped through a broadcast of their ids, up to this many.
+MAX_REPEATED_CAPTURES = 5_000_000

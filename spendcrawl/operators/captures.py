@@ -6,7 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcrawl.config import MAX_REPEATED_CAPTURES
 from spendcrawl.functions.text import utc_date
+from spendcrawl.tables import SOURCE_ROW
 
 
 def distinct_captures(captures: DataFrame) -> DataFrame:
@@ -14,6 +16,34 @@ def distinct_captures(captures: DataFrame) -> DataFrame:
     return captures.dropDuplicates(["capture_id"])
 
 
+def drop_repeated_deliveries(
+    captures: DataFrame, max_repeated: int = MAX_REPEATED_CAPTURES
+) -> DataFrame:
+    """Keep one row per ``capture_id`` without shuffling the pages.
+
+    Needs the ``source_row`` identity of each stored row (see
+    ``spendcrawl.tables.read_table``). The ids delivered more than once are
+    found by a key-only aggregation, each with its first stored row as the one
+    to keep; that small list, counted against ``max_repeated``, is broadcast
+    and every other copy is filtered out where it lies. Beyond the bound (or
+    without ``source_row``) the rows are deduplicated by a shuffle instead.
+    """
+    if SOURCE_ROW not in captures.columns:
+        return distinct_captures(captures)
+    repeated = (
+        captures.select("capture_id", SOURCE_ROW)
+        .groupBy("capture_id")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(SOURCE_ROW).alias("keep"))
+        .where(F.col("copies") > 1)
+        .select("capture_id", "keep")
+    )
+    if repeated.limit(max_repeated + 1).count() > max_repeated:
+        return distinct_captures(captures).drop(SOURCE_ROW)
+    marked = captures.join(F.broadcast(repeated), "capture_id", "left")
+    kept = marked.where(F.col("keep").isNull() | (F.col(SOURCE_ROW) == F.col("keep")))
+    return kept.drop("keep", SOURCE_ROW)
+
+
 def successful(captures: DataFrame) -> DataFrame:
     """Attempts answered with HTTP 200."""
     return captures.where(F.col("status") == 200)
@@ -64,14 +94,15 @@ def fetch_health_by_day(captures: DataFrame) -> DataFrame:
 def land_capture_log(captures: DataFrame, location: str) -> DataFrame:
     """Append new captures to the landed log at ``location``, partitioned by ``fetch_day``.
 
-    Repeated deliveries collapse to one row and captures already landed are
+    Repeated deliveries collapse to one row (without shuffling the pages when
+    the input carries ``source_row``) and captures already landed are
     skipped (an anti-join on ``fetch_day, capture_id``, which prunes the existing
     table to the days present in the batch), so running the job again over the
     same input leaves the table unchanged. Late rows land in the day they were
     fetched.
     """
     spark = captures.sparkSession
-    batch = distinct_captures(captures).withColumn("fetch_day", utc_date("fetched_at"))
+    batch = drop_repeated_deliveries(captures).withColumn("fetch_day", utc_date("fetched_at"))
     existing = read_if_exists(spark, location)
     if existing is not None:
         batch = batch.join(

@@ -181,7 +181,8 @@ def fetch_health_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def land_capture_log(spark: SparkSession, folder: str) -> DataFrame:
     """The crawl log landed as a table partitioned by fetch day, repeated deliveries dropped."""
     location = storage.job_folder(spark, "capture_log", folder)
-    landed = capture_ops.land_capture_log(_captures(spark, folder), location)
+    log = read_table(spark, folder, "page_captures", source_row=True)
+    landed = capture_ops.land_capture_log(log, location)
     return landed.select(*_captures(spark, folder).columns, "fetch_day")
 
 

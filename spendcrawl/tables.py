@@ -14,6 +14,7 @@ The raw tables are:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_CITIES = T.StructType([T.StructField("city", T.StringType())])
@@ -69,14 +70,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+SOURCE_ROW = "source_row"
+
+
+def read_table(spark: SparkSession, folder: str, name: str, source_row: bool = False) -> DataFrame:
     """Read one named table of a data folder with its fixed schema.
 
     Columns are selected by name, so later projections prune the Parquet scan.
+    With ``source_row``, a ``source_row`` column (file path and row index in the
+    file) identifies each stored row, whatever the partitioning of the read.
     """
     schema = SCHEMAS[name]
     df = spark.read.schema(schema).parquet(table_path(folder, name))
-    return df.select(*schema.fieldNames())
+    columns = [F.col(c) for c in schema.fieldNames()]
+    if source_row:
+        columns.append(
+            F.struct(
+                F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+            ).alias(SOURCE_ROW)
+        )
+    return df.select(*columns)
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
