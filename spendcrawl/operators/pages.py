@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 from spendcrawl.config import DEFAULT_SITE, DETAIL_PATH, RESULT_PAGE_PATH, SEARCH_PATH
 from spendcrawl.functions import html as html_walker
+from spendcrawl.operators.captures import drop_repeated_deliveries
+from spendcrawl.tables import SOURCE_ROW
 
 # Ship the walker and the batch functions with the tasks instead of requiring the
 # package to be installed on every executor.
@@ -70,14 +72,18 @@ def spread(pages: DataFrame, key: str = "capture_id") -> DataFrame:
 def walk_each_once(pages: DataFrame, walk, key: str = "capture_id") -> DataFrame:
     """Apply a page walk to every distinct ``key`` once; repeated deliveries are identical copies.
 
-    A large page set arrives in many scan splits and is walked where it lies;
-    the copies are dropped afterwards on the small extracted rows, so the HTML
-    is never shuffled. A small one is spread by ``key`` first so every core
+    A large page set arrives in many scan splits and is walked where it lies.
+    When it carries ``source_row``, copies are filtered out before the walk by
+    a broadcast list of repeated ids (see ``drop_repeated_deliveries``), so
+    neither pages nor extracted rows are shuffled; otherwise the copies are
+    dropped after the walk, on the small extracted rows. A small one is spread by ``key`` first so every core
     walks pages, and the copies are dropped on that same partitioning before
     the walk, without a second shuffle.
     """
     if is_small_input(pages):
-        return walk(spread(pages, key).dropDuplicates([key]))
+        return walk(spread(pages, key).dropDuplicates([key]).drop(SOURCE_ROW))
+    if SOURCE_ROW in pages.columns and key == "capture_id":
+        return walk(drop_repeated_deliveries(pages))
     return walk(pages).dropDuplicates([key])
 
 

@@ -11,11 +11,16 @@ from spendcrawl.functions.text import utc_date
 from spendcrawl.operators import captures as capture_ops
 from spendcrawl.operators import pages as page_ops
 from spendcrawl.operators import postings as posting_ops
-from spendcrawl.tables import read_table
+from spendcrawl.tables import PAGE_CAPTURES, SOURCE_ROW, read_table
 
 
-def _captures(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "page_captures")
+def capture_log(spark: SparkSession, folder: str) -> DataFrame:
+    # Each stored row's identity lets page walks drop repeated deliveries without a shuffle.
+    return read_table(spark, folder, "page_captures", source_row=True)
+
+
+def _identity(captures: DataFrame) -> list:
+    return [SOURCE_ROW] if SOURCE_ROW in captures.columns else []
 
 
 def _pages(captures: DataFrame, kinds: tuple, site: str, extra: tuple = ()) -> DataFrame:
@@ -24,7 +29,7 @@ def _pages(captures: DataFrame, kinds: tuple, site: str, extra: tuple = ()) -> D
     return (
         capture_ops.successful(captures)
         .where(kind.isin(list(kinds)))
-        .select("capture_id", "url", *extra, kind.alias("page_kind"), "html")
+        .select("capture_id", "url", *extra, kind.alias("page_kind"), "html", *_identity(captures))
     )
 
 
@@ -52,12 +57,12 @@ def card_rows(captures: DataFrame, site: str = DEFAULT_SITE, extra: tuple = ())
 
 def offer_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Advertised number of offers on every successfully fetched first results page."""
-    return offer_count_pages(_captures(spark, folder))
+    return offer_count_pages(capture_log(spark, folder))
 
 
 def latest_capture_per_url(spark: SparkSession, folder: str) -> DataFrame:
     """Most recent successful capture of each URL."""
-    return capture_ops.latest_capture_per_url(_captures(spark, folder).drop("html"))
+    return capture_ops.latest_capture_per_url(capture_log(spark, folder).drop("html", SOURCE_ROW))
 
 
 def latest_offer_counts(captures: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
@@ -69,18 +74,19 @@ def latest_offer_counts(captures: DataFrame, site: str = DEFAULT_SITE) -> DataFr
 
 def job_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Job cards of every successfully fetched results page."""
-    return card_rows(_captures(spark, folder))
+    return card_rows(capture_log(spark, folder))
 
 
 def cards_per_page(spark: SparkSession, folder: str) -> DataFrame:
     """Number of job cards found on each fetched results page."""
-    pages = card_pages(_captures(spark, folder))
+    pages = card_pages(capture_log(spark, folder))
     return pages.select("capture_id", page_ops.count_cards(pages).alias("cards"))
 
 
 def list_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every list item of every successful page, with its position and text."""
-    captures = capture_ops.successful(_captures(spark, folder)).select("capture_id", "html")
+    log = capture_log(spark, folder)
+    captures = capture_ops.successful(log).select("capture_id", "html", *_identity(log))
     items = page_ops.walk_each_once(captures, page_ops.with_list_items)
     return items.select(
         "capture_id", F.posexplode("items").alias("item_pos", "text")
@@ -126,7 +132,7 @@ def detail_page_captures(spark: SparkSession, folder: str) -> DataFrame:
     The latest page per URL is chosen inside the aggregation, so only one page
     per URL and map task is shuffled.
     """
-    captures = _captures(spark, folder)
+    captures = capture_log(spark, folder)
     urls = detail_urls_of(card_rows(captures))
     detail = capture_ops.successful(captures).where(
         F.col("url").startswith(DEFAULT_SITE + DETAIL_PATH)
@@ -146,7 +152,7 @@ def dated_cards(captures: DataFrame) -> DataFrame:
 
 def distinct_postings(spark: SparkSession, folder: str) -> DataFrame:
     """One row per posting with its latest details and first and last sighting."""
-    return posting_ops.distinct_postings(dated_cards(_captures(spark, folder)))
+    return posting_ops.distinct_postings(dated_cards(capture_log(spark, folder)))
 
 
 def new_postings_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +181,7 @@ def approx_distinct_postings_by_location(spark: SparkSession, folder: str) -> Da
 
 def fetch_health_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts of attempts, successes and each kind of failure."""
-    return capture_ops.fetch_health_by_day(_captures(spark, folder))
+    return capture_ops.fetch_health_by_day(capture_log(spark, folder))
 
 
 def land_capture_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +189,7 @@ def land_capture_log(spark: SparkSession, folder: str) -> DataFrame:
     location = storage.job_folder(spark, "capture_log", folder)
     log = read_table(spark, folder, "page_captures", source_row=True)
     landed = capture_ops.land_capture_log(log, location)
-    return landed.select(*_captures(spark, folder).columns, "fetch_day")
+    return landed.select(*PAGE_CAPTURES.fieldNames(), "fetch_day")
 
 
 def upsert_postings_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +199,7 @@ def upsert_postings_table(spark: SparkSession, folder: str) -> DataFrame:
     earlier (by this job or a previous run) are skipped.
     """
     location = storage.job_folder(spark, "postings", folder)
-    cards = dated_cards(_captures(spark, folder)).withColumn(
+    cards = dated_cards(capture_log(spark, folder)).withColumn(
         "batch", utc_date("fetched_at").cast("string")
     )
     return posting_ops.merge_postings(cards, location)
@@ -207,7 +213,7 @@ def offer_count_history(spark: SparkSession, folder: str) -> DataFrame:
     and the day's smallest and largest readable counts. A URL polled all day
     long costs one partial row per map task before the shuffle.
     """
-    counts = offer_count_pages(_captures(spark, folder), extra=("fetched_at",))
+    counts = offer_count_pages(capture_log(spark, folder), extra=("fetched_at",))
     latest = F.max(F.struct("fetched_at", "capture_id", "offer_count"))
     return (
         counts.groupBy("url", utc_date("fetched_at").alias("day"))

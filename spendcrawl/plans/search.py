@@ -80,7 +80,7 @@ def user_agent_pool(spark: SparkSession, folder: str) -> DataFrame:
 def assign_user_agents(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     """One reproducible, uniformly drawn pool agent for every page request."""
     requests = (
-        read_table(spark, folder, "page_captures")
+        crawl.capture_log(spark, folder)
         .select("crawl_id", "url", "attempt")
         .distinct()
     )
@@ -97,7 +97,7 @@ def agent_rotation_balance(spark: SparkSession, folder: str) -> DataFrame:
     agent outside the pool (``pool_lines`` 0) points at a stale agent file.
     """
     captures = capture_ops.distinct_captures(
-        read_table(spark, folder, "page_captures").select("capture_id", "user_agent")
+        crawl.capture_log(spark, folder).select("capture_id", "user_agent")
     )
     used = captures.groupBy("user_agent").agg(F.count(F.lit(1)).alias("attempts"))
     pool = user_agent_pool(spark, folder).groupBy(F.col("agent").alias("user_agent")).agg(
@@ -168,7 +168,7 @@ def search_offer_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     Rejected searches and the empty-search report are written next to the result.
     """
-    specs, captures = _specs(spark, folder), read_table(spark, folder, "page_captures")
+    specs, captures = _specs(spark, folder), crawl.capture_log(spark, folder)
     location = storage.job_folder(spark, "search_offer_counts", folder)
     search_ops.reject_searches(specs).write.mode("overwrite").parquet(location + "/rejected")
     counts = saved_counts(captures, location + "/counts")
@@ -183,13 +183,13 @@ def search_offer_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def empty_search_report(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted searches whose latest results page shows zero offers."""
-    specs, captures = _specs(spark, folder), read_table(spark, folder, "page_captures")
+    specs, captures = _specs(spark, folder), crawl.capture_log(spark, folder)
     return empty_searches(offer_outcomes(specs, captures))
 
 
 def offers_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """Advertised offers per searched location, each distinct URL counted once."""
-    specs, captures = _specs(spark, folder), read_table(spark, folder, "page_captures")
+    specs, captures = _specs(spark, folder), crawl.capture_log(spark, folder)
     urls = accepted_with_urls(specs).select("url", "location").distinct()
     counts = crawl.latest_offer_counts(captures).where(F.col("offer_count").isNotNull())
     return (
@@ -219,12 +219,12 @@ def planned_pages(
 
 def page_offset_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Planned result-page URLs of every search URL, from its latest offer count."""
-    return planned_pages(_specs(spark, folder), read_table(spark, folder, "page_captures"))
+    return planned_pages(_specs(spark, folder), crawl.capture_log(spark, folder))
 
 
 def pages_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
     """Planned result pages without a successful capture, with the attempts made so far."""
-    specs, captures = _specs(spark, folder), read_table(spark, folder, "page_captures")
+    specs, captures = _specs(spark, folder), crawl.capture_log(spark, folder)
     plan = planned_pages(specs, captures)
     log = captures.select("url", "crawl_id", "attempt", "status").where(
         F.col("url").startswith(DEFAULT_SITE + "/jobs-guest/")
@@ -287,7 +287,7 @@ def search_job_cards(spark: SparkSession, folder: str) -> DataFrame:
 
     Writes the rejected searches, the empty-search report and the card rows.
     """
-    specs, captures = _specs(spark, folder), read_table(spark, folder, "page_captures")
+    specs, captures = _specs(spark, folder), crawl.capture_log(spark, folder)
     location = storage.job_folder(spark, "search_job_cards", folder)
     search_ops.reject_searches(specs).write.mode("overwrite").parquet(location + "/rejected")
     counts = saved_counts(captures, location + "/counts")

@@ -78,7 +78,7 @@ def test_offer_counts_and_latest(spark, log):
     assert_same_rows(spark_rows(crawl.offer_counts(spark, folder("odd"))), expected)
     latest = first.sort_values(["fetched_at", "capture_id"]).groupby("url").tail(1)
     want = [(r.url, r.capture_id, _count(r.html)[0]) for r in latest.itertuples()]
-    got = crawl.latest_offer_counts(crawl._captures(spark, folder("odd"))).select("url", "capture_id", "offer_count")
+    got = crawl.latest_offer_counts(crawl.capture_log(spark, folder("odd"))).select("url", "capture_id", "offer_count")
     assert_same_rows(spark_rows(got), want)
 
 

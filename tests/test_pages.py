@@ -90,3 +90,19 @@ def test_crawl_log_copies_count_once(spark):
     ).withColumn("fetched_at", F.current_timestamp())
     cards = crawl.card_rows(captures)
     assert [tuple(r)[:3] for r in cards.collect()] == [(1, 0, "7")]
+
+
+def test_large_input_path_gives_the_same_cards(spark):
+    from _support import assert_same_rows, folder, spark_rows
+
+    path = folder("odd")
+    spread_rows = spark_rows(crawl.job_cards(spark, path))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        pages = crawl.card_pages(crawl.capture_log(spark, path))
+        plan = pages._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "REPARTITION_BY_NUM" not in plan
+        in_place = spark_rows(crawl.job_cards(spark, path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(in_place, spread_rows)

@@ -44,7 +44,7 @@ def test_stream_cards_restart(spark, tmp_path):
 
 def test_stream_offer_counts_restart(spark, tmp_path):
     source, result = _run_with_restart(spark, tmp_path, "page_captures", jobs.stream_offer_counts)
-    latest = crawl.latest_offer_counts(crawl._captures(spark, source)).select(
+    latest = crawl.latest_offer_counts(crawl.capture_log(spark, source)).select(
         "url", "capture_id", "fetched_at", "offer_count"
     )
     assert_same_rows(spark_rows(result), spark_rows(latest))
