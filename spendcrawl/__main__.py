@@ -53,7 +53,9 @@ def main(argv=None) -> int:
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(sorted(JOBS)))
+        for name in sorted(JOBS):
+            summary = (JOBS[name].__doc__ or "").strip().splitlines()[0]
+            print(f"{name:40s} {summary}")
         return 0
     if not (args.job and args.folder and args.output) or args.job not in JOBS:
         parser.print_help()
