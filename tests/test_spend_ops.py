@@ -132,3 +132,21 @@ def test_top_cities_breaks_ties_by_name(spark):
     got = [(r["rank"], r.city) for r in spend_ops.top_by_sum(totals, 10).collect()]
     assert got[:3] == [(1, "C"), (2, "A"), (3, "B")]
     assert [r for r, _ in got] == list(range(1, 11))
+
+
+def test_candidate_pairs_forms_agree(spark):
+    import random
+
+    rng = random.Random(9)
+    names = ["BATH", "YORK", "LEEDS", "", "É", "A,B"]
+    rows = []
+    for i in range(300):
+        lines = [rng.choice(names + ["york", "ZED"]) for _ in range(rng.randint(0, 4))]
+        rows.append(("".join(line + rng.choice([",\n", "\n", ","]) for line in lines),))
+    rows.append((None,))
+    df = spark.createDataFrame(rows, "address string")
+    terms = _cities(spark, names + ["YORK"])
+    inline = {tuple(r) for r in candidate_pairs(df, "address", terms, "city").collect()}
+    joined = {tuple(r) for r in candidate_pairs(df, "address", terms, "city", max_inline_terms=1).collect()}
+    brute = {(t, n) for (t,) in rows if t is not None for n in names if "\n" + n + "," in t}
+    assert inline == brute == joined
