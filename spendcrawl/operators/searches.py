@@ -66,11 +66,18 @@ def search_errors() -> Column:
     return F.array_compact(F.array(*failing))
 
 
+# Columns a search table may carry besides the search fields.
+SEARCH_METADATA = ("submitted_at",)
+
+
 def validate_searches(searches: DataFrame, keep: tuple = ()) -> DataFrame:
     """Accepted searches with defaults filled and title and location stripped.
 
-    Columns named in ``keep`` (such as ``submitted_at``) pass through.
+    Columns named in ``keep`` (such as ``submitted_at``) pass through. A table
+    with a column that is neither a search field nor known metadata is
+    rejected as a whole.
     """
+    check_fields(searches, VALID_COLUMNS + SEARCH_METADATA + tuple(keep))
     accepted = searches.where(F.size(search_errors()) == 0)
     return accepted.select(
         F.col("search_id"),

@@ -109,3 +109,11 @@ def test_strict_empty_search_fails_the_job(spark):
     assert [r.search_id for r in empty_searches(outcomes).collect()] == [1]
     with pytest.raises(Exception, match="No offers were found"):
         empty_searches(outcomes, strict=True).collect()
+
+
+def test_unknown_fields_are_rejected(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, "T", "P", 10, "ALL", "ALL", "x")], SPEC + ", salary string")
+    with pytest.raises(ValueError, match="unknown search fields"):
+        ops.validate_searches(df)
