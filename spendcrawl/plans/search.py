@@ -171,7 +171,7 @@ def search_offer_counts(spark: SparkSession, folder: str) -> DataFrame:
     specs, captures = _specs(spark, folder), crawl.capture_log(spark, folder)
     location = storage.job_folder(spark, "search_offer_counts", folder)
     search_ops.reject_searches(specs).write.mode("overwrite").parquet(location + "/rejected")
-    counts = saved_counts(captures, location + "/counts")
+    counts = saved_counts(captures, storage.cut_folder(spark, "offer_counts", location))
     outcomes = offer_outcomes(specs, captures, counts=counts)
     outcomes.select("search_id", "url", "offer_count", "outcome").write.mode("overwrite").parquet(
         location + "/outcomes"
@@ -290,7 +290,7 @@ def search_job_cards(spark: SparkSession, folder: str) -> DataFrame:
     specs, captures = _specs(spark, folder), crawl.capture_log(spark, folder)
     location = storage.job_folder(spark, "search_job_cards", folder)
     search_ops.reject_searches(specs).write.mode("overwrite").parquet(location + "/rejected")
-    counts = saved_counts(captures, location + "/counts")
+    counts = saved_counts(captures, storage.cut_folder(spark, "offer_counts", location))
     empty_searches(offer_outcomes(specs, captures, counts=counts)).write.mode("overwrite").parquet(
         location + "/empty_searches"
     )

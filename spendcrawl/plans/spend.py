@@ -51,13 +51,13 @@ def staged_addresses(spark: SparkSession, folder: str) -> DataFrame:
 def build_mart(staged: DataFrame, location: str, name: str = MART_TABLE) -> DataFrame:
     """Rebuild the mart table from staged addresses and return its rows in amount order.
 
-    The (city, amount) groups are written once next to the table; the table
+    The (city, amount) groups are written once to checkpoint storage; the table
     holds ``city, sum`` with the declared column comments, and the returned
     rows are read back from the groups, ordered by amount descending with
     NULL amounts first.
     """
     spark = staged.sparkSession
-    groups_path = location.rstrip("/") + "/_groups"
+    groups_path = storage.cut_folder(spark, "mart_groups", location)
     spend_ops.spend_by_city_and_amount(staged).write.mode("overwrite").parquet(groups_path)
     groups = spark.read.parquet(groups_path)
     materialize_table(

@@ -61,6 +61,11 @@ def state_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/spendcrawl/{job}/{fingerprint(job, *inputs)}"
 
 
+def cut_folder(spark: SparkSession, job: str, *inputs: str) -> str:
+    """Folder on checkpoint storage for an intermediate table that cuts a job's lineage."""
+    return f"{checkpoint_root(spark)}/spendcrawl/cuts/{job}/{fingerprint(job, *inputs)}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job that must start from empty tables."""
     return f"{warehouse_root(spark)}/spendcrawl/{job}/run-{uuid.uuid4().hex}"
