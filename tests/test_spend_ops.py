@@ -3,7 +3,6 @@
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from spendcrawl.operators import cities as city_ops
 from spendcrawl.operators import quality
