@@ -119,7 +119,8 @@ class MTree:
             hits = (scores >= best[near, :1]) & (scores > lowest)
             many = np.flatnonzero(hits.sum(1) > k)
             if len(many):  # of equal scores the smaller ids, which come first, are enough
-                first = np.argsort(-scores[many], axis=1, kind="stable")[:, :k]
+                order = -scores[many] if exact else ~scores[many]
+                first = np.argsort(order, axis=1, kind="stable")[:, :k]
                 top = np.zeros((len(many), scores.shape[1]), bool)
                 np.put_along_axis(top, first, True, axis=1)
                 hits[many] &= top
