@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-BUCKETS = 4096
+BUCKETS = 2048
 # At most about this many labelled texts are learned from, the same number of each language.
-SAMPLE = 3000
+SAMPLE = 2400
 _LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters other than letters count as blanks.
 _FOLD = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint16)
@@ -48,7 +48,7 @@ def train_svm(rows: np.ndarray, signs: np.ndarray, penalty: float = 1e-4, steps:
     signs, importance = signs.astype(np.float32), importance.astype(np.float32)
     for step in range(steps):  # accelerated gradient descent
         miss = np.maximum(0, 1 - signs * (rows @ ahead))
-        slope = penalty * ahead - 2 * rows.T @ (importance * signs * miss)
+        slope = penalty * ahead - 2 * (rows.T @ (importance * signs * miss))
         after = ahead - slope / np.float32(2 * 1.09 + penalty)
         ahead = after + np.float32(step / (step + 3)) * (after - weights)
         weights = after
