@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcrawl.llm.common import cut, saved
+from spendcrawl.llm.common import cut, scratch
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -37,6 +37,8 @@ ROWS = 4
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
+_JUMP = 65_535
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit numbers (the finalizer of the public-domain SplitMix64 generator)."""
@@ -99,8 +101,25 @@ def word_runs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(total, return_counts=True)
 
 
+def pack_runs(hashes: np.ndarray) -> bytes:
+    """A set of hashes, by their upper 24 bits, as the 16-bit steps between the sorted ones.
+
+    Two sets of thousands of runs differ by chance matches in less than one run in a thousand.
+    """
+    steps = np.diff(np.unique(hashes >> np.uint64(40)).astype(np.int64), prepend=0)
+    jumps = steps // _JUMP  # a step of 65,535 leads on to the next one
+    out = np.full(int(jumps.sum()) + len(steps), _JUMP, np.uint16)
+    out[np.cumsum(jumps + 1) - 1] = steps % _JUMP
+    return out.tobytes()
+
+
+def unpack_runs(data: pa.Buffer | bytes) -> np.ndarray:
+    steps = np.frombuffer(data, np.uint16)
+    return np.cumsum(steps, dtype=np.int64)[steps != _JUMP]
+
+
 def signatures(docs: DataFrame, weigh_repeats: bool = False) -> DataFrame:
-    """``doc_id, words`` (digest of the word sequence), ``runs`` (sorted 32-bit hashes), ``bands``.
+    """``doc_id, words`` (digest of the word sequence), ``runs`` (see ``pack_runs``), ``bands``.
 
     With ``weigh_repeats`` a run weighs as much as it occurs; else every run weighs 1.
     """
@@ -122,7 +141,7 @@ def signatures(docs: DataFrame, weigh_repeats: bool = False) -> DataFrame:
                 band = numbers
                 for k in range(ROWS):
                     band = _mix(band * _ODD[1] + rows[:, k])
-                runs.append(np.unique((elements >> np.uint64(32)).astype(np.uint32)).tobytes())
+                runs.append(pack_runs(elements))
                 bands.append(band.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -148,7 +167,7 @@ def _similar(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y))
+                x, y = unpack_runs(x.as_buffer()), unpack_runs(y.as_buffer())
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(both >= similarity * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -184,44 +203,46 @@ def near_duplicates(
     docs: DataFrame, similarity: float = SIMILARITY, weigh_repeats: bool = False
 ) -> DataFrame:
     """``doc_id, class_id`` for every document; the class is named by its smallest ``doc_id``."""
-    signed = saved(signatures(docs, weigh_repeats), "signatures")
-    firsts = signed.groupBy("words").agg(F.min("doc_id").alias("first"))
-    members = cut(signed.select("doc_id", "words").join(firsts, "words").select("doc_id", "first"))
+    with scratch(docs.sparkSession) as save:
+        signed = save(signatures(docs, weigh_repeats), "signatures")
+        firsts = signed.groupBy("words").agg(F.min("doc_id").alias("first"))
+        members = cut(signed.select("doc_id", "words").join(firsts, "words").select("doc_id", "first"))
 
-    bands = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
-        "doc_id", F.explode("bands").alias("band")
-    )
-    bands = saved(bands.distinct(), "bands")
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = cut(bands.join(shared, "band"))
-    weight = shared.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    open_bands = cut(shared.drop("n").join(weight, "doc_id").withColumn("group", F.col("doc_id")).withColumn("may_lead", F.lit(True)))
-    runs = signed.select("doc_id", "runs").join(weight, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-
-    links = None
-    while True:
-        hubs = open_bands.where("may_lead").groupBy("band").agg(
-            F.max(F.struct("weight", -F.col("doc_id"), "group")).alias("hub")
+        bands = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
+            "doc_id", F.explode("bands").alias("band")
         )
-        hubs = hubs.select("band", (-F.col("hub.col2")).alias("a"), F.col("hub.group").alias("hub_group"))
-        tries = open_bands.join(hubs, "band")
-        pairs = tries.where("group <> hub_group").select("a", F.col("doc_id").alias("b")).distinct()
-        found = cut(_similar(pairs, runs, similarity))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionAll(found)
-        groups = connected(links)
-        named = groups.select(F.col("node").alias("doc_id"), F.col("group").alias("now"))
-        hub_groups = groups.select(F.col("node").alias("a"), F.col("group").alias("hub_now"))
-        tries = (
-            tries.join(named, "doc_id", "left")
-            .join(hub_groups, "a", "left")
-            .withColumn("group", F.coalesce("now", "group"))
-            .withColumn("may_lead", F.col("may_lead") & (F.col("group") != F.coalesce("hub_now", "hub_group")))
-            .select("band", "doc_id", "weight", "group", "may_lead")
-        )
-        still = tries.groupBy("band").agg(F.bool_or("may_lead").alias("more")).where("more").select("band")
-        open_bands = cut(tries.join(still, "band", "left_semi"))
+        bands = save(bands, "bands")
+        shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+        shared = cut(bands.join(shared, "band"))
+        weight = shared.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+        open_bands = cut(shared.drop("n").join(weight, "doc_id").withColumn("group", F.col("doc_id")).withColumn("may_lead", F.lit(True)))
+        runs = signed.select("doc_id", "runs").join(weight, "doc_id", "left_semi")
+        runs = save(runs.groupBy("doc_id").agg(F.max("runs").alias("runs")), "runs")
+
+        links = None
+        while True:
+            hubs = open_bands.where("may_lead").groupBy("band").agg(
+                F.max(F.struct("weight", -F.col("doc_id"), "group")).alias("hub")
+            )
+            hubs = hubs.select("band", (-F.col("hub.col2")).alias("a"), F.col("hub.group").alias("hub_group"))
+            tries = open_bands.join(hubs, "band")
+            pairs = tries.where("group <> hub_group").select("a", F.col("doc_id").alias("b")).distinct()
+            found = cut(_similar(pairs, runs, similarity))
+            if found.isEmpty():
+                break
+            links = found if links is None else links.unionAll(found)
+            groups = connected(links)
+            named = groups.select(F.col("node").alias("doc_id"), F.col("group").alias("now"))
+            hub_groups = groups.select(F.col("node").alias("a"), F.col("group").alias("hub_now"))
+            tries = (
+                tries.join(named, "doc_id", "left")
+                .join(hub_groups, "a", "left")
+                .withColumn("group", F.coalesce("now", "group"))
+                .withColumn("may_lead", F.col("may_lead") & (F.col("group") != F.coalesce("hub_now", "hub_group")))
+                .select("band", "doc_id", "weight", "group", "may_lead")
+            )
+            still = tries.groupBy("band").agg(F.bool_or("may_lead").alias("more")).where("more").select("band")
+            open_bands = cut(tries.join(still, "band", "left_semi"))
     if links is None:
         return members.select("doc_id", F.col("first").alias("class_id"))
     return members.join(groups, F.col("first") == F.col("node"), "left").select(
