@@ -161,7 +161,7 @@ def signatures(docs: DataFrame, weigh_repeats: bool = False) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a, b`` whose runs of words have at least this Jaccard similarity."""
+    """The pairs of documents ``a, b`` whose runs have at least this Jaccard similarity, as pairs of groups."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,11 +170,13 @@ def _similar(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
                 x, y = unpack_runs(x.as_buffer()), unpack_runs(y.as_buffer())
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(both >= similarity * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select([0, 1]).rename_columns(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     sides = [runs.select(F.col("doc_id").alias(k), F.col("runs").alias(f"{k}_runs")) for k in "ab"]
     return (
-        pairs.join(sides[1], "b").join(sides[0], "a").select("a", "b", "a_runs", "b_runs").mapInArrow(check, "a long, b long")
+        pairs.join(sides[1], "b").join(sides[0], "a").select("hub_group", "group", "a_runs", "b_runs")
+        .mapInArrow(check, "a long, b long")
+        .distinct()
     )
 
 
@@ -219,35 +221,36 @@ def near_duplicates(
         runs = signed.select("doc_id", "runs").join(weight, "doc_id", "left_semi")
         runs = save(runs.groupBy("doc_id").agg(F.max("runs").alias("runs")), "runs")
 
-        links = None
+        merges = []  # per round: which groups have become part of which
         while True:
             hubs = open_bands.where("may_lead").groupBy("band").agg(
                 F.max(F.struct("weight", -F.col("doc_id"), "group")).alias("hub")
             )
             hubs = hubs.select("band", (-F.col("hub.col2")).alias("a"), F.col("hub.group").alias("hub_group"))
             tries = open_bands.join(hubs, "band")
-            pairs = tries.where("group <> hub_group").select("a", F.col("doc_id").alias("b")).distinct()
-            found = cut(_similar(pairs, runs, similarity))
+            pairs = tries.where("group <> hub_group").select("a", F.col("doc_id").alias("b"), "hub_group", "group")
+            found = cut(_similar(pairs.distinct(), runs, similarity))
             if found.isEmpty():
                 break
-            links = found if links is None else links.unionAll(found)
-            groups = connected(links)
-            named = groups.select(F.col("node").alias("doc_id"), F.col("group").alias("now"))
-            hub_groups = groups.select(F.col("node").alias("a"), F.col("group").alias("hub_now"))
+            merged = connected(found)
+            merges.append(merged)
+            named = merged.select(F.col("node").alias("group"), F.col("group").alias("now"))
+            hub_groups = merged.select(F.col("node").alias("hub_group"), F.col("group").alias("hub_now"))
             tries = (
-                tries.join(named, "doc_id", "left")
-                .join(hub_groups, "a", "left")
+                tries.join(named, "group", "left")
+                .join(hub_groups, "hub_group", "left")
                 .withColumn("group", F.coalesce("now", "group"))
                 .withColumn("may_lead", F.col("may_lead") & (F.col("group") != F.coalesce("hub_now", "hub_group")))
                 .select("band", "doc_id", "weight", "group", "may_lead")
             )
             still = tries.groupBy("band").agg(F.bool_or("may_lead").alias("more")).where("more").select("band")
             open_bands = cut(tries.join(still, "band", "left_semi"))
-    if links is None:
-        return members.select("doc_id", F.col("first").alias("class_id"))
-    return members.join(groups, F.col("first") == F.col("node"), "left").select(
-        "doc_id", F.coalesce("group", "first").alias("class_id")
-    )
+    classes = members.select("doc_id", F.col("first").alias("class_id"))
+    for merged in merges:
+        classes = classes.join(merged, F.col("class_id") == F.col("node"), "left").select(
+            "doc_id", F.coalesce("group", "class_id").alias("class_id")
+        )
+    return classes
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
