@@ -58,12 +58,10 @@ EMPTY_SEARCH_MESSAGE = (
 
 # Descriptions of the mart columns, stored as column comments.
 MART_COLUMN_COMMENTS = {
-    "city": "City found in the company address, OTHER when none matched",
-    "sum": "Total spend of the group",
+    "city": "City name",
+    "sum": "Amount of money spent",
 }
 
 # Bounds under which a lookup side is small enough to ship to every task.
 MAX_INLINE_TERMS = 50_000
 MAX_POOL_ROWS = 100_000
-# Repeated deliveries of the crawl log dropped through a broadcast of their ids, up to this many.
-MAX_REPEATED_CAPTURES = 5_000_000

@@ -6,8 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcrawl.config import MAX_REPEATED_CAPTURES
 from spendcrawl.functions.text import utc_date
+from spendcrawl.storage import cut_folder
 from spendcrawl.tables import SOURCE_ROW
 
 
@@ -16,17 +16,15 @@ def distinct_captures(captures: DataFrame) -> DataFrame:
     return captures.dropDuplicates(["capture_id"])
 
 
-def drop_repeated_deliveries(
-    captures: DataFrame, max_repeated: int = MAX_REPEATED_CAPTURES
-) -> DataFrame:
+def drop_repeated_deliveries(captures: DataFrame) -> DataFrame:
     """Keep one row per ``capture_id`` without shuffling the pages.
 
     Needs the ``source_row`` identity of each stored row (see
     ``spendcrawl.tables.read_table``). The ids delivered more than once are
-    found by a key-only aggregation, each with its first stored row as the one
-    to keep; that small list, counted against ``max_repeated``, is broadcast
-    and every other copy is filtered out where it lies. Beyond the bound (or
-    without ``source_row``) the rows are deduplicated by a shuffle instead.
+    found by a key-only aggregation, each with its first stored row as the one to keep.
+    Their list is written first, so Spark knows its size when it plans the join that
+    filters the other copies: broadcast while it is small. Without ``source_row``
+    the rows are deduplicated by a shuffle instead.
     """
     if SOURCE_ROW not in captures.columns:
         return distinct_captures(captures)
@@ -37,9 +35,10 @@ def drop_repeated_deliveries(
         .where(F.col("copies") > 1)
         .select("capture_id", "keep")
     )
-    if repeated.limit(max_repeated + 1).count() > max_repeated:
-        return distinct_captures(captures).drop(SOURCE_ROW)
-    marked = captures.join(F.broadcast(repeated), "capture_id", "left")
+    spark = captures.sparkSession
+    path = cut_folder(spark, "repeated_captures")
+    repeated.write.parquet(path)
+    marked = captures.join(spark.read.schema(repeated.schema).parquet(path), "capture_id", "left")
     kept = marked.where(F.col("keep").isNull() | (F.col(SOURCE_ROW) == F.col("keep")))
     return kept.drop("keep", SOURCE_ROW)
 

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from spendcrawl.config import DEFAULT_SITE, DETAIL_PATH, RESULT_PAGE_PATH, SEARCH_PATH
 from spendcrawl.functions import html as html_walker
-from spendcrawl.operators.captures import drop_repeated_deliveries
 from spendcrawl.tables import SOURCE_ROW
 
 # Ship the walker and the batch functions with the tasks instead of requiring the
@@ -54,37 +53,13 @@ def page_kind(url: Column, site: str = DEFAULT_SITE) -> Column:
     )
 
 
-def is_small_input(pages: DataFrame) -> bool:
-    """Whether Spark would read the pages in fewer splits than there are cores.
-
-    A small table may sit in one file, even one Parquet row group, and be read
-    by one or two tasks. A large one is split into many byte ranges (row
-    groups), at least one task per core, however few files hold it.
-    """
-    return pages.rdd.getNumPartitions() < pages.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(pages: DataFrame, key: str = "capture_id") -> DataFrame:
-    """Hash-partition pages by ``key`` over twice as many tasks as there are cores."""
-    return pages.repartition(2 * pages.sparkSession.sparkContext.defaultParallelism, key)
-
-
 def walk_each_once(pages: DataFrame, walk, key: str = "capture_id") -> DataFrame:
-    """Apply a page walk to every distinct ``key`` once; repeated deliveries are identical copies.
-
-    A large page set arrives in many scan splits and is walked where it lies.
-    When it carries ``source_row``, copies are filtered out before the walk by
-    a broadcast list of repeated ids (see ``drop_repeated_deliveries``), so
-    neither pages nor extracted rows are shuffled; otherwise the copies are
-    dropped after the walk, on the small extracted rows. A small one is spread by ``key`` first so every core
-    walks pages, and the copies are dropped on that same partitioning before
-    the walk, without a second shuffle.
+    """Apply a page walk and keep one row per ``key``; repeated deliveries are identical copies.
+
+    Pages are walked where they lie and copies are dropped afterwards, so only what was
+    extracted is shuffled, never the pages.
     """
-    if is_small_input(pages):
-        return walk(spread(pages, key).dropDuplicates([key]).drop(SOURCE_ROW))
-    if SOURCE_ROW in pages.columns and key == "capture_id":
-        return walk(drop_repeated_deliveries(pages))
-    return walk(pages).dropDuplicates([key])
+    return walk(pages.drop(SOURCE_ROW)).dropDuplicates([key])
 
 
 def _output_schema(df: DataFrame, html_col: str, added: list) -> T.StructType:
@@ -174,7 +149,7 @@ def explode_cards(pages_with_cards: DataFrame, keep: list) -> DataFrame:
 
 def count_cards(pages_with_cards: DataFrame) -> Column:
     """Number of cards found on each page (0 without a results list)."""
-    return F.coalesce(F.size(F.col("cards")), F.lit(0)).cast("long")
+    return F.when(F.col("cards").isNull(), 0).otherwise(F.size("cards")).cast("long")
 
 
 def _offer_task(html_col: str):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcrawl.storage import cut_lineage
+
 POSTING_COLUMNS = [
     "id", "title", "company", "location", "url", "first_seen", "last_seen", "sightings",
 ]
@@ -116,6 +118,9 @@ def merge_postings(cards: DataFrame, location: str, batch_col: str = "batch") ->
             "id", "latest", "first_seen", "last_seen", "sightings"
         )
         fresh = cards.join(merged, batch_col, "left_anti")
+    fresh = cut_lineage(fresh)  # the pages behind the cards are read once
+    if version is not None and fresh.isEmpty():
+        return read_postings(spark, location)
     states = summarize_postings(fresh)
     if previous_states is not None:
         states = combine_postings(previous_states.unionByName(states))

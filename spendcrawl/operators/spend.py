@@ -90,14 +90,18 @@ def rows_per_city(staged: DataFrame) -> DataFrame:
     return staged.groupBy("city").agg(F.count(F.lit(1)).alias("addresses"))
 
 
-def companies_per_city(staged: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """Distinct non-NULL company ids per city, exact or estimated with HyperLogLog++.
+def approx_distinct(value: Column) -> Column:
+    """Estimated number of distinct non-NULL texts, within 5% for small groups too.
 
-    The estimate uses a relative standard deviation of ``rsd``; the default of
-    1% keeps estimates well inside a 5% error band.
+    Sketches count small sets exactly but skip empty texts, hence the prefix.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), value), 14))
+
+
+def companies_per_city(staged: DataFrame, approximate: bool = False) -> DataFrame:
+    """Distinct non-NULL company ids per city, exact or estimated with a HyperLogLog sketch."""
     if approximate:
-        agg = F.approx_count_distinct("company_id", rsd)
+        agg = approx_distinct(F.col("company_id"))
     else:
         agg = F.count_distinct("company_id")
     return staged.groupBy("city").agg(agg.cast("long").alias("companies"))

@@ -11,6 +11,7 @@ from spendcrawl.functions.text import utc_date
 from spendcrawl.operators import captures as capture_ops
 from spendcrawl.operators import pages as page_ops
 from spendcrawl.operators import postings as posting_ops
+from spendcrawl.operators.spend import approx_distinct
 from spendcrawl.tables import PAGE_CAPTURES, SOURCE_ROW, read_table
 
 
@@ -171,11 +172,11 @@ def postings_by_company(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_postings_by_location(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct postings per card location (HyperLogLog++, 1% rsd)."""
+    """Estimated distinct postings per card location (HyperLogLog sketch)."""
     cards = job_cards(spark, folder).where(F.col("location").isNotNull())
     posting = F.when((F.col("id").isNotNull()) & (F.col("id") != ""), F.col("id"))
     return cards.groupBy("location").agg(
-        F.approx_count_distinct(posting, 0.01).cast("long").alias("postings")
+        approx_distinct(posting).cast("long").alias("postings")
     )
 
 
@@ -195,12 +196,12 @@ def land_capture_log(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_postings_table(spark: SparkSession, folder: str) -> DataFrame:
     """Postings table kept current by merging each day's cards into it.
 
-    Day batches are merged into a table keyed by posting id; batches merged
-    earlier (by this job or a previous run) are skipped.
+    The table keeps the ids of the captures merged so far, so a run adds the cards of new
+    captures only, those that landed late for an earlier day included.
     """
     location = storage.job_folder(spark, "postings", folder)
     cards = dated_cards(capture_log(spark, folder)).withColumn(
-        "batch", utc_date("fetched_at").cast("string")
+        "batch", F.col("capture_id").cast("string")
     )
     return posting_ops.merge_postings(cards, location)
 

@@ -184,7 +184,7 @@ def distinct_companies_per_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_companies_per_city(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated number of distinct company ids per city (HyperLogLog++, 1% rsd)."""
+    """Estimated number of distinct company ids per city (HyperLogLog sketch)."""
     return spend_ops.companies_per_city(_staged(spark, folder), approximate=True)
 
 
@@ -216,17 +216,19 @@ def load_cities(spark: SparkSession, path: str, location: str, name: str = RAW_C
 
 
 def run_spend_warehouse(
-    spark: SparkSession, addresses_path: str, cities_path: str, location: str
+    spark: SparkSession, addresses_path: str, cities_path: str, location: str, schema: str = "default"
 ) -> DataFrame:
     """Load both raw files, publish the staging views, rebuild the mart and test it.
 
+    The raw tables are in ``schema``; both are created when absent, and loads append to them.
+
     A failed load stops the run before any model is built. The data tests never
     stop the run or change the mart; their report is stored as table
     ``spend_checks_report``. Returns the mart rows in amount order.
     """
     root = location.rstrip("/")
-    raw_addresses = load_addresses(spark, addresses_path, root + "/raw_addresses")
-    raw_cities = load_cities(spark, cities_path, root + "/raw_cities")
+    raw_addresses = load_addresses(spark, addresses_path, root + "/raw_addresses", f"{schema}.{RAW_ADDRESSES_TABLE}")
+    raw_cities = load_cities(spark, cities_path, root + "/raw_cities", f"{schema}.{RAW_CITIES_TABLE}")
     cities = materialize_view(city_ops.stage_cities(raw_cities), STAGED_CITIES_VIEW)
     staged = materialize_view(
         spend_ops.stage_addresses(raw_addresses, cities), STAGED_ADDRESSES_VIEW

@@ -19,24 +19,25 @@ def _register(df: DataFrame, name: str, location: str, comments: dict | None = N
         if comments and field.name in comments:
             metadata["comment"] = comments[field.name]
         fields.append(T.StructField(field.name, field.dataType, field.nullable, metadata))
-    if spark.catalog.tableExists(name):
-        current = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'")
-        where = [r.data_type for r in current.collect()]
-        if where and where[0].rstrip("/") == location.rstrip("/"):
-            spark.catalog.refreshTable(name)
-            return
-        spark.sql(f"DROP TABLE {_quote(name)}")
     spark.catalog.createTable(name, path=location, source="parquet", schema=T.StructType(fields))
 
 
 def append_raw(df: DataFrame, name: str, location: str) -> DataFrame:
-    """Append rows to raw table ``name`` stored at ``location``, creating it when absent.
+    """Append rows to raw table ``name``, creating it at ``location``, and its schema, when absent.
 
-    A second load of the same rows duplicates them, like a repeated bulk copy.
+    An existing table keeps its rows and its place, wherever it is stored. A second load
+    of the same rows duplicates them, like a repeated bulk copy.
     """
-    df.write.mode("append").parquet(location)
-    _register(df, name, location)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    schema, _, _ = name.rpartition(".")
+    if schema:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(schema)}")
+    if spark.catalog.tableExists(name):
+        df.write.insertInto(name)
+    else:
+        df.write.mode("append").parquet(location)
+        _register(df, name, location)
+    return spark.table(name)
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
@@ -48,7 +49,14 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 def materialize_table(
     df: DataFrame, name: str, location: str, comments: dict | None = None
 ) -> DataFrame:
-    """Rebuild table ``name`` in full from ``df``, storing column descriptions as comments."""
-    df.write.mode("overwrite").parquet(location)
-    _register(df, name, location, comments)
-    return df.sparkSession.table(name)
+    """Rebuild table ``name`` in full from ``df``, storing column descriptions as comments.
+
+    A table that exists is rewritten where it is stored; ``location`` is for a new one.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        df.write.insertInto(name, overwrite=True)
+    else:
+        df.write.mode("overwrite").parquet(location)
+        _register(df, name, location, comments)
+    return spark.table(name)

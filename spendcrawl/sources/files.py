@@ -16,12 +16,17 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     Columns bind by position to the given schema (the header is skipped, never
     used for names or types). An empty unquoted field is NULL and ``""`` is the
     empty string; line feeds and CR LF inside quotes are kept as they are. A
-    malformed record fails the read.
+    malformed record fails the read, and so does a file with a quote left open.
 
     A multi-line CSV file cannot be split, so each file is read by one task;
     land large inputs as several files (or as Parquet once) to read them in
     parallel.
     """
+    lines = spark.read.text(path)
+    quotes = F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))
+    per_file = lines.groupBy("_metadata.file_path").agg(F.sum(quotes).alias("quotes"))
+    if unclosed := per_file.where("quotes % 2 = 1").first():
+        raise ValueError(f"{unclosed.file_path} has a quote that is never closed")
     return (
         spark.read.schema(schema)
         .options(

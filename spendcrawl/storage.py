@@ -62,8 +62,12 @@ def state_folder(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 def cut_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Folder on checkpoint storage for an intermediate table that cuts a job's lineage."""
-    return f"{checkpoint_root(spark)}/spendcrawl/cuts/{job}/{fingerprint(job, *inputs)}"
+    """A new folder on checkpoint storage for an intermediate table that cuts a job's lineage.
+
+    Every call names another folder, so a later run never rewrites files that an earlier
+    run's result still reads.
+    """
+    return f"{checkpoint_root(spark)}/spendcrawl/cuts/{job}/{fingerprint(job, *inputs)}-{uuid.uuid4().hex}"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendcrawl import storage
-from spendcrawl.config import DEFAULT_SITE
+from spendcrawl.config import AMOUNT_PRECISION, AMOUNT_SCALE, DEFAULT_SITE
 from spendcrawl.functions.text import utc_date
 from spendcrawl.operators import captures as capture_ops
 from spendcrawl.operators import cities as city_ops
@@ -32,8 +33,7 @@ def card_page_stream(captures: DataFrame, site: str = DEFAULT_SITE) -> DataFrame
 def append_new_cards(pages: DataFrame, sink: str) -> None:
     """Walk a batch of pages and append the cards of captures the sink does not hold yet.
 
-    Pages are walked where they arrived (a small batch is first spread over all
-    cores). Repeated deliveries of a capture, in the same batch or any later
+    Pages are walked where they arrived. Repeated deliveries of a capture, in the same batch or any later
     one, and a replayed batch after a restart find their capture already
     written and add nothing. No watermark is involved, so a late row is never
     dropped. The sink is partitioned by fetch day.
@@ -69,16 +69,6 @@ def offer_count_stream(captures: DataFrame, site: str = DEFAULT_SITE) -> DataFra
     return latest.select("url", "l.capture_id", "l.fetched_at", "l.offer_count")
 
 
-def staged_address_stream(addresses: DataFrame, cities: DataFrame) -> DataFrame:
-    """Staged rows of a stream of raw addresses, against a static city dictionary."""
-    return spend_ops.stage_addresses(addresses, cities).select(*STAGED_COLUMNS)
-
-
-def spend_stream(addresses: DataFrame, cities: DataFrame) -> DataFrame:
-    """Running total spend per city of a stream of raw addresses."""
-    return spend_ops.spend_by_city(staged_address_stream(addresses, cities))
-
-
 def _drain(query) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -92,6 +82,20 @@ def append_to_files(stream: DataFrame, sink: str, checkpoint: str, trigger: dict
     return writer.trigger(**(trigger or {"availableNow": True})).start(sink)
 
 
+def write_batches(stream: DataFrame, job, sink: str, checkpoint: str, trigger: dict | None = None):
+    """Start a stream that applies ``job`` to every batch of rows and keeps each result at ``sink``.
+
+    A batch is an ordinary DataFrame, so any operator works on it. It has a folder of its own,
+    which a replay after a restart rewrites: no batch counts twice.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        job(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def replace_table(stream: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None):
     """Start an aggregating stream that rewrites its whole current result at ``sink`` per trigger."""
 
@@ -139,8 +143,8 @@ def stream_stage_addresses(spark: SparkSession, folder: str) -> DataFrame:
     sink = storage.job_folder(spark, "stream_stage_addresses", folder)
     checkpoint = storage.state_folder(spark, "stream_stage_addresses", folder, sink)
     cities = city_ops.stage_cities(read_table(spark, folder, "raw_cities"))
-    stream = staged_address_stream(read_table_stream(spark, folder, "raw_addresses"), cities)
-    _drain(append_to_files(stream, sink, checkpoint))
+    stream = read_table_stream(spark, folder, "raw_addresses")
+    _drain(write_batches(stream, lambda batch: spend_ops.stage_addresses(batch, cities), sink, checkpoint))
     return _read_sink(spark, sink, STAGED_COLUMNS)
 
 
@@ -149,9 +153,14 @@ def stream_spend_by_city(spark: SparkSession, folder: str) -> DataFrame:
     sink = storage.job_folder(spark, "stream_spend_by_city", folder)
     checkpoint = storage.state_folder(spark, "stream_spend_by_city", folder, sink)
     cities = city_ops.stage_cities(read_table(spark, folder, "raw_cities"))
-    stream = spend_stream(read_table_stream(spark, folder, "raw_addresses"), cities)
-    _drain(replace_table(stream, sink, checkpoint))
-    return _read_sink(spark, sink, ["city", "sum"])
+    stream = read_table_stream(spark, folder, "raw_addresses")
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return spend_ops.spend_by_city(spend_ops.stage_addresses(batch, cities))
+
+    _drain(write_batches(stream, totals, sink, checkpoint))
+    amount = T.DecimalType(AMOUNT_PRECISION, AMOUNT_SCALE)
+    return _read_sink(spark, sink, ["city", "sum"]).groupBy("city").agg(F.sum("sum").cast(amount).alias("sum"))
 
 
 def stream_validate_searches(spark: SparkSession, folder: str) -> DataFrame:

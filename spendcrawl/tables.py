@@ -93,15 +93,14 @@ def read_table(spark: SparkSession, folder: str, name: str, source_row: bool = F
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one named table as a stream of files landing in the data folder.
+    """Read one named table as a stream of the files that land in it.
 
-    New files whose name starts with the table name (``<name>.parquet``,
-    ``<name>.parquet.1``, ...) are picked up as they arrive.
+    The table may be a folder of part files, as Spark writes it, or files of the data folder
+    whose names start with the table's (``<name>.parquet``, ``<name>.parquet.1``, ...).
     """
     schema = SCHEMAS[name]
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet*")
-        .parquet(folder)
+        .parquet(table_path(folder, name) + "*")
         .select(*schema.fieldNames())
     )

@@ -64,16 +64,35 @@ def test_bad_amount_fails_the_run_before_the_mart(spark, tmp_path):
     addresses = _write(tmp_path / "a.csv", ADDRESS_CSV)
     cities = _write(tmp_path / "c.txt", "York*\n")
     with pytest.raises(Exception):
-        spend.run_spend_warehouse(spark, addresses, cities, str(tmp_path / "run"))
+        spend.run_spend_warehouse(spark, addresses, cities, str(tmp_path / "run"), "bad_run")
 
 
 def test_warehouse_run_end_to_end(spark, tmp_path):
     # An empty amount is not a number and would fail staging, so it becomes "7" here.
     addresses = _write(tmp_path / "a.csv", ADDRESS_CSV.replace('BATH,",""', 'BATH,","7"'))
     cities = _write(tmp_path / "c.txt", "England\nYork*\n\nBath\n")
-    mart = spend.run_spend_warehouse(spark, addresses, cities, str(tmp_path / "run"))
+    mart = spend.run_spend_warehouse(spark, addresses, cities, str(tmp_path / "run"), "good_run")
     assert [tuple(r) for r in mart.collect()][0][0] in {"BATH", "OTHER", "YORK"}
     report = {(r.field, r.test): r.failures for r in spark.table("spend_checks_report").collect()}
     assert report[("company_id", "not_null")] == 1
     assert report[("total_spend", "not_null")] == 1
     assert spark.table("stg__cities").count() == 2
+
+
+def test_load_keeps_a_table_stored_elsewhere(spark, tmp_path):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS kept")
+    old = spark.createDataFrame([("CO9", "9 X,\nBATH,", "9")], RAW_ADDRESSES)
+    old.write.mode("overwrite").saveAsTable("kept.addresses")
+    path = _write(tmp_path / "a.csv", ADDRESS_CSV)
+    rows = spend.load_addresses(spark, path, str(tmp_path / "raw"), "kept.addresses").collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted([*EXPECTED, ("CO9", "9 X,\nBATH,", "9")], key=repr)
+
+
+@pytest.mark.parametrize("closed, opened", [('"12.50"', '"12.50'), ('"1e3"', '1e3"'), ('"",""', '"","6')])
+def test_open_quote_fails_the_load(spark, tmp_path, closed, opened):
+    first, found, last = ADDRESS_CSV.rpartition(closed)  # deliberately corrupted
+    assert found
+    path = _write(tmp_path / "open.csv", first + opened + last)
+    with pytest.raises(ValueError, match="never closed"):
+        spend.load_addresses(spark, path, str(tmp_path / "raw"), "open_quotes.addresses")
+    assert not spark.catalog.tableExists("open_quotes.addresses")

@@ -48,3 +48,12 @@ def test_landing_twice_leaves_table_unchanged(spark):
     path = folder("odd")
     first = spark_rows(crawl.land_capture_log(spark, path))
     assert_same_rows(spark_rows(crawl.land_capture_log(spark, path)), first)
+
+
+def test_late_captures_of_a_merged_day_count(spark, tmp_path):
+    log = spark.read.parquet(folder("odd") + "/page_captures.parquet")
+    landing = str(tmp_path / "log")
+    for part in (0, 1):
+        log.where(f"capture_id % 2 = {part}").write.mode("append").parquet(landing + "/page_captures.parquet")
+        merged = spark_rows(crawl.upsert_postings_table(spark, landing))
+        assert_same_rows(merged, spark_rows(crawl.distinct_postings(spark, landing)))

@@ -70,3 +70,15 @@ def test_rerun_without_new_files_changes_nothing(spark, tmp_path):
     _land(source, landing, "raw_addresses", 2, 2)
     first = spark_rows(jobs.stream_stage_addresses(spark, str(landing)))
     assert_same_rows(spark_rows(jobs.stream_stage_addresses(spark, str(landing))), first)
+
+
+def test_streams_read_tables_of_part_files(spark, tmp_path):
+    source = folder("odd")
+    rows = spark.read.parquet(f"{source}/raw_addresses.parquet").repartition(4)
+    landing = tmp_path / "tables"
+    shutil.copytree(source, landing, ignore=lambda _, names: [n for n in names if n != "raw_cities.parquet"])
+    first, second = rows.randomSplit([0.5, 0.5], 3)
+    for part in (first, second):
+        part.write.mode("append").parquet(str(landing / "raw_addresses.parquet"))
+        totals = spark_rows(jobs.stream_spend_by_city(spark, str(landing)))
+        assert_same_rows(totals, spark_rows(spend.spend_by_city(spark, str(landing))))
