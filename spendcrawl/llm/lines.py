@@ -38,8 +38,20 @@ def _digest(key: Column) -> Column:
     return F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b"))
 
 
+def _grouped(digests: Column) -> Column:
+    """Digests dealt by hash into about the root of their number of groups.
+
+    A line is then looked up in one small group, so that a document with very many lines
+    to drop doesn't compare each of its lines with all of them.
+    """
+    groups = F.ceil(F.sqrt(F.size(digests))).cast("int")
+    return F.transform(
+        F.sequence(F.lit(0), groups - 1), lambda n: F.filter(digests, lambda d: F.pmod(d["a"], groups) == n)
+    )
+
+
 def shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
-    """``doc_id, drop``: the digests of the lines that each document has to drop."""
+    """``doc_id, drop``: the digests of the lines that each document has to drop, see ``_grouped``."""
     keys = (
         docs.where("doc_id is not null")
         .select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
@@ -55,9 +67,8 @@ def shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MI
         .where(F.col("docs") >= min_docs)
         .select("line", "keeper")
     )
-    return (
-        lines.join(shared, "line").where("doc_id < keeper").groupBy("doc_id").agg(F.collect_set("line").alias("drop"))
-    )
+    drops = lines.join(shared, "line").where("doc_id < keeper").groupBy("doc_id").agg(F.collect_set("line").alias("drop"))
+    return drops.select("doc_id", _grouped(F.col("drop")).alias("drop"))
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -68,7 +79,11 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     drops = shared_lines(docs, min_chars, min_docs).withColumnRenamed("doc_id", "of")
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("whole"))
     lines = F.split("whole", "\n")
-    stays = F.filter(lines, lambda line: ~F.array_contains("drop", _digest(line_key(line))))
+    digested = F.transform(lines, lambda line: F.struct(line.alias("line"), _digest(line_key(line)).alias("digest")))
+    stays = F.filter(
+        digested,
+        lambda x: ~F.array_contains(F.get("drop", F.pmod(x["digest"]["a"], F.size("drop")).cast("int")), x["digest"]),
+    )["line"]
     return (
         rows.join(drops, F.col("doc.doc_id") == F.col("of"), "left")
         .withColumn("n_lines", F.size(lines).cast("long"))

@@ -164,3 +164,13 @@ def test_digests_do_not_depend_on_order(spark, documents):
     digest = lambda rows: {r[0]: r[1] for r in lines.drop_shared_lines(documents(rows), 3, 2).select("doc.doc_id", "text").collect()}
     assert digest(rows) == digest(rows[::-1])
     assert hashlib.sha256(digest(rows)[19].encode()).hexdigest()
+
+
+def test_documents_with_very_many_shared_lines(spark, documents):
+    shared = [f"this line number {n} is long enough and stands in every document" for n in range(3000)]
+    rows = [(k, "\n".join(x for n, line in enumerate(shared) for x in (line, f"{k} {n}"))) for k in range(5)]
+    got = {r.doc.doc_id: r for r in lines.drop_shared_lines(documents(rows)).collect()}
+    for k in range(4):
+        assert got[k].n_dropped == 3000
+        assert got[k].text == "\n".join(f"{k} {n}" for n in range(3000))
+    assert got[4].n_dropped == 0 and got[4].text == rows[4][1]
