@@ -168,7 +168,7 @@ def test_digests_do_not_depend_on_order(spark, documents):
 
 def test_documents_with_very_many_shared_lines(spark, documents):
     shared = [f"this line number {n} is long enough and stands in every document" for n in range(3000)]
-    rows = [(k, "\n".join(x for n, line in enumerate(shared) for x in (line, f"{k} {n}"))) for k in range(5)]
+    rows = [(k, "\n".join(x for n, line in enumerate(shared) for x in (line, f"{k} {n}")), "s") for k in range(5)]
     got = {r.doc.doc_id: r for r in lines.drop_shared_lines(documents(rows)).collect()}
     for k in range(4):
         assert got[k].n_dropped == 3000
