@@ -69,6 +69,19 @@ def latest_capture_per_url(captures: DataFrame, extra: tuple = ()) -> DataFrame:
     )
 
 
+def saved_latest(captures: DataFrame) -> DataFrame:
+    """``latest_capture_per_url``, written once to checkpoint storage.
+
+    Spark then knows the list's size when it plans a join that picks these pages out of
+    the log: while the list is small it is broadcast and pages are filtered where they lie.
+    """
+    spark = captures.sparkSession
+    latest = latest_capture_per_url(captures.drop("html"))
+    path = cut_folder(spark, "latest_captures")
+    latest.write.parquet(path)
+    return spark.read.schema(latest.schema).parquet(path)
+
+
 def fetch_health_by_day(captures: DataFrame) -> DataFrame:
     """Daily counts of attempts by outcome; the outcome columns add up to ``attempts``."""
     status = F.col("status")

@@ -67,9 +67,14 @@ def latest_capture_per_url(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_offer_counts(captures: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
-    """For each first-page URL, its latest successful capture and that page's offer count."""
-    latest = capture_ops.latest_capture_per_url(captures.drop("html"))
-    counts = offer_count_pages(captures, site).select("capture_id", "offer_count", "error")
+    """For each first-page URL, its latest successful capture and that page's offer count.
+
+    Only those captures are read, however often a URL was polled.
+    """
+    first = captures.where(page_ops.page_kind(F.col("url"), site) == "first")
+    latest = capture_ops.saved_latest(first)
+    pages = first.join(latest.select("capture_id"), "capture_id", "left_semi")
+    counts = offer_count_pages(pages, site).select("capture_id", "offer_count", "error")
     return latest.join(counts, "capture_id")
 
 

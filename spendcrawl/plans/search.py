@@ -250,15 +250,16 @@ def collect_search_cards(
     """
     counts = _counts(captures, site, counts)
     outcomes = offer_outcomes(specs, captures, site, counts)
-    with_offers = outcomes.where(F.col("outcome") == "offers").select("search_id", "url")
+    # One row per search and page, so that the pages of a URL many searches share join in several tasks.
+    with_offers = outcomes.where(F.col("outcome") == "offers").select(
+        "search_id", "url", F.explode(search_ops.page_offsets(F.col("offer_count"))).alias("offset")
+    )
     plan = planned_pages(specs, captures, site, counts)
     result_captures = captures.where(
         crawl.page_ops.page_kind(F.col("url"), site) == "result"
     )
-    latest = capture_ops.latest_capture_per_url(result_captures.drop("html")).select(
-        F.col("url").alias("page_url"), "capture_id"
-    )
-    cards = crawl.card_rows(result_captures, site)
+    latest = capture_ops.saved_latest(result_captures).select(F.col("url").alias("page_url"), "capture_id")
+    cards = crawl.card_rows(result_captures.join(latest.select("capture_id"), "capture_id", "left_semi"), site)
     pages = plan.join(latest, "page_url", "left").join(cards, "capture_id", "left")
     missing = F.col("capture_id").isNull()
     page_cards = pages.select(
@@ -275,9 +276,10 @@ def collect_search_cards(
         (missing | F.col("card_pos").isNotNull() | F.col("error").isNotNull()).alias("keep"),
     ).where("keep").drop("keep")
     return with_offers.join(
-        page_cards, with_offers["url"] == page_cards["search_url"]
+        page_cards,
+        (with_offers["url"] == page_cards["search_url"]) & (with_offers["offset"] == page_cards["offset"]),
     ).select(
-        "search_id", "offset", "card_pos", "id", "title", "company", "location",
+        "search_id", page_cards["offset"], "card_pos", "id", "title", "company", "location",
         page_cards["url"], "error",
     )
 
