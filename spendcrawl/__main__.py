@@ -22,19 +22,22 @@ JOBS = {
             "spend_checks_report", "duplicate_company_ids", "null_company_id_rows", "null_spend_rows",
             "null_mart_sums", "duplicate_mart_cities", "unmatched_addresses", "address_city_candidates",
             "addresses_per_city", "duplicate_city_names", "top_cities_by_spend",
-            "distinct_companies_per_city", "approx_companies_per_city",
+            "distinct_companies_per_city", "approx_companies_per_city", "places_behind_other",
         ]),
         (search, [
             "valid_searches", "rejected_searches", "rejection_reason_counts", "search_urls",
             "search_urls_notebook", "distinct_search_urls", "user_agent_pool", "assign_user_agents",
             "search_offer_counts", "empty_search_report", "offers_by_location", "page_offset_urls",
             "pages_to_refetch", "search_job_cards", "agent_rotation_balance",
+            "search_url_overrides",
         ]),
         (crawl, [
             "offer_counts", "latest_capture_per_url", "job_cards", "list_items", "cards_per_page",
             "card_field_gaps", "detail_urls", "detail_page_captures", "distinct_postings",
             "new_postings_per_day", "postings_by_company", "approx_distinct_postings_by_location",
             "fetch_health_by_day", "land_capture_log", "upsert_postings_table", "offer_count_history",
+            "posting_details", "first_page_changes", "crawl_coverage", "redundant_searches",
+            "posting_role_groups",
         ]),
         (streams, [
             "stream_job_cards", "stream_offer_counts", "stream_stage_addresses",

@@ -62,6 +62,18 @@ MART_COLUMN_COMMENTS = {
     "sum": "Amount of money spent",
 }
 
-# Bounds under which a lookup side is small enough to ship to every task.
-MAX_INLINE_TERMS = 50_000
-MAX_POOL_ROWS = 100_000
+# The saved search whose single fields one-off searches override.
+SAVED_SEARCH = {
+    "title": "Data Engineer",
+    "location": "Paris",
+    "distance": 10,
+    "time_posted": "WEEK",
+    "remote_mode": "ALL",
+}
+
+# Class tokens of the elements that hold a detail page's fields.
+DETAIL_CLASSES = {
+    "title": "top-card-layout__title",
+    "company": "topcard__org-name-link",
+    "description": "description__text",
+}

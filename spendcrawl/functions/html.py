@@ -117,11 +117,12 @@ def _attributes(raw: str) -> dict:
     return values
 
 
-def parse(html: str | None, stop_on=None) -> tuple[Page, Element | None]:
+def parse(html: str | None, stop_on=None, gaps: bool = False) -> tuple[Page, Element | None]:
     """Record the elements of a page.
 
     With ``stop_on``, reading stops as soon as the first element accepted by it
-    is closed; that element is returned as well (None when there is none).
+    is closed; that element is returned as well (None when there is none). With
+    ``gaps``, every tag and comment reads as a space.
     """
     page = Page()
     elements, texts = page.elements, page.texts
@@ -153,6 +154,8 @@ def parse(html: str | None, stop_on=None) -> tuple[Page, Element | None]:
                 if not in_template:
                     texts.append(unescape(match.group(kind)))
                 continue
+            if gaps:
+                texts.append(" ")
             if kind is None:
                 continue  # comment, declaration or processing instruction
             closing, name, raw = match.group(2, 3, 4)
@@ -200,6 +203,23 @@ def first_text(html: str | None, tag: str, cls: str) -> str | None:
     return None if target is None else page.text(target)
 
 
+def texts_by_class(html: str | None, classes: dict[str, str]) -> dict[str, str | None]:
+    """For each field, the text of the page's first element with the field's class token.
+
+    Tags and comments separate words, runs of white space become one space, and the ends
+    are stripped. None where the page has no such element.
+    """
+    found = dict.fromkeys(classes)
+    if not html:
+        return found
+    page, _ = parse(html, gaps=True)
+    for node in page.elements:
+        for field, cls in classes.items():
+            if found[field] is None and node.has_class(cls):
+                found[field] = " ".join(page.text(node).split())
+    return found
+
+
 def posting_id(urn: str | None) -> tuple[str | None, str | None]:
     """Fourth ``:``-separated field of a card's entity URN, and an error when there is none."""
     if urn is None:

@@ -1,24 +1,17 @@
 """Find which dictionary term a free-text address names, and draw values from a pool.
 
-An address names a term when it contains a line feed, the term, then a comma.
-For a term without commas or line feeds that is the same as saying the term is
-the whole text between some line feed and the first comma after it, so each
-address yields a handful of candidate strings (one per line that ends in a
-comma) and the lookup becomes an equality test instead of a substring scan
-against every term.
-
-Two physical forms, picked by the size of the dictionary:
-
-* inline (default): the distinct terms, counted first and bounded by
-  ``max_inline_terms``, become a hashed ``IN`` set evaluated in the same
-  task as the scan. Addresses are neither shuffled nor joined.
-* join: for larger dictionaries, distinct address values explode into their
-  candidates, join the terms by equality and take the greatest match per value;
-  the result joins back on the address value. Spark's adaptive execution
-  splits a hot address (a shared registered office) across tasks.
-
-Terms containing a comma or a line feed cannot be candidates; the few such
-terms (bounded by the same limit) are tested with a plain substring search.
+An address names a term when it contains a line feed, the term, then a comma. So some line
+of the address, up to its first comma, equals the last line of the term's own part before
+its first comma (for most terms, the term itself). That turns the substring search into an
+equality join at any dictionary size:
+
+* the distinct lists of such lines are joined with the terms by equality and saved; many
+  addresses share a list, and texts are never shuffled for it;
+* every address finds its list's terms by a join on the list. Spark broadcasts the saved
+  table while it is small, and otherwise splits a hot list (a shared registered office)
+  across tasks;
+* the few terms found are tested against the address itself, which settles terms that
+  hold commas or line feeds.
 """
 
 from __future__ import annotations
@@ -27,92 +20,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spendcrawl.config import MAX_INLINE_TERMS, MAX_POOL_ROWS, UNMATCHED_CITY
+from spendcrawl.config import UNMATCHED_CITY
+from spendcrawl.storage import saved
 
 # A line feed, then the text up to the next comma, with no line feed in between.
 CANDIDATE_PATTERN = r"\n([^\n,]*),"
+# Pool rows are numbered within this many groups at once.
+POOL_GROUPS = 256
 
 
 def line_candidates(text: Column) -> Column:
-    """Texts between a line feed and the first comma after it, in order."""
-    return F.regexp_extract_all(text, F.lit(CANDIDATE_PATTERN), 1)
-
-
-class TermDictionary:
-    """The distinct terms of a dictionary, split by how they can be matched."""
-
-    def __init__(self, dictionary: DataFrame, term_col: str, max_inline_terms: int):
-        terms = dictionary.select(F.col(term_col).alias("term")).where(F.col("term").isNotNull())
-        self.terms = terms.distinct()
-        is_complex = F.col("term").contains(",") | F.col("term").contains("\n")
-        self.simple = self.terms.where(~is_complex)
-        # One bounded read of the dictionary: at most max_inline_terms + 1 names reach the driver.
-        bounded = [r.term for r in self.terms.limit(max_inline_terms + 1).collect()]
-        if len(bounded) <= max_inline_terms:
-            self.complex_terms = sorted(t for t in bounded if "," in t or "\n" in t)
-            self.inline_terms = sorted(t for t in bounded if "," not in t and "\n" not in t)
-            return
-        complex_terms = self.terms.where(is_complex).limit(max_inline_terms + 1).collect()
-        if len(complex_terms) > max_inline_terms:
-            raise ValueError(
-                f"more than {max_inline_terms} dictionary terms hold a comma or line feed"
-            )
-        self.complex_terms = sorted(r.term for r in complex_terms)
-        self.inline_terms = None
-
-    @property
-    def inline(self) -> bool:
-        return self.inline_terms is not None
-
-    def _complex_matches(self, text: Column) -> list:
-        return [
-            F.when(F.instr(text, "\n" + term + ",") > 0, F.lit(term)) for term in self.complex_terms
-        ]
-
-    def matches(self, text: Column) -> Column:
-        """Array of the distinct terms the text names (inline form only)."""
-        simple = F.filter(line_candidates(text), lambda c: c.isin(self.inline_terms))
-        extra = self._complex_matches(text)
-        if extra:
-            simple = F.concat(simple, F.array_compact(F.array(*extra)))
-        return F.array_distinct(simple)
-
-    def greatest(self, text: Column) -> Column:
-        """Greatest term, in code-point order, that the text names; NULL if none (inline form)."""
-        best = F.array_max(F.filter(line_candidates(text), lambda c: c.isin(self.inline_terms)))
-        extra = self._complex_matches(text)
-        return F.greatest(best, *extra) if extra else best
-
-
-def _pairs_by_join(texts: DataFrame, text_col: str, terms: TermDictionary) -> DataFrame:
-    exploded = texts.select(
-        F.col(text_col), F.explode(line_candidates(F.col(text_col))).alias("term")
-    ).distinct()
-    pairs = exploded.join(terms.simple, "term").select(text_col, "term")
-    extra = terms._complex_matches(F.col(text_col))
-    if extra:
-        complex_pairs = texts.select(
-            F.col(text_col), F.explode(F.array_compact(F.array(*extra))).alias("term")
-        )
-        pairs = pairs.unionByName(complex_pairs)
-    return pairs
-
-
-def candidate_pairs(
-    df: DataFrame,
-    text_col: str,
-    dictionary: DataFrame,
-    term_col: str,
-    max_inline_terms: int = MAX_INLINE_TERMS,
+    """Distinct texts between a line feed and the first comma after it."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE_PATTERN), 1))
+
+
+def term_line(term: Column) -> Column:
+    """The line by which an address that names the term is found."""
+    return F.substring_index(F.substring_index(term, ",", 1), "\n", -1)
+
+
+def with_named_terms(
+    df: DataFrame, text_col: str, dictionary: DataFrame, term_col: str, out_col: str
 ) -> DataFrame:
+    """Add ``out_col``: an array of the distinct dictionary terms the text names, NULL or empty if none."""
+    lined = df.withColumn("__lines", line_candidates(F.col(text_col)))
+    terms = dictionary.select(F.col(term_col).alias("__term")).where("__term IS NOT NULL").distinct()
+    terms = terms.withColumn("__line", term_line(F.col("__term")))
+    lists = lined.where(F.size("__lines") > 0).select("__lines").distinct()
+    found = (
+        lists.select("__lines", F.explode("__lines").alias("__line"))
+        .join(terms, "__line")
+        .groupBy("__lines")
+        .agg(F.collect_set("__term").alias("__terms"))
+    )
+    found = saved(found, "named_terms").withColumnRenamed("__lines", "__of")
+    named = F.filter(
+        "__terms", lambda term: F.contains(F.col(text_col), F.concat(F.lit("\n"), term, F.lit(",")))
+    )
+    joined = lined.join(found, F.col("__lines") == F.col("__of"), "left")
+    return joined.withColumn(out_col, named).drop("__lines", "__of", "__terms")
+
+
+def candidate_pairs(df: DataFrame, text_col: str, dictionary: DataFrame, term_col: str) -> DataFrame:
     """One row per distinct (text, term) where the non-NULL text names the term."""
-    terms = TermDictionary(dictionary, term_col, max_inline_terms)
     texts = df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    if terms.inline:
-        return texts.select(
-            F.col(text_col), F.explode(terms.matches(F.col(text_col))).alias(term_col)
-        )
-    return _pairs_by_join(texts, text_col, terms).withColumnRenamed("term", term_col)
+    named = with_named_terms(texts, text_col, dictionary, term_col, "__named")
+    return named.select(text_col, F.explode("__named").alias(term_col))
 
 
 def lookup_delimited(
@@ -122,24 +75,15 @@ def lookup_delimited(
     term_col: str,
     out_col: str,
     default: str = UNMATCHED_CITY,
-    max_inline_terms: int = MAX_INLINE_TERMS,
 ) -> DataFrame:
-    """Add ``out_col``: the greatest dictionary term the text names, else ``default``.
+    """Add ``out_col``: the greatest dictionary term, in code-point order, the text names, else ``default``.
 
     Exactly one output row per input row: repeated dictionary terms and repeated
     input rows never multiply rows.
     """
-    terms = TermDictionary(dictionary, term_col, max_inline_terms)
-    if terms.inline:
-        return df.withColumn(out_col, F.coalesce(terms.greatest(F.col(text_col)), F.lit(default)))
-    texts = df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    best = (
-        _pairs_by_join(texts, text_col, terms)
-        .groupBy(text_col)
-        .agg(F.max("term").alias("__best"))
-    )
-    joined = df.join(best, df[text_col].eqNullSafe(best[text_col]), "left").drop(best[text_col])
-    return joined.withColumn(out_col, F.coalesce(F.col("__best"), F.lit(default))).drop("__best")
+    named = with_named_terms(df, text_col, dictionary, term_col, "__named")
+    best = F.coalesce(F.array_max("__named"), F.lit(default))
+    return named.withColumn(out_col, best).drop("__named")
 
 
 def draw_index(seed: int, n: Column, *keys) -> Column:
@@ -147,27 +91,23 @@ def draw_index(seed: int, n: Column, *keys) -> Column:
     return (F.pmod(F.xxhash64(F.lit(seed), *keys), n) + F.lit(1)).cast("long")
 
 
-def number_pool(pool: DataFrame, value_col: str, order_col: str, max_rows: int = MAX_POOL_ROWS):
-    """Pool rows numbered 1..n in ``order_col`` order, the size n, and whether n is bounded.
+def number_pool(pool: DataFrame, value_col: str, order_col: str) -> DataFrame:
+    """Pool values ``__value`` numbered 1..n as ``__idx``, the same however the pool is partitioned.
 
-    A pool of at most ``max_rows`` rows is numbered with a window in one task
-    and may be broadcast; a larger one is numbered across partitions.
+    Rows are numbered within groups by hash; a group's numbers start after those of the groups
+    before it.
     """
-    n = pool.limit(max_rows + 1).count()
-    if n <= max_rows:
-        window = Window.orderBy(F.col(order_col), F.col(value_col))
-        numbered = pool.select(
-            F.row_number().over(window).cast("long").alias("__idx"), F.col(value_col).alias("__value")
-        )
-        return numbered, n, True
-    numbered = (
-        pool.select(order_col, value_col)
-        .rdd.sortBy(lambda r: (r[0], r[1]))
-        .zipWithIndex()
-        .map(lambda p: (p[1] + 1, p[0][1]))
-        .toDF(["__idx", "__value"])
+    group = F.pmod(F.xxhash64(order_col, value_col), F.lit(POOL_GROUPS)).alias("__group")
+    rows = pool.select(F.col(value_col).alias("__value"), F.col(order_col).alias("__order"), group)
+    sizes = rows.groupBy("__group").agg(F.count(F.lit(1)).alias("__size"))
+    # One row per group, so a window over all of them stays small.
+    before = F.sum("__size").over(Window.orderBy("__group")) - F.col("__size")
+    place = F.row_number().over(Window.partitionBy("__group").orderBy("__order", "__value"))
+    return (
+        rows.withColumn("__place", place)
+        .join(sizes.select("__group", before.alias("__before")), "__group")
+        .select((F.col("__before") + F.col("__place")).alias("__idx"), "__value")
     )
-    return numbered, numbered.count(), False
 
 
 def assign_from_pool(
@@ -178,18 +118,16 @@ def assign_from_pool(
     order_col: str,
     out_col: str,
     seed: int = 0,
-    max_rows: int = MAX_POOL_ROWS,
 ) -> DataFrame:
     """Give every row one pool value drawn uniformly with replacement.
 
     The draw depends only on the seed and the row's key values, never on
     partitioning or order: a hash of them picks a pool row number, and the
-    value is found by an equi-join on that number. A pool counted within
-    ``max_rows`` is broadcast to the join; a larger one is shuffled.
+    value is found by an equi-join on that number.
     """
-    numbered, n, bounded = number_pool(pool, value_col, order_col, max_rows)
+    numbered = saved(number_pool(pool, value_col, order_col), "numbered_pool")
+    n = numbered.count()
     if n == 0:
         raise ValueError("the pool is empty")
     drawn = df.withColumn("__idx", draw_index(seed, F.lit(n), *[F.col(k) for k in keys]))
-    side = F.broadcast(numbered) if bounded else numbered
-    return drawn.join(side, "__idx").drop("__idx").withColumnRenamed("__value", out_col)
+    return drawn.join(numbered, "__idx").drop("__idx").withColumnRenamed("__value", out_col)

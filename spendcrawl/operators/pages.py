@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendcrawl.config import DEFAULT_SITE, DETAIL_PATH, RESULT_PAGE_PATH, SEARCH_PATH
+from spendcrawl.config import DEFAULT_SITE, DETAIL_CLASSES, DETAIL_PATH, RESULT_PAGE_PATH, SEARCH_PATH
 from spendcrawl.functions import html as html_walker
 from spendcrawl.tables import SOURCE_ROW
 
@@ -206,3 +206,28 @@ def with_list_items(pages: DataFrame, html_col: str = "html") -> DataFrame:
         pages, html_col, [T.StructField("items", T.ArrayType(T.StringType()))]
     )
     return pages.mapInArrow(_items_task(html_col), schema)
+
+
+def _details_task(html_col: str, classes: dict):
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            found = [html_walker.texts_by_class(p, classes) for p in batch.column(html_col).to_pylist()]
+            yield _replace_html(
+                batch, html_col, {field: ([f[field] for f in found], pa.string()) for field in classes}
+            )
+
+    return run
+
+
+def with_details(pages: DataFrame, html_col: str = "html", classes: dict = DETAIL_CLASSES) -> DataFrame:
+    """Replace the HTML of each detail page by its fields, NULL where the page lacks one."""
+    schema = _output_schema(pages, html_col, [T.StructField(field, T.StringType()) for field in classes])
+    return pages.mapInArrow(_details_task(html_col, classes), schema)
+
+
+def posting_ids(cards: str | Column = "cards") -> Column:
+    """The distinct posting ids on a page, without missing and empty ones."""
+    ids = (F.col(cards) if isinstance(cards, str) else cards)["id"]
+    return F.array_distinct(F.filter(ids, lambda i: i.isNotNull() & (i != "")))

@@ -132,6 +132,25 @@ def search_url(site: str = DEFAULT_SITE, offset: Column | None = None) -> Column
     return result_page_url(F.concat(F.lit(site + SEARCH_PATH), query), offset, site)
 
 
+def override_search(overrides: DataFrame, saved: dict) -> DataFrame:
+    """Searches made of a saved one and each row's own values, which are neither checked nor stripped.
+
+    NULL and empty texts leave the saved value, and so does ``ALL`` for the two filters.
+    """
+
+    def own(name, *unset):
+        return F.coalesce(F.when(~F.col(name).isin("", *unset), F.col(name)), F.lit(saved[name])).alias(name)
+
+    return overrides.select(
+        "search_id",
+        own("title"),
+        own("location"),
+        F.coalesce("distance", F.lit(saved["distance"])).alias("distance"),
+        own("time_posted", "ALL"),
+        own("remote_mode", "ALL"),
+    )
+
+
 def search_url_notebook(site: str = DEFAULT_SITE, table: dict = NOTEBOOK_REMOTE_MODE_CODES) -> Column:
     """Search URL as the exploratory notebook writes it.
 
@@ -168,6 +187,16 @@ def result_page_url(search_url_col: Column, offset: Column, site: str = DEFAULT_
     )
 
 
+def result_page_of(url: Column, site: str = DEFAULT_SITE) -> Column:
+    """The ``search_url`` and ``offset`` from which a result page's URL was formed; NULL for other URLs."""
+    offset = F.regexp_extract(url, r"&position=1&pageNum=0&start=(0|[1-9][0-9]{0,17})\z", 1)
+    query = F.regexp_extract(url, r"\?(.*)&position=1&pageNum=0&start=[0-9]+\z", 1)
+    parts = F.struct(
+        F.concat(F.lit(site + SEARCH_PATH), query).alias("search_url"), offset.try_cast("long").alias("offset")
+    )
+    return F.when(url.startswith(site + RESULT_PAGE_PATH) & (offset != ""), parts)
+
+
 def page_offsets(count: Column, page_size: int = PAGE_SIZE) -> Column:
     """Offsets 0, page_size, ... below ``count``; empty for 0 or NULL."""
     return F.when(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from spendcrawl.config import AMOUNT_PRECISION, AMOUNT_SCALE, MAX_INLINE_TERMS, UNMATCHED_CITY
+from spendcrawl.config import AMOUNT_PRECISION, AMOUNT_SCALE, UNMATCHED_CITY
+from spendcrawl.functions.text import strip_whitespace
 from spendcrawl.operators.lookup import lookup_delimited
 
 
@@ -28,12 +29,7 @@ def cast_amount(c, precision: int = AMOUNT_PRECISION, scale: int = AMOUNT_SCALE)
     return F.when(text.isNotNull() & parsed.isNull(), bad.cast(amount_type(precision, scale))).otherwise(parsed)
 
 
-def stage_addresses(
-    raw: DataFrame,
-    cities: DataFrame,
-    default_city: str = UNMATCHED_CITY,
-    max_inline_terms: int = MAX_INLINE_TERMS,
-) -> DataFrame:
+def stage_addresses(raw: DataFrame, cities: DataFrame, default_city: str = UNMATCHED_CITY) -> DataFrame:
     """Staged addresses: ``company_id, address, total_spend, city``.
 
     Rows with a NULL address are dropped; every other row is kept, repeats
@@ -42,9 +38,7 @@ def stage_addresses(
     upper-cased and the amount becomes an exact decimal.
     """
     kept = raw.where(F.col("address").isNotNull())
-    matched = lookup_delimited(
-        kept, "address", cities, "city", "city", default_city, max_inline_terms
-    )
+    matched = lookup_delimited(kept, "address", cities, "city", "city", default_city)
     return matched.select(
         F.col("company_id"),
         F.upper(F.col("address")).alias("address"),
@@ -90,6 +84,24 @@ def rows_per_city(staged: DataFrame) -> DataFrame:
     return staged.groupBy("city").agg(F.count(F.lit(1)).alias("addresses"))
 
 
+def address_place(address: Column) -> Column:
+    """The text before the first comma of the last line that holds one, the first line left out."""
+    lines = F.split(address, "\n")
+    closed = F.filter(lines, lambda line, n: (n > 0) & F.contains(line, F.lit(",")))
+    return strip_whitespace(F.substring_index(F.try_element_at(closed, F.lit(-1)), ",", 1))
+
+
+def spend_by_place(staged: DataFrame, cities: DataFrame) -> DataFrame:
+    """``place, addresses, spend, in_dictionary``: rows and amounts by the place each address names."""
+    places = staged.groupBy(address_place(F.col("address")).alias("place")).agg(
+        F.count(F.lit(1)).alias("addresses"), F.sum("total_spend").cast(amount_type()).alias("spend")
+    )
+    known = cities.select(F.col("city").alias("__city")).distinct()
+    return places.join(known, F.col("place") == F.col("__city"), "left").select(
+        "place", "addresses", "spend", F.col("__city").isNotNull().alias("in_dictionary")
+    )
+
+
 def approx_distinct(value: Column) -> Column:
     """Estimated number of distinct non-NULL texts, within 5% for small groups too.
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from spendcrawl import storage
-from spendcrawl.config import DEFAULT_SITE, DETAIL_PATH
+from spendcrawl.config import DEFAULT_SITE, DETAIL_PATH, PAGE_SIZE
 from spendcrawl.functions.text import utc_date
 from spendcrawl.operators import captures as capture_ops
 from spendcrawl.operators import pages as page_ops
 from spendcrawl.operators import postings as posting_ops
+from spendcrawl.operators import searches as search_ops
 from spendcrawl.operators.spend import approx_distinct
 from spendcrawl.tables import PAGE_CAPTURES, SOURCE_ROW, read_table
 
@@ -230,3 +232,143 @@ def offer_count_history(spark: SparkSession, folder: str) -> DataFrame:
             F.max("offer_count").alias("max_count"),
         )
     )
+
+
+def posting_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Title, company and description of every posting, from its latest detail page."""
+    captures = capture_log(spark, folder)
+    prefix = DEFAULT_SITE + DETAIL_PATH
+    detail = capture_ops.successful(captures).where(F.col("url").startswith(prefix))
+    latest = capture_ops.saved_latest(detail).select("capture_id")
+    pages = detail.join(latest, "capture_id", "left_semi").select("capture_id", "url", "html")
+    return page_ops.walk_each_once(pages, page_ops.with_details).select(
+        F.substring("url", len(prefix) + 1, 1 << 30).alias("id"), "capture_id", "title", "company", "description"
+    )
+
+
+def changes_between_pages(pages: DataFrame) -> DataFrame:
+    """Ids that only one of two successive pages of a URL shows, from ``url, fetched_at, capture_id, ids``.
+
+    Pages are put in order day by day, and each day's first page follows the last page of the
+    URL's day before it, so the pages of a URL that is polled all the time are spread over tasks.
+    """
+    pages = storage.cut_lineage(pages.withColumn("day", utc_date("fetched_at")))
+    page = F.struct("fetched_at", "capture_id", "ids")
+    last = pages.groupBy("url", "day").agg(F.max(page).alias("last"))
+    before = last.select(
+        "url", "day", F.lag("last").over(Window.partitionBy("url").orderBy("day")).alias("day_before")
+    )
+    same_day = F.lag(page).over(Window.partitionBy("url", "day").orderBy("fetched_at", "capture_id"))
+    pairs = (
+        pages.withColumn("same_day", same_day)
+        .join(before, ["url", "day"])
+        .withColumn("previous", F.coalesce("same_day", "day_before"))
+        .where("previous IS NOT NULL")
+    )
+
+    def only_in(ids, others, change):
+        return F.transform(F.array_except(ids, others), lambda i: F.struct(i.alias("id"), F.lit(change).alias("change")))
+
+    changes = F.concat(only_in("ids", "previous.ids", "new"), only_in("previous.ids", "ids", "gone"))
+    return pairs.select(
+        "url", "capture_id", F.col("previous.capture_id").alias("previous_capture_id"), F.inline(changes)
+    )
+
+
+def first_page_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers that appeared on or left a search's first page between two fetches."""
+    pages = card_pages(capture_log(spark, folder), extra=("fetched_at",))
+    listed = pages.where((F.col("page_kind") == "first") & F.col("cards").isNotNull())
+    return changes_between_pages(
+        listed.select("url", "fetched_at", "capture_id", page_ops.posting_ids().alias("ids"))
+    )
+
+
+def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """What each crawl run collected of each search, next to what the site advertised."""
+    captures = capture_log(spark, folder)
+    pages = card_pages(captures, extra=("crawl_id", "fetched_at")).select(
+        "crawl_id", "url", "fetched_at", "capture_id", "page_kind", page_ops.posting_ids().alias("ids")
+    )
+    pages = storage.cut_lineage(pages)
+    first = (
+        pages.where(F.col("page_kind") == "first")
+        .groupBy("crawl_id", "url")
+        .agg(F.max(F.struct("fetched_at", "capture_id", "ids")).alias("page"))
+        .select("crawl_id", "url", "page.capture_id", "page.ids")
+    )
+    first = storage.saved(first, "first_pages")
+    counted = offer_count_pages(captures.join(first.select("capture_id"), "capture_id", "left_semi"))
+    first = first.join(counted.select("capture_id", "offer_count"), "capture_id")
+    result = (
+        pages.where(F.col("page_kind") == "result")
+        .select("crawl_id", search_ops.result_page_of(F.col("url")).alias("of"), "ids")
+        .select("crawl_id", F.col("of.search_url").alias("url"), "of.offset", "ids")
+    )
+    planned = first.select("crawl_id", "url", "offer_count").join(result, ["crawl_id", "url"])
+    planned = planned.where((F.col("offset") < F.col("offer_count")) & (F.col("offset") % PAGE_SIZE == 0))
+    shown = first.select("crawl_id", "url", "offer_count", F.lit(None).cast("long").alias("offset"), "ids").unionByName(planned)
+    return (
+        shown.select("crawl_id", "url", "offer_count", "offset", F.explode_outer("ids").alias("id"))
+        .groupBy("crawl_id", "url", "offer_count")
+        .agg(F.count_distinct("offset").alias("pages_fetched"), F.count_distinct("id").alias("postings"))
+        .select(
+            "crawl_id",
+            "url",
+            "offer_count",
+            F.coalesce(F.ceil(F.col("offer_count") / PAGE_SIZE), F.lit(0)).cast("long").alias("pages_planned"),
+            "pages_fetched",
+            "postings",
+        )
+    )
+
+
+def covered_sets(members: DataFrame) -> DataFrame:
+    """Sets that another set contains, from distinct ``url, id`` rows: ``url, postings, covered_by``.
+
+    Equal sets are treated as one, named by its smallest url. A set can only be contained in
+    one that has its rarest member, so only those are compared.
+    """
+    sets = storage.cut_lineage(members.groupBy("url").agg(F.array_sort(F.collect_set("id")).alias("ids")))
+    distinct = storage.cut_lineage(
+        sets.groupBy("ids").agg(F.min("url").alias("name")).select("name", "ids", F.size("ids").alias("n"))
+    )
+    member = distinct.select("name", "n", F.explode("ids").alias("id"))
+    holders = member.groupBy("id").agg(F.count(F.lit(1)).alias("holders"))
+    rarest = member.join(holders, "id").groupBy("name", "n").agg(F.min(F.struct("holders", "id"))["id"].alias("id"))
+    pairs = rarest.join(member.select("id", F.col("name").alias("other"), F.col("n").alias("other_n")), "id")
+    pairs = pairs.where("other_n > n").select("name", "other")
+    larger = distinct.select(F.col("name").alias("other"), F.col("ids").alias("other_ids"), F.col("n").alias("other_n"))
+    best = (
+        pairs.join(distinct, "name")
+        .join(larger, "other")
+        .where(F.size(F.array_except("ids", "other_ids")) == 0)
+        .groupBy("ids")
+        .agg(F.min(F.struct(-F.col("other_n"), F.col("other")))["other"].alias("larger"))
+    )
+    named = distinct.select("ids", "name").join(best, "ids", "left")
+    covering = F.coalesce("larger", F.when(F.col("url") != F.col("name"), F.col("name")))
+    return (
+        sets.join(named, "ids")
+        .select("url", F.size("ids").cast("long").alias("postings"), covering.alias("covered_by"))
+        .where("covered_by IS NOT NULL")
+    )
+
+
+def redundant_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches whose postings all show up under one other search as well, with that search."""
+    captures = capture_log(spark, folder)
+    kind = page_ops.page_kind(F.col("url"))
+    latest = capture_ops.saved_latest(captures.where(kind.isin("first", "result")))
+    pages = card_pages(captures.join(latest.select("capture_id"), "capture_id", "left_semi"))
+    search = F.coalesce(search_ops.result_page_of(F.col("url"))["search_url"], F.col("url"))
+    shown = pages.select(search.alias("url"), F.explode(page_ops.posting_ids()).alias("id")).distinct()
+    searches = latest.where(page_ops.page_kind(F.col("url")) == "first").select("url")
+    return covered_sets(shown.join(searches, "url", "left_semi"))
+
+
+def posting_role_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Role group of every posting with a title, learned from the words of all titles."""
+    from spendcrawl.operators.roles import group_titles
+
+    return group_titles(distinct_postings(spark, folder).where("title IS NOT NULL").select("id", "title"))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcrawl import storage
-from spendcrawl.config import DEFAULT_SITE
+from spendcrawl.config import DEFAULT_SITE, SAVED_SEARCH
 from spendcrawl.operators import agents as agent_ops
 from spendcrawl.operators import captures as capture_ops
 from spendcrawl.operators import searches as search_ops
 from spendcrawl.operators.lookup import assign_from_pool
 from spendcrawl.plans import crawl
+from spendcrawl.sources.files import read_lines
 from spendcrawl.tables import read_table
 
 NO_CAPTURE = "not fetched"
@@ -55,6 +56,16 @@ def search_urls(spark: SparkSession, folder: str) -> DataFrame:
     return accepted_with_urls(_specs(spark, folder)).select("search_id", "url")
 
 
+def search_url_overrides(spark: SparkSession, folder: str, saved: dict = SAVED_SEARCH) -> DataFrame:
+    """URLs of one-off searches: a saved search with each row's own values in place of its fields.
+
+    The URL is NULL where a filter has a name without a code.
+    """
+    searches = search_ops.override_search(_specs(spark, folder), saved)
+    coded = search_ops.time_code().isNotNull() & search_ops.remote_code().isNotNull()
+    return searches.select("search_id", F.when(coded, search_ops.search_url()).alias("url"))
+
+
 def search_urls_notebook(spark: SparkSession, folder: str) -> DataFrame:
     """Search URLs written the exploratory notebook's way."""
     specs = _specs(spark, folder).where(
@@ -77,6 +88,11 @@ def user_agent_pool(spark: SparkSession, folder: str) -> DataFrame:
     return agent_ops.agent_pool(read_table(spark, folder, "agent_lines"))
 
 
+def agents_of_file(spark: SparkSession, path: str) -> DataFrame:
+    """Desktop agents of the user-agent text file at ``path``; fails when it is missing or has none."""
+    return agent_ops.agent_pool(read_lines(spark, path)).select("agent")
+
+
 def assign_user_agents(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     """One reproducible, uniformly drawn pool agent for every page request."""
     requests = (

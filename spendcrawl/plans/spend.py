@@ -11,13 +11,45 @@ from spendcrawl.operators import cities as city_ops
 from spendcrawl.operators import quality
 from spendcrawl.operators import spend as spend_ops
 from spendcrawl.operators.lookup import candidate_pairs
-from spendcrawl.sources.catalog import materialize_table, materialize_view
-from spendcrawl.tables import read_table
+from spendcrawl.sources.catalog import files_of, materialize_table, publish_view
+from spendcrawl.tables import read_table, table_path
 
 STAGED_CITIES_VIEW = "stg__cities"
 STAGED_ADDRESSES_VIEW = "stg__addresses"
 MART_TABLE = "fct_spend_by_city"
 
+# Schema of the published staging views.
+STAGING_SCHEMA = "stg"
+
+# The staging models as Spark SQL, for views that follow their raw tables. They give the rows of
+# ``stage_cities`` and ``stage_addresses``.
+STAGED_CITIES_SQL = """
+SELECT trim(BOTH ' ' FROM upper(replace(city, '*', ''))) AS city
+FROM {raw_cities}
+WHERE city IS NOT NULL AND city NOT IN ('England', 'Scotland', 'Wales', 'Northern Ireland')
+"""
+STAGED_ADDRESSES_SQL = r"""
+WITH lined AS (
+  SELECT *, array_distinct(regexp_extract_all(address, r'\n([^\n,]*),', 1)) AS lines
+  FROM {raw_addresses}
+  WHERE address IS NOT NULL
+), terms AS (
+  SELECT DISTINCT city, substring_index(substring_index(city, ',', 1), '\n', -1) AS line FROM {cities}
+), named AS (
+  SELECT lines, collect_set(city) AS cities
+  FROM (SELECT lines, explode(lines) AS line FROM (SELECT DISTINCT lines FROM lined)) JOIN terms USING (line)
+  GROUP BY lines
+)
+SELECT
+  company_id,
+  upper(address) AS address,
+  CASE WHEN total_spend IS NOT NULL THEN
+    coalesce(try_cast(total_spend AS DECIMAL(38, 9)), raise_error(concat('invalid amount: ', total_spend)))
+  END AS total_spend,
+  coalesce(array_max(filter(cities, c -> contains(address, concat('\n', c, ',')))), 'OTHER') AS city
+FROM lined LEFT JOIN named USING (lines)
+"""
+
 # The six declared data tests of the warehouse.
 SPEND_RULES = [
     quality.Rule(STAGED_ADDRESSES_VIEW, "company_id", "unique"),
@@ -38,14 +70,38 @@ def _staged(spark: SparkSession, folder: str) -> DataFrame:
     return spend_ops.stage_addresses(raw, _cities(spark, folder))
 
 
+def publish_staging(
+    spark: SparkSession, raw_addresses: str, raw_cities: str, schema: str = STAGING_SCHEMA
+) -> tuple[DataFrame, DataFrame]:
+    """Publish staged cities and staged addresses as views over two relations, given as in SQL.
+
+    Every session reads them, and each read covers all that the raw relations then hold.
+    """
+    cities, addresses = f"{schema}.{STAGED_CITIES_VIEW}", f"{schema}.{STAGED_ADDRESSES_VIEW}"
+    return (
+        publish_view(spark, cities, STAGED_CITIES_SQL.format(raw_cities=raw_cities)),
+        publish_view(spark, addresses, STAGED_ADDRESSES_SQL.format(raw_addresses=raw_addresses, cities=cities)),
+    )
+
+
+def _publish_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return publish_staging(
+        spark, *(f"parquet.`{table_path(folder, name)}`" for name in ("raw_addresses", "raw_cities"))
+    )
+
+
 def staged_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """The city dictionary, published as view ``stg__cities``."""
-    return materialize_view(_cities(spark, folder), STAGED_CITIES_VIEW)
+    """The city dictionary, published as view ``stg.stg__cities``."""
+    return _publish_folder(spark, folder)[0]
 
 
 def staged_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged addresses with their city, published as view ``stg__addresses``."""
-    return materialize_view(_staged(spark, folder), STAGED_ADDRESSES_VIEW)
+    """Staged addresses with their city, published as view ``stg.stg__addresses``.
+
+    Returns the same rows by way of the operator, which joins cities without moving addresses.
+    """
+    _publish_folder(spark, folder)
+    return _staged(spark, folder)
 
 
 def build_mart(staged: DataFrame, location: str, name: str = MART_TABLE) -> DataFrame:
@@ -157,6 +213,16 @@ def unmatched_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return staged.where(F.col("city") == UNMATCHED_CITY).select("company_id", "address")
 
 
+def places_behind_other(spark: SparkSession, folder: str) -> DataFrame:
+    """The places named by addresses without a city, with their rows and spend.
+
+    ``in_dictionary`` tells addresses that are only written differently from cities that the
+    dictionary lacks.
+    """
+    staged = _staged(spark, folder).where(F.col("city") == UNMATCHED_CITY)
+    return spend_ops.spend_by_place(staged, _cities(spark, folder))
+
+
 def address_city_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Every (raw address, staged city) pair where the address names the city."""
     raw = read_table(spark, folder, "raw_addresses")
@@ -229,10 +295,10 @@ def run_spend_warehouse(
     root = location.rstrip("/")
     raw_addresses = load_addresses(spark, addresses_path, root + "/raw_addresses", f"{schema}.{RAW_ADDRESSES_TABLE}")
     raw_cities = load_cities(spark, cities_path, root + "/raw_cities", f"{schema}.{RAW_CITIES_TABLE}")
-    cities = materialize_view(city_ops.stage_cities(raw_cities), STAGED_CITIES_VIEW)
-    staged = materialize_view(
-        spend_ops.stage_addresses(raw_addresses, cities), STAGED_ADDRESSES_VIEW
+    publish_staging(
+        spark, *(files_of(spark, f"{schema}.{name}") for name in (RAW_ADDRESSES_TABLE, RAW_CITIES_TABLE))
     )
+    staged = spend_ops.stage_addresses(raw_addresses, city_ops.stage_cities(raw_cities))
     mart = build_mart(staged, root + "/mart")
     report = spend_checks(staged, spark.table(MART_TABLE))
     materialize_table(report, CHECKS_TABLE, root + "/checks")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -22,6 +22,12 @@ def _register(df: DataFrame, name: str, location: str, comments: dict | None = N
     spark.catalog.createTable(name, path=location, source="parquet", schema=T.StructType(fields))
 
 
+def _create_schema(spark: SparkSession, name: str) -> None:
+    schema, _, _ = name.rpartition(".")
+    if schema:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(schema)}")
+
+
 def append_raw(df: DataFrame, name: str, location: str) -> DataFrame:
     """Append rows to raw table ``name``, creating it at ``location``, and its schema, when absent.
 
@@ -29,9 +35,7 @@ def append_raw(df: DataFrame, name: str, location: str) -> DataFrame:
     of the same rows duplicates them, like a repeated bulk copy.
     """
     spark = df.sparkSession
-    schema, _, _ = name.rpartition(".")
-    if schema:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(schema)}")
+    _create_schema(spark, name)
     if spark.catalog.tableExists(name):
         df.write.insertInto(name)
     else:
@@ -40,10 +44,25 @@ def append_raw(df: DataFrame, name: str, location: str) -> DataFrame:
     return spark.table(name)
 
 
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a model as a view; every read recomputes it from its inputs."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def files_of(spark: SparkSession, name: str) -> str:
+    """A Parquet table's files as a relation for SQL.
+
+    Sessions remember the files of a table they have read; a view over the files themselves
+    also follows what other sessions append.
+    """
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}")
+    location = details.where("col_name = 'Location'").first().data_type
+    return f"parquet.`{location}`"
+
+
+def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Publish a model as a view of the catalog, and its schema when absent.
+
+    Every session that shares the catalog can read it, and every read recomputes it.
+    """
+    _create_schema(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
+    return spark.table(name)
 
 
 def materialize_table(

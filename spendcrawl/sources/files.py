@@ -64,13 +64,12 @@ def read_headerless_csv(spark: SparkSession, path: str, column: str = "city") ->
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a UTF-8 text file, one row per line: ``line_no`` (1-based) and ``line``.
+    """Read a UTF-8 text file, one row per line: ``line_no`` and ``line``.
 
-    A missing file is an error.
+    Lines end at a line feed, a carriage return or both. ``line_no`` starts at 1 and grows
+    with the lines' order; it skips numbers where a large file is split between tasks. A
+    missing file is an error.
     """
-    return (
-        spark.read.text(path)
-        .rdd.zipWithIndex()
-        .map(lambda p: (p[1] + 1, p[0][0]))
-        .toDF("line_no long, line string")
+    return spark.read.text(path).select(
+        (F.monotonically_increasing_id() + 1).alias("line_no"), F.col("value").alias("line")
     )

@@ -70,6 +70,17 @@ def cut_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/spendcrawl/cuts/{job}/{fingerprint(job, *inputs)}-{uuid.uuid4().hex}"
 
 
+def saved(df, job: str):
+    """Write a derived table once to checkpoint storage and continue from the copy.
+
+    Spark then knows the table's size when it plans a join with it, and broadcasts it only
+    while it is small.
+    """
+    path = cut_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job that must start from empty tables."""
     return f"{warehouse_root(spark)}/spendcrawl/{job}/run-{uuid.uuid4().hex}"

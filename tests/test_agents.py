@@ -36,13 +36,12 @@ def test_empty_pool_fails(spark):
         agent_pool(df)
 
 
-@pytest.mark.parametrize("max_rows", [100_000, 1])
-def test_assignment_is_reproducible_and_fair(spark, max_rows):
+def test_assignment_is_reproducible_and_fair(spark):
     pool = spark.createDataFrame([(i, f"agent{i % 4}") for i in range(5)], "line_no long, agent string")
     requests = spark.range(2000).select(F.col("id").alias("crawl_id"), F.lit("u").alias("url"))
-    first = assign_from_pool(requests, ["crawl_id", "url"], pool, "agent", "line_no", "ua", seed=3, max_rows=max_rows)
+    first = assign_from_pool(requests, ["crawl_id", "url"], pool, "agent", "line_no", "ua", seed=3)
     again = assign_from_pool(
-        requests.repartition(7), ["crawl_id", "url"], pool, "agent", "line_no", "ua", seed=3, max_rows=max_rows
+        requests.repartition(7), ["crawl_id", "url"], pool.repartition(3), "agent", "line_no", "ua", seed=3
     )
     a = {r.crawl_id: r.ua for r in first.collect()}
     b = {r.crawl_id: r.ua for r in again.collect()}

@@ -3,7 +3,8 @@
 import pytest
 
 from spendcrawl.plans import spend
-from spendcrawl.sources.catalog import append_raw
+from spendcrawl.plans.search import agents_of_file
+from spendcrawl.sources.catalog import append_raw, files_of
 from spendcrawl.sources.files import read_headerless_csv, read_quoted_csv, read_lines
 from spendcrawl.tables import RAW_ADDRESSES
 
@@ -76,7 +77,7 @@ def test_warehouse_run_end_to_end(spark, tmp_path):
     report = {(r.field, r.test): r.failures for r in spark.table("spend_checks_report").collect()}
     assert report[("company_id", "not_null")] == 1
     assert report[("total_spend", "not_null")] == 1
-    assert spark.table("stg__cities").count() == 2
+    assert spark.table("stg.stg__cities").count() == 2
 
 
 def test_load_keeps_a_table_stored_elsewhere(spark, tmp_path):
@@ -96,3 +97,28 @@ def test_open_quote_fails_the_load(spark, tmp_path, closed, opened):
     with pytest.raises(ValueError, match="never closed"):
         spend.load_addresses(spark, path, str(tmp_path / "raw"), "open_quotes.addresses")
     assert not spark.catalog.tableExists("open_quotes.addresses")
+
+
+def test_staging_views_follow_loads_in_other_sessions(spark, tmp_path):
+    address = ("CO1", "1 A ST,\nYORK,\nY1", "2")
+    tables = {"live.addresses": ([address], RAW_ADDRESSES), "live.cities": ([("Bath",)], "city string")}
+    for name, (rows, schema) in tables.items():
+        append_raw(spark.createDataFrame(rows, schema), name, str(tmp_path / name))
+    spend.publish_staging(spark, *(files_of(spark, name) for name in tables), schema="live_staging")
+    other = spark.newSession()
+    assert [r.city for r in other.table("live_staging.stg__addresses").collect()] == ["OTHER"]
+    append_raw(spark.createDataFrame([("York*",)], "city string"), "live.cities", "")
+    append_raw(spark.createDataFrame([("CO2", "x,\nBATH,", None)], RAW_ADDRESSES), "live.addresses", "")
+    for session in (spark, other):
+        assert sorted(r.city for r in session.table("live_staging.stg__addresses").collect()) == ["BATH", "YORK"]
+        assert session.table("live_staging.stg__cities").count() == 2
+
+
+def test_agent_file_needs_usable_agents(spark, tmp_path):
+    agent = "Mozilla/5.0 (X11; Linux x86_64) Example/1.0 (KHTML, like Gecko) Browser/1.0"
+    path = _write(tmp_path / "agents.txt", f"# comment\r\n {agent}\r{agent}\nshort\n")
+    assert [r.agent for r in agents_of_file(spark, path).collect()] == [agent, agent]
+    with pytest.raises(ValueError):
+        agents_of_file(spark, _write(tmp_path / "none.txt", "short\n"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        agents_of_file(spark, str(tmp_path / "missing.txt"))

@@ -38,13 +38,12 @@ ADDRESS_CASES = [
 ]
 
 
-@pytest.mark.parametrize("max_inline_terms", [50_000, 0])
-def test_lookup_cases_in_both_forms(spark, max_inline_terms):
+def test_lookup_cases(spark):
     rows = [(str(i), text) for i, (text, _) in enumerate(ADDRESS_CASES)]
     rows.append(("dup", ADDRESS_CASES[0][0]))
     df = spark.createDataFrame(rows, "k string, address string")
     terms = _cities(spark, DICTIONARY + ["YORK"])
-    got = lookup_delimited(df, "address", terms, "city", "city", max_inline_terms=max_inline_terms)
+    got = lookup_delimited(df, "address", terms, "city", "city")
     result = {r.k: r.city for r in got.collect()}
     assert len(got.collect()) == len(rows)
     for i, (_, expected) in enumerate(ADDRESS_CASES):
@@ -67,7 +66,7 @@ def test_empty_term_matches_line_feed_then_comma(spark):
     assert got == ["", "OTHER"]
 
 
-def test_forms_agree_on_random_addresses(spark):
+def test_lookup_matches_substring_search(spark):
     import random
 
     rng = random.Random(5)
@@ -79,16 +78,12 @@ def test_forms_agree_on_random_addresses(spark):
         rows.append((i, "".join(line + sep for line, sep in zip(lines, seps))))
     df = spark.createDataFrame(rows, "k int, address string")
     terms = _cities(spark, names)
-    inline = {r.k: r.city for r in lookup_delimited(df, "address", terms, "city", "city").collect()}
-    joined = {
-        r.k: r.city
-        for r in lookup_delimited(df, "address", terms, "city", "city", max_inline_terms=0).collect()
-    }
+    got = {r.k: r.city for r in lookup_delimited(df, "address", terms, "city", "city").collect()}
     brute = {}
     for k, text in rows:
         hits = [n for n in names if "\n" + n + "," in text]
         brute[k] = max(hits) if hits else "OTHER"
-    assert inline == brute == joined
+    assert got == brute
 
 
 def test_amount_cast(spark):
@@ -133,11 +128,11 @@ def test_top_cities_breaks_ties_by_name(spark):
     assert [r for r, _ in got] == list(range(1, 11))
 
 
-def test_candidate_pairs_forms_agree(spark):
+def test_candidate_pairs_match_substring_search(spark):
     import random
 
     rng = random.Random(9)
-    names = ["BATH", "YORK", "LEEDS", "", "É", "A,B"]
+    names = ["BATH", "YORK", "LEEDS", "", "É", "A,B", "YORK\nBATH", "A,\nYORK", "BATH,"]
     rows = []
     for i in range(300):
         lines = [rng.choice(names + ["york", "ZED"]) for _ in range(rng.randint(0, 4))]
@@ -145,7 +140,6 @@ def test_candidate_pairs_forms_agree(spark):
     rows.append((None,))
     df = spark.createDataFrame(rows, "address string")
     terms = _cities(spark, names + ["YORK"])
-    inline = {tuple(r) for r in candidate_pairs(df, "address", terms, "city").collect()}
-    joined = {tuple(r) for r in candidate_pairs(df, "address", terms, "city", max_inline_terms=1).collect()}
+    got = {tuple(r) for r in candidate_pairs(df, "address", terms, "city").collect()}
     brute = {(t, n) for (t,) in rows if t is not None for n in names if "\n" + n + "," in t}
-    assert inline == brute == joined
+    assert got == brute
