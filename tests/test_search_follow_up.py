@@ -1,6 +1,5 @@
 """Jobs that follow searches and postings over time, against plain Python over the crawl log's cards."""
 
-from collections import defaultdict
 from urllib.parse import quote_plus
 
 import numpy as np
