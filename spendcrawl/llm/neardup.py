@@ -9,8 +9,10 @@ band are candidates.
 Nothing is paired with everything: texts with the same words are first reduced to one
 representative; in each shared band the members are compared with a hub, the member that
 shares most bands with others; bands that still join separate groups name a new hub from
-those left out, until a round finds no further link. Each candidate pair is
-checked on the documents' runs. Classes are the connected groups of links.
+those left out, as long as that links many. The members of the bands left are then all
+compared with those of other groups, in blocks of limited size. So any two documents
+that share a band are either compared, on their runs, or in one class already. Classes are
+the connected groups of links.
 
 Defined results: texts without words (null ones too) are copies of each other; a text of
 one to four words is one run; repeated rows are in one class; rows without ``doc_id``
@@ -22,18 +24,23 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcrawl.llm.common import cut, scratch
+from spendcrawl.llm.common import cut, partitions, scratch
 
 WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 4
+# Members of a band that are compared with as many others in one step.
+BLOCK = 256
+# Hubs are named as long as a round finds more than one link for so many members of open bands.
+FEW = 200
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -180,6 +187,57 @@ def _similar(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def similar_groups(groups: np.ndarray, runs: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Pairs of different groups that have members, each a set of runs, of at least this similarity."""
+    sizes = np.array([len(r) for r in runs])
+    _, column, holders = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    shared = holders > 1
+    row, column = np.repeat(np.arange(len(runs)), sizes)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    both = np.zeros((len(runs), len(runs)), np.float32)
+    for low in range(0, int(shared.sum()), 1 << 14):  # a slice of the runs at a time limits the memory
+        inside = (column >= low) & (column < low + (1 << 14))
+        holds = np.zeros((len(runs), min(1 << 14, int(shared.sum()) - low)), np.float32)
+        holds[row[inside], column[inside] - low] = 1
+        both += holds @ holds.T
+    a, b = np.nonzero(both >= similarity * (sizes[:, None] + sizes - both.astype(np.float64)))
+    pairs = np.stack([groups[a], groups[b]], axis=1)
+    return np.unique(pairs[pairs[:, 0] < pairs[:, 1]], axis=0)
+
+
+def _compare_all(members: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of groups ``a, b`` with similar members in one band, from ``band, doc_id, group`` rows.
+
+    A band's members are dealt into blocks: large groups have blocks of their own, small ones share
+    them. Every two blocks meet in one step, except two of the same group.
+    """
+    groups = members.groupBy("band", "group").agg(F.count("*").alias("n"))
+    small = F.sum(F.when(F.col("n") < BLOCK, F.col("n")).otherwise(0)).alias("small")
+    dealt = members.join(groups, ["band", "group"]).join(groups.groupBy("band").agg(small), "band")
+    large = F.col("n") >= BLOCK
+    number = F.when(large, F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK))).otherwise(
+        F.pmod(F.xxhash64("group"), F.ceil(F.greatest("small", F.lit(1)) / BLOCK))
+    )
+    block = F.struct(F.when(large, F.col("group")).alias("of"), number.alias("number"))
+    dealt = cut(dealt.select("band", "doc_id", "group", block.alias("block")))
+    blocks = dealt.groupBy("band").agg(F.collect_set("block").alias("blocks"))
+    others = F.filter("blocks", lambda other: ~F.coalesce(other["of"] == F.col("block.of"), F.lit(False)))
+    met = dealt.join(blocks, "band").select("band", "doc_id", "group", "block", F.explode(others).alias("other"))
+    # Two steps with the same hash would be done as one, which finds the same links.
+    step = F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other"))
+    steps = met.select("doc_id", "group", step.alias("step")).join(runs, "doc_id").select("step", "group", "runs")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in range(3))))
+        for _, step in groupby(rows, lambda row: row[0]):
+            _, groups, sets = zip(*step)
+            pairs = similar_groups(np.array(groups), [unpack_runs(r) for r in sets], similarity)
+            if len(pairs):
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    steps = steps.repartition(partitions(steps), "step").sortWithinPartitions("step")
+    return steps.mapInArrow(compare, "a long, b long").distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node, group``: each node of the links ``a, b`` with the smallest node it is connected to.
 
@@ -223,28 +281,36 @@ def near_duplicates(
 
         merges = []  # per round: which groups have become part of which
         while True:
-            hubs = open_bands.where("may_lead").groupBy("band").agg(
-                F.max(F.struct("weight", -F.col("doc_id"), "group")).alias("hub")
+            hubs = open_bands.groupBy("band").agg(
+                F.max(F.struct("may_lead", "weight", -F.col("doc_id"), "group")).alias("hub")
             )
-            hubs = hubs.select("band", (-F.col("hub.col2")).alias("a"), F.col("hub.group").alias("hub_group"))
+            hubs = hubs.select("band", (-F.col("hub.col3")).alias("a"), F.col("hub.group").alias("hub_group"))
             tries = open_bands.join(hubs, "band")
             pairs = tries.where("group <> hub_group").select("a", F.col("doc_id").alias("b"), "hub_group", "group")
             found = cut(_similar(pairs.distinct(), runs, similarity))
-            if found.isEmpty():
-                break
-            merged = connected(found)
-            merges.append(merged)
-            named = merged.select(F.col("node").alias("group"), F.col("group").alias("now"))
-            hub_groups = merged.select(F.col("node").alias("hub_group"), F.col("group").alias("hub_now"))
-            tries = (
-                tries.join(named, "group", "left")
-                .join(hub_groups, "hub_group", "left")
-                .withColumn("group", F.coalesce("now", "group"))
-                .withColumn("may_lead", F.col("may_lead") & (F.col("group") != F.coalesce("hub_now", "hub_group")))
-                .select("band", "doc_id", "weight", "group", "may_lead")
-            )
-            still = tries.groupBy("band").agg(F.bool_or("may_lead").alias("more")).where("more").select("band")
+            links = found.count()
+            if links:
+                merged = connected(found)
+                merges.append(merged)
+                named = merged.select(F.col("node").alias("group"), F.col("group").alias("now"))
+                hub_groups = merged.select(F.col("node").alias("hub_group"), F.col("group").alias("hub_now"))
+                tries = (
+                    tries.join(named, "group", "left")
+                    .join(hub_groups, "hub_group", "left")
+                    .withColumn("group", F.coalesce("now", "group"))
+                    .withColumn("may_lead", F.col("may_lead") & (F.col("group") != F.coalesce("hub_now", "hub_group")))
+                )
+            # A hub has been compared with its whole band and is done there.
+            tries = cut(tries.where("doc_id <> a").select("band", "doc_id", "weight", "group", "may_lead"))
+            still = tries.groupBy("band").agg((F.min("group") < F.max("group")).alias("more")).where("more").select("band")
             open_bands = cut(tries.join(still, "band", "left_semi"))
+            left = open_bands.count()
+            if links * FEW <= left:
+                break
+        if left:
+            found = cut(_compare_all(open_bands.select("band", "doc_id", "group").distinct(), runs, similarity))
+            if not found.isEmpty():
+                merges.append(connected(found))
     classes = members.select("doc_id", F.col("first").alias("class_id"))
     for merged in merges:
         classes = classes.join(merged, F.col("class_id") == F.col("node"), "left").select(

@@ -88,6 +88,32 @@ def test_near_duplicates(spark, documents):
     assert neardup.near_duplicates(documents([])).count() == 0
 
 
+def test_near_duplicates_among_form_letters(spark, documents):
+    # Made-up copies of one letter with 3 to 12 words changed: most resemble each other, few enough to be linked.
+    rng, letter, texts = random.Random(4), words(300, 1), []
+    for n in range(1500):
+        copy = list(letter)
+        for at in rng.sample(range(300), rng.randint(3, 12)):
+            copy[at] = f"{n}at{at}"
+        texts.append(copy)
+    number = defaultdict(lambda: len(number))
+    runs = [{number[tuple(t[k : k + 5])] for k in range(296)} for t in texts]
+    common = {run: k for k, run in enumerate(run for run, n in Counter(r for s in runs for r in s).items() if n > 1)}
+    holds = np.zeros((len(runs), len(common)), np.float32)
+    for n, own in enumerate(runs):
+        holds[n, [common[r] for r in own if r in common]] = 1
+    both, sizes = holds @ holds.T, np.array([len(r) for r in runs])
+    similar = both >= 0.8 * (sizes[:, None] + sizes - both)
+    group = np.arange(len(runs))
+    while True:
+        lower = np.minimum(group, np.where(similar, group, len(runs)).min(axis=1))
+        if (lower == group).all():
+            break
+        group = lower
+    got = neardup.near_duplicates(documents([(n, " ".join(t), "s") for n, t in enumerate(texts)]))
+    assert dict(got.collect()) == dict(enumerate(group.tolist()))
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     elements = rng.integers(1, 2**62, 60).astype(np.uint64)
