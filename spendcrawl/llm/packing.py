@@ -1,12 +1,11 @@
-"""Pack documents into token sequences of a fixed length, by bulk-synchronous best fit.
+"""Pack documents into token sequences of a fixed length, by best fit from the largest piece down.
 
 Documents are cut into pieces of at most one sequence; full pieces are sequences of
-their own. The rest are placed in rounds. In each round the unplaced pieces and the
-free space (gaps) of the open sequences are sorted together by size over all partitions
-and swept from the largest down: a piece takes the tightest free gap that holds it, and
-of several pieces that want one gap the largest wins. Gaps left over in one partition
-serve the pieces of later ones, matched by rank. The gaps are then updated and the next
-round begins, until every piece has its place.
+their own. The rest are placed from the largest down, each in the tightest free space that
+holds it. Pieces of one size are interchangeable, so how many there are of each size
+decides where they go: the plan is made from these counts alone, which are no more than a
+sequence has tokens. Then every piece looks up its place by its size and its number among
+the pieces of that size, in whatever partition it lies.
 
 Defined results: a null or empty text is one piece with the end id alone; repeated rows
 are packed once each; an empty table gives an empty result.
@@ -14,22 +13,21 @@ are packed once each; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import math
 import zlib
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
-from spendcrawl.llm.common import cut, partitions, saved
+from spendcrawl.llm.common import cut, saved
 from spendcrawl.llm.tokens import encoder
 
 END_ID = 1
-# Open this share of sequences above the least possible number: without any, the last pieces need
-# many more rounds and save next to nothing.
-SPARE = 0.005
 
 
 def token_pieces(
@@ -37,95 +35,71 @@ def token_pieces(
 ) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``length`` ids.
 
-    Returns ``doc_id, piece, start, length, ids_crc32, item, inner`` and, with ``with_ids``,
-    ``ids`` (little-endian unsigned 32-bit). ``item`` names what is packed as one: a piece,
-    or several short ones of less than 1/32 of a sequence together, each at ``inner`` in it.
+    Returns ``doc_id, piece, start, length, ids_crc32, item`` and, with ``with_ids``, ``ids``
+    (little-endian unsigned 32-bit). ``item`` is a number of each piece's own.
     """
-    small, end = length // 32, end_id.to_bytes(4, "little")
-    fields = "piece int, start long, length long, ids_crc32 long, item long, inner long"
+    end = end_id.to_bytes(4, "little")
+    fields = "piece int, start long, length long, ids_crc32 long, item long"
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {fields}" + ", ids binary" * with_ids
 
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_path).encode
-        item = bundle = TaskContext.get().partitionId() << 40
-        fill = small  # ids in the open bundle
+        item = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
             for n, text in enumerate(batch.column(1)):
                 ids = encode(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     own = ids[at : at + 4 * length]
-                    size = len(own) // 4
-                    if size < small:
-                        if fill + size > small:
-                            item += 1
-                            bundle, fill = item, 0
-                        place = (bundle, fill)
-                        fill += size
-                    else:
-                        item += 1
-                        place = (item, 0)
-                    rows.append((n, piece, at // 4, size, zlib.crc32(own), *place, *([own] if with_ids else ())))
+                    item += 1
+                    rows.append((n, piece, at // 4, len(own) // 4, zlib.crc32(own), item, *([own] if with_ids else ())))
             if rows:
                 n, *columns = zip(*rows)
                 arrays = [batch.column(0).take(pa.array(n))]
-                kinds = [pa.int32(), *[pa.int64()] * 5, pa.binary()]
+                kinds = [pa.int32(), *[pa.int64()] * 4, pa.binary()]
                 arrays += [pa.array(c, kind) for c, kind in zip(columns, kinds)]
                 yield pa.RecordBatch.from_arrays(arrays, [f.strip().split()[0] for f in schema.split(",")])
 
     return docs.select("doc_id", "text").mapInArrow(cut_up, schema)
 
 
-def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match the pieces and gaps of one partition, which arrive from the largest to the smallest.
+def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
+    """Where best fit puts ``counts[size]`` items of each size, the largest first.
 
-    Rows out: pairs (item and bin set), then pieces and gaps without a partner, each with its
-    ``place`` among them.
+    Returns ranges (size, first, bin, each, offset): from number ``first`` on, the items of this
+    size lie side by side from ``offset`` in ``bin`` and those after it, ``each`` to a bin.
     """
-    part, free, waiting = TaskContext.get().partitionId(), [], 0
-    names = ["part", "item", "size", "bin", "gap", "place"]
-    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
-
-    def out(rows: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-    for batch in batches:
-        rows = []
-        for size, is_gap, key in zip(*(batch.column(c).to_pylist() for c in range(3))):
-            if is_gap:
-                free.append((key, size))
-            elif free:
-                rows.append((part, key, size, *free.pop(), None))
+    plan, opened = [], 0
+    free, bins = [], {}  # the sizes of the gaps in order, and for each the ranges (first, number) of bins with it
+
+    def keep(gap: int, first: int, number: int) -> None:
+        if gap and number:
+            if gap not in bins:
+                insort(free, gap)
+            bins.setdefault(gap, []).append((first, number))
+
+    for size in sorted(counts, reverse=True):
+        done, count = 0, counts[size]
+        while done < count:
+            at = bisect_left(free, size)
+            if at < len(free):
+                gap = free[at]
+                first, number = bins[gap].pop()
+                if not bins[gap]:
+                    del bins[gap], free[at]
             else:
-                rows.append((part, key, size, None, None, waiting))
-                waiting += 1
-        if rows:
-            yield out(rows)
-    for at in range(0, len(free), 10_000):
-        rest = free[at : at + 10_000]
-        yield out([(part, None, None, *gap, at + n) for n, gap in enumerate(rest)])
-
-
-def _partners(counts: list[tuple[int, int, int]]) -> list[tuple[int, bool, int, int, int, int]]:
-    """Give pieces left over in a partition the tightest gaps left over in earlier ones.
-
-    ``counts`` has (partition, pieces, gaps). Returns ranges (partition, is_gap, first, end,
-    base, step): the member at ``place`` has the pair number ``base + step * place``.
-    """
-    free, ranges, pairs = [], [], 0
-    for part, pieces, gaps in sorted(counts):
-        done = 0
-        while done < pieces and free:
-            owner, left = free.pop()
-            n = min(left, pieces - done)
-            ranges.append((part, False, done, done + n, pairs - done, 1))
-            ranges.append((owner, True, left - n, left, pairs + left - 1, -1))
-            pairs, done = pairs + n, done + n
-            if left > n:
-                free.append((owner, left - n))
-        if gaps:
-            free.append((part, gaps))
-    return ranges
+                gap, first, number = capacity, opened, -(-(count - done) // (capacity // size))
+                opened += number
+            # An item leaves its bin with the tightest gap of all, so the next ones follow it there.
+            each = gap // size
+            plan.append((size, done, first, each, capacity - gap))
+            full = min(number, (count - done) // each)
+            last = count - done - full * each if full < number else 0
+            keep(gap - each * size, first, full)
+            keep(gap - last * size, first + full, min(last, 1))
+            keep(gap, first + full + min(last, 1), number - full - min(last, 1))
+            done += full * each + last
+    return plan
 
 
 def best_fit(items: DataFrame, capacity: int) -> DataFrame:
@@ -133,62 +107,38 @@ def best_fit(items: DataFrame, capacity: int) -> DataFrame:
 
     Returns ``item, bin, offset``; the items of a bin lie side by side from offset 0.
     """
-    spark, parts = items.sparkSession, partitions(items)
-    waiting = items.select("item", F.col("size").cast("long").alias("size"))
-    total, left = waiting.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    bins = math.ceil(total / capacity * (1 + SPARE))
-    gaps = spark.range(bins).select(F.col("id").alias("bin"), F.lit(capacity).cast("long").alias("gap"))
-    placed = []
-    while left:
-        rows = waiting.select("size", F.lit(False).alias("is_gap"), F.col("item").alias("key")).unionAll(
-            gaps.select("gap", F.lit(True), "bin")
-        )
-        order = [F.desc("size"), F.desc("is_gap"), F.xxhash64("key")]  # equal sizes may fill many partitions
-        swept = cut(
-            rows.repartitionByRange(parts, *order)
-            .sortWithinPartitions(*order)
-            .mapInArrow(_sweep, "part int, item long, size long, bin long, gap long, place long")
-        )
-        counts = (
-            swept.where("place is not null").groupBy("part").agg(F.count("item"), F.count("bin")).collect()
-        )
-        ranges = _partners([tuple(c) for c in counts])
-        alone = swept.where("place is not null")
-        pairs = swept.where("place is null").select("item", "size", "bin", "gap")
-        free, rest = alone.where("bin is not null"), alone.where("item is not null")
-        matched = 0
-        if ranges:  # at most a few per partition
-            table = F.broadcast(
-                spark.createDataFrame(
-                    ranges, "of int, of_gap boolean, first long, end long, base long, step long"
-                )
-            )
-            near = (F.col("part") == F.col("of")) & (F.col("place") >= F.col("first")) & (F.col("place") < F.col("end"))
-            number = (F.col("base") + F.col("step") * F.col("place")).alias("pair")
-            free = free.join(table.where("of_gap"), near, "left").select("bin", "gap", number)
-            rest = rest.join(table.where("not of_gap"), near, "left").select("item", "size", number)
-            late = rest.where("pair is not null").join(free.where("pair is not null"), "pair")
-            pairs = pairs.unionAll(late.select("item", "size", "bin", "gap"))
-            free, rest = free.where("pair is null"), rest.where("pair is null")
-            matched = sum(end - first for _, is_gap, first, end, _, _ in ranges if not is_gap)
-        placed.append(pairs.select("item", "bin", (capacity - F.col("gap")).alias("offset")))
-        waiting = rest.select("item", "size")
-        gaps = free.select("bin", "gap").unionAll(
-            pairs.where("gap > size").select("bin", (F.col("gap") - F.col("size")).alias("gap"))
-        )
-        now = sum(c[1] for c in counts) - matched
-        if now and left - now < 0.02 * left + 1:  # few fit any more: open more bins
-            total, large = waiting.agg(F.sum("size"), F.count_if(F.col("size") * 2 > capacity)).first()
-            more = max(math.ceil(total / capacity), large)
-            new = spark.range(bins, bins + more).select("id", F.lit(capacity).cast("long"))
-            gaps, bins = gaps.unionAll(new), bins + more
-        left = now
-    if not placed:
-        return spark.createDataFrame([], "item long, bin long, offset long")
-    result = placed[0]
-    for more_placed in placed[1:]:
-        result = result.unionAll(more_placed)
-    return result
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            size = batch.column(1).to_numpy()
+            order = np.argsort(size, kind="stable")
+            sizes, first, n = np.unique(size[order], return_index=True, return_counts=True)
+            place = np.empty(len(size), np.int64)
+            place[order] = np.arange(len(size)) + np.repeat(seen[sizes] - first, n)
+            seen[sizes] += n
+            columns = [*batch.columns, pa.array(place), pa.array(np.full(len(size), part, np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["item", "size", "place", "part"])
+
+    numbered = items.select("item", F.col("size").cast("long").alias("size"))
+    numbered = saved(numbered.mapInArrow(number, "item long, size long, place long, part int"), "numbered")
+    counts = cut(numbered.groupBy("size", "part").agg(F.count("*").alias("n")))
+    plan = plan_bins(dict(counts.groupBy("size").agg(F.sum("n")).collect()), capacity)
+    plan = np.array(sorted(plan), np.int64).reshape(-1, 5)
+    before = F.sum("n").over(W.partitionBy("size").orderBy("part")) - F.col("n")
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = (plan[:, 0] << 40) + plan[:, 1]
+        for batch in batches:
+            size, place = (batch.column(c).to_numpy() for c in (1, 2))
+            _, first, bins, each, offset = plan[np.searchsorted(starts, (size << 40) + place, "right") - 1].T
+            bins, inner = bins + (place - first) // each, (place - first) % each
+            columns = [batch.column(0), pa.array(bins), pa.array(offset + inner * size)]
+            yield pa.RecordBatch.from_arrays(columns, ["item", "bin", "offset"])
+
+    numbered = numbered.join(counts.select("size", "part", before.alias("before")), ["size", "part"])
+    numbered = numbered.select("item", "size", (F.col("place") + F.col("before")).alias("place"))
+    return numbered.mapInArrow(place, "item long, bin long, offset long")
 
 
 def pack_documents(
@@ -200,11 +150,11 @@ def pack_documents(
     ``ids_crc32``; ``sequence_id``; ``offset`` in the sequence; and ``ids`` when asked for.
     """
     pieces = saved(token_pieces(docs, tokenizer_path, length, end_id, with_ids), "pieces")
-    items = pieces.where(F.col("length") < length).groupBy("item").agg(F.sum("length").alias("size"))
+    items = pieces.where(F.col("length") < length).select("item", F.col("length").alias("size"))
     columns = [F.col(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")]
     return pieces.join(best_fit(items, length), "item", "left").select(
         *columns,
         F.coalesce("bin", -1 - F.col("item")).alias("sequence_id"),
-        (F.coalesce("offset", F.lit(0)) + F.col("inner")).alias("offset"),
+        F.coalesce("offset", F.lit(0)).alias("offset"),
         *([F.col("ids")] if with_ids else []),
     )

@@ -52,6 +52,19 @@ def test_packing_round_trip(spark, documents):
     assert len(sequences) <= 1.05 * sum(r.length for r in packed) / 256 + 2
 
 
+@pytest.mark.parametrize("sizes", [[70] * 20_000, [65 + n % 16 for n in range(10_000)] + [4000] * 180, [1, 4096, 4095, 1, 2048, 2048, 3]])
+def test_packing_leaves_no_room_unused(spark, sizes):
+    items = spark.createDataFrame(list(enumerate(sizes)), "item long, size long")
+    bins = defaultdict(list)
+    for item, number, offset in packing.best_fit(items, 4096).collect():
+        bins[number].append((offset, sizes[item]))
+    assert sum(map(len, bins.values())) == len(sizes)
+    for parts in bins.values():
+        ends = [0, *np.cumsum([size for _, size in sorted(parts)]).tolist()]
+        assert [offset for offset, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 4096
+    assert len(bins) <= 1.02 * sum(sizes) / 4096 + 1
+
+
 def test_shared_lines(spark, documents):
     long, other = "This line is Shared by many documents, word by word", "é" * 39
     texts = [f"{long}\nown {n}\n  {long.upper()}\t\n{other}" for n in range(5)] + ODD + [long + "!"] * 4
