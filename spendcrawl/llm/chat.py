@@ -1,8 +1,8 @@
 """Format conversations for training, in windows of a limited size.
 
-A conversation that does not fit the budget is cut between turns. Running sums of the turns'
-sizes place every turn in a window; each later window begins with the system turn and the
-last turns before it, as far as they fit the history's share. Only what assistants say is
+A conversation that fits the budget is one window. Others are cut between turns, each time
+where the next turn would not fit any more; each later window begins with the system turn and
+the last turns before it, as far as they fit the history's share. Only what assistants say is
 learned, and only once: repeated turns are context outside the loss mask.
 
 A turn is written as ``### role``, a line feed, the text and ``</turn>`` with a line feed.
@@ -45,6 +45,28 @@ def turn_size(text: Column) -> Column:
     return F.regexp_count(text, F.lit("[\\p{L}\\p{N}]+|[^\\s\\p{L}\\p{N}]")) + 4
 
 
+def window_starts(turns: DataFrame, budget: int) -> DataFrame:
+    """``conv_id, place`` of the turns that begin a new window, from ``conv_id, place, size, room``.
+
+    The first window holds ``budget``, later ones ``room``. Of each turn only two numbers are gathered.
+    """
+
+    def add(state: Column, turn: Column) -> Column:
+        fits = turn["size"] <= state["left"]
+        left = F.when(fits, state["left"]).otherwise(F.col("room")) - turn["size"]
+        starts = F.when(fits, state["starts"]).otherwise(F.concat(state["starts"], F.array(turn["place"])))
+        return F.struct(left.alias("left"), starts.alias("starts"))
+
+    sizes = F.struct(F.col("place").cast("long").alias("place"), F.col("size").cast("long").alias("size"))
+    empty = F.struct(F.lit(budget).cast("long").alias("left"), F.array().cast("array<bigint>").alias("starts"))
+    return (
+        turns.groupBy("conv_id")
+        .agg(F.array_sort(F.collect_list(sizes)).alias("sizes"), F.max("room").cast("long").alias("room"))
+        .select("conv_id", F.explode(F.aggregate("sizes", empty, add)["starts"]).alias("place"))
+        .where("place > 1")
+    )
+
+
 def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """``conv_id, window, text, repeats, loss`` from ``conv_id, turn, role, text`` rows.
 
@@ -58,28 +80,27 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
         F.coalesce("text", F.lit("")).alias("said"),
     ).withColumn("size", turn_size(F.col("said")))
     in_order = W.partitionBy("conv_id").orderBy("turn", "role", "said").rowsBetween(W.unboundedPreceding, 0)
-    previous = W.partitionBy("conv_id").orderBy("turn", "role", "said")
     first = F.first(F.struct("role", "said", "size"))
     turns = turns.withColumns(
         {
             "place": F.count("*").over(in_order),
             "before": F.sum("size").over(in_order) - F.col("size"),
-            "room": F.greatest(
-                F.lit(budget - history) - F.first(F.when(F.col("role") == SYSTEM, F.col("size")).otherwise(0)).over(in_order),
-                F.lit(2),
-            ),
+            "room": F.lit(budget - history) - F.first(F.when(F.col("role") == SYSTEM, F.col("size")).otherwise(0)).over(in_order),
         }
     )
-    # Turns of at most half the room that start in the same half fit the room together.
-    half = F.floor(F.col("room") / 2)
-    large = F.col("size") > half
-    block = F.floor(F.col("before") / half)
-    turns = turns.withColumns({"large": large, "block": block})
-    begins = F.col("large") | F.lag("large", 1, True).over(previous) | (F.col("block") != F.lag("block", 1, -1).over(previous))
-    turns = turns.withColumn("begins", begins & (F.col("place") > 1))
-    turns = turns.withColumn("window", F.sum(F.col("begins").cast("int")).over(in_order))
-    until = F.max(F.col("before") + F.col("size")).over(W.partitionBy("conv_id", "window"))
-    again = (until - F.col("before") <= history) & ~((F.col("place") == 1) & (F.col("role") == SYSTEM))
+    starts = window_starts(turns, budget).select(F.col("conv_id").alias("_conv"), F.col("place").alias("_place"))
+    here = F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("place") == F.col("_place"))
+    turns = turns.join(starts, here, "left").withColumn("begins", F.col("_place").isNotNull()).drop("_conv", "_place")
+    following = W.partitionBy("conv_id").orderBy("place")
+    in_order = following.rowsBetween(W.unboundedPreceding, 0)
+    turns = turns.withColumns(
+        {"window": F.sum(F.col("begins").cast("int")).over(in_order), "next": F.lead("size", 1, 0).over(following)}
+    )
+    whole = W.partitionBy("conv_id", "window")
+    until = F.max(F.col("before") + F.col("size")).over(whole)
+    # A turn larger than the room leaves less to the history before it.
+    spare = F.least(F.lit(history), F.col("room") + history - F.max_by("next", "place").over(whole))
+    again = (until - F.col("before") <= spare) & ~((F.col("place") == 1) & (F.col("role") == SYSTEM))
     opening = first.over(in_order)
 
     def copy(window: Column, place: Column, new: bool, role: Column, said: Column) -> Column:

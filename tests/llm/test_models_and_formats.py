@@ -72,6 +72,23 @@ def test_conversations_come_back_whole(spark, budget, history):
             assert all(w.turns[0].role == "system" for w in own)
 
 
+def test_conversations_are_cut_only_where_the_budget_ends(spark):
+    # Made-up turns of 100 tokens each: 20 fit the budget, 21 do not; one turn almost fills a window.
+    turn = " ".join(["word"] * 96)
+    rows = [(c, t, "user" if t % 2 else "assistant", turn) for c, n in [(1, 20), (2, 21), (3, 60)] for t in range(n)]
+    rows += [(4, 0, "user", turn), (4, 1, "assistant", "word " * 2000), (4, 2, "user", turn)]
+    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 2048, 256)
+    held = F.transform(chat.read_turns(F.col("text")), lambda t: chat.turn_size(t["text"]))
+    sizes = {(r.conv_id, r.window): (r.repeats, r.held) for r in windows.select("*", held.alias("held")).collect()}
+    assert {k: (repeats, len(held)) for k, (repeats, held) in sizes.items()} == {
+        (1, 0): (0, 20),
+        (2, 0): (0, 20), (2, 1): (2, 3),
+        (3, 0): (0, 20), (3, 1): (2, 19), (3, 2): (2, 19), (3, 3): (2, 8),
+        (4, 0): (0, 1), (4, 1): (0, 1), (4, 2): (0, 1),
+    }
+    assert all(sum(held) <= 2048 for _, held in sizes.values())
+
+
 def arc(version, records):
     fields = "URL IP-address Archive-date Content-type Archive-length"
     if version == 2:
