@@ -1,27 +1,29 @@
 """Quality rules whose cutoffs are known to spare good documents.
 
-A rule rejects texts in which a ratio, such as symbols per letter, is above a cutoff. The
-cutoffs are not set by hand: on labelled documents, for each stratum and rule, cutoffs are
+Texts are rejected whose harm, a ratio of symbols, shouts and repeated lines, is above a
+cutoff. The cutoffs are not set by hand: on labelled documents, for each stratum, cutoffs are
 found for which it is proven that no more than a given share of good documents is
 rejected. They are tried from the loosest on, each by an exact binomial test, and the
-first that fails ends the search, so trying many costs no certainty; strata and rules
-share the allowed error between them. Of the proven cutoffs the one that best parts good
-from bad documents is used. Where too few good documents are labelled to prove
-anything, the rule rejects nothing.
+first that fails ends the search, so trying many costs no certainty; strata share the
+allowed error between them. Of the proven cutoffs the one that best parts good from bad
+documents is used. Strata with too few good labelled documents to prove anything are tested
+together, and the promise then holds for them as a whole. If they are still too few,
+nothing is rejected there.
 
 Defined results: base rules alone decide on texts of a stratum without labels; texts
-without words fail the base rules.
+without a stratum (null) are one of their own; texts without words fail the base rules.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Rejected good documents: at most this share per stratum, in all rules together, ...
+# Rejected good documents: at most this share per stratum, ...
 FALSE_REJECTIONS = 0.02
 # ... with at most this chance that the promise is broken anywhere.
 ERROR = 0.05
@@ -31,13 +33,14 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
 
-def rule_ratios() -> dict[str, Column]:
-    """What the rules look at, each from 0 (harmless) to 1, from the figures of ``text_stats``."""
-    chars = F.greatest("word_chars", F.lit(1))
-    return {
-        "noise": F.least((F.col("n_symbols") + F.col("n_shouts")) / chars, F.lit(1.0)),
-        "repeats": F.least(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), F.lit(1.0)),
-    }
+def harm() -> Column:
+    """From 0 (harmless) to 1, from the figures of ``text_stats``: symbols and shouts per letter, and repeated lines.
+
+    Good texts repeat lines too, so the share of repeated lines counts for a tenth.
+    """
+    noise = (F.col("n_symbols") + F.col("n_shouts")) / F.greatest("word_chars", F.lit(1))
+    repeats = F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))
+    return F.least(noise + repeats / 10, F.lit(1.0))
 
 
 def fails_base_rules() -> Column:
@@ -79,41 +82,38 @@ def choose_cutoff(good: dict[int, int], bad: dict[int, int], share: float, error
 def fit_cutoffs(
     stats: DataFrame, labels: DataFrame, share: float = FALSE_REJECTIONS, error: float = ERROR
 ) -> DataFrame:
-    """``stratum`` and a cutoff per rule, from ``stats`` with a ``stratum`` column and ``doc_id, quality`` labels.
+    """``stratum, cutoff`` from ``stats`` with a ``stratum`` column and ``doc_id, quality`` labels.
 
     Strata are meant to be few (languages, say): their counts pass through Spark's driver.
     """
-    rules = rule_ratios()
     known = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
-    steps = F.explode(
-        F.array(*[F.struct(F.lit(r).alias("rule"), F.ceil(ratio * STEPS).cast("int").alias("step")) for r, ratio in rules.items()])
-    )
     counted = (
-        stats.where(~fails_base_rules() & F.col("stratum").isNotNull())
+        stats.where(~fails_base_rules())
         .join(known, "doc_id")
-        .select("stratum", "quality", steps.alias("at"))
-        .groupBy("stratum", "quality", "at.rule", "at.step")
+        .groupBy("stratum", "quality", F.ceil(harm() * STEPS).cast("int").alias("step"))
         .count()
         .collect()
     )
-    strata: dict[str, dict[str, tuple[dict, dict]]] = {}
-    for stratum, quality, rule, step, n in counted:
-        strata.setdefault(stratum, {r: ({}, {}) for r in rules})[rule][1 - quality][step] = n
-    tests = max(1, len(strata) * len(rules))
-    rows = [
-        (stratum, *[choose_cutoff(*by_rule[r], share / len(rules), error / tests) for r in rules])
-        for stratum, by_rule in strata.items()
-    ]
-    return stats.sparkSession.createDataFrame(rows, ", ".join(["stratum string", *(f"{r}_cutoff int" for r in rules)]))
+    strata: dict[str | None, tuple[Counter, Counter]] = {}
+    for stratum, quality, step, n in counted:
+        strata.setdefault(stratum, (Counter(), Counter()))[1 - quality][step] = n
+    few = [s for s, (good, _) in strata.items() if at_most(0, good.total(), share) > error / len(strata)]
+    tested = [[s] for s in strata if s not in few] + ([few] if few else [])
+    rows = []
+    for together in tested:
+        good, bad = (sum((strata[s][side] for s in together), Counter()) for side in (0, 1))
+        cutoff = choose_cutoff(good, bad, share, error / len(tested))
+        rows += [(s, cutoff) for s in together]
+    return stats.sparkSession.createDataFrame(rows, "stratum string, cutoff int")
 
 
 def apply_rules(stats: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """``stats`` with ``base_failed`` and ``kept``."""
-    rejected = F.lit(False)
-    for rule, ratio in rule_ratios().items():
-        rejected |= F.coalesce(F.ceil(ratio * STEPS) > F.col(f"{rule}_cutoff"), F.lit(False))
+    """``stats`` with ``cutoff``, ``base_failed`` and ``kept``."""
+    cutoffs = cutoffs.select(F.col("stratum").alias("_stratum"), "cutoff")
+    rejected = F.coalesce(F.ceil(harm() * STEPS) > F.col("cutoff"), F.lit(False))
     return (
-        stats.join(F.broadcast(cutoffs), "stratum", "left")  # one row per stratum
+        stats.join(F.broadcast(cutoffs), F.col("stratum").eqNullSafe(F.col("_stratum")), "left")  # one row per stratum
+        .drop("_stratum")
         .withColumn("base_failed", fails_base_rules())
         .withColumn("kept", ~F.col("base_failed") & ~rejected)
     )

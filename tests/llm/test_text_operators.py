@@ -198,6 +198,19 @@ def test_rules_spare_strata_without_labels(spark, documents):
     assert elsewhere.where("not kept").count() == 0
 
 
+def test_rules_judge_small_strata_and_texts_without_one(spark, documents):
+    # Made-up texts and labels: 300 good ones in "de", 230 without a language, 120 each in "it" and "pt".
+    langs = ["de"] * 300 + [None] * 230 + ["it"] * 120 + ["pt"] * 120
+    rows = [(n, "good plain text of some more words than ten " + str(n), lang) for n, lang in enumerate(langs)]
+    rows += [(900 + n, " ".join(f"bad!!! {k}{n}" for k in "abcdefgh"), lang) for n, lang in enumerate(["de", None, "it", "pt"] * 5)]
+    docs = documents(rows).withColumn("lang", F.col("source"))
+    stats = textstats.text_stats(docs, "lang").withColumnRenamed("lang", "stratum").cache()
+    labels = stats.select("doc_id", (F.col("doc_id") < 900).cast("int").alias("quality"))
+    judged = rules.apply_rules(stats, rules.fit_cutoffs(stats, labels))
+    assert judged.where("base_failed").count() == 0
+    assert judged.count() == len(rows) and judged.where("kept <> (doc_id < 900)").count() == 0
+
+
 def test_digests_do_not_depend_on_order(spark, documents):
     rows = [(n, f"line {n % 3}\n" * 3, "s") for n in range(20)]
     digest = lambda rows: {r[0]: r[1] for r in lines.drop_shared_lines(documents(rows), 3, 2).select("doc.doc_id", "text").collect()}
