@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcrawl.llm import langid, lines, mixing, neardup, packing, quality, rules, textstats, topk
+from spendcrawl.llm import langid, lines, mixing, neardup, packing, quality, rules, textstats, topk, whitening
 from spendcrawl.llm.archives import read_warc
 from spendcrawl.llm.common import saved
 
@@ -96,6 +96,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return topk.top_k(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    vectors = whitening.whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each document, by its source's target."""
     return mixing.mix_sources(_documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "source")
