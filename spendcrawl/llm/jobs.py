@@ -7,16 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcrawl.llm import langid, lines, mixing, neardup, packing, quality, rules, textstats, topk, whitening
+from spendcrawl.llm import cutting, langid, lines, mixing, neardup, packing, quality, rules, textstats, topk, whitening
 from spendcrawl.llm.archives import read_warc
 from spendcrawl.llm.common import saved
 
-TOKENIZER = "word_bpe_49k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The tokenizer file, in ``folder`` or else in the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = WORD_TOKENIZER) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +34,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_documents(spark, folder), tokenizer_path())
 
 
+def patterned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, packed by patterns of lengths."""
+    return cutting.pack_by_patterns(_documents(spark, folder), tokenizer_path(BYTE_TOKENIZER))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = _documents(spark, folder)

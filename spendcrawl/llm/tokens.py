@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from array import array
 
 # A made-up text with the features on which splitting at white space could change the ids.
@@ -59,7 +60,7 @@ class TokenEncoder:
         for word in words.difference(known):
             if self._direct and word.isalpha():
                 plain.append(word)
-            elif self._marks_apart and word[-1:] in _MARKS and word[:-1].isalpha():
+            elif self._marks_apart and word[-1:] in _MARKS and word[:-1].lower().isalpha():
                 marked.append(word)
             else:
                 other.append(word)
@@ -101,11 +102,57 @@ class TokenEncoder:
             return b"".join(map(get, words))
 
 
-_ENCODERS: dict[str, TokenEncoder] = {}
+class ByteLevelEncoder:
+    """Encodes texts for byte-level tokenizers, with the same ids several times as fast.
 
+    Merges of these vocabularies are numbered in the order in which they apply, so a
+    rank-based encoder gives the same ids. Texts that hold a special token go to the
+    tokenizer itself.
+    """
+
+    # How such tokenizers split a text before they merge bytes: contractions, then words,
+    # numbers and other signs, each with the space before it, then white space.
+    SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+    def __init__(self, tokenizer):
+        import tiktoken
+
+        byte_of = {chr(b): b for b in _PRINTABLE} | {chr(c): b for b, c in _BYTE_CHARACTERS.items()}
+        special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+        ranks = {
+            bytes(map(byte_of.__getitem__, token)): number
+            for token, number in tokenizer.get_vocab(with_added_tokens=False).items()
+            if token not in special
+        }
+        self._special = special
+        self._tokenizer = tokenizer
+        self._encode = tiktoken.Encoding("bytes", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    @staticmethod
+    def fits(tokenizer) -> bool:
+        """Whether the tokenizer is of this kind and its merges are numbered in order."""
+        parts = json.loads(tokenizer.to_str())
+        split, model = parts["pre_tokenizer"] or {}, parts["model"]
+        merges = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model.get("merges", [])]
+        numbers = [model["vocab"][m] for m in merges]
+        plain = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
+        return bool(plain and not parts["normalizer"] and numbers and numbers == sorted(numbers))
+
+    def encode(self, text: str) -> bytes:
+        """The ids of one text, four bytes each."""
+        if any(token in text for token in self._special):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self._encode(text)).tobytes()
 
-def encoder(path: str) -> TokenEncoder:
+
+_ENCODERS: dict[str, TokenEncoder | ByteLevelEncoder] = {}
+
+
+def encoder(path: str) -> TokenEncoder | ByteLevelEncoder:
     """The worker's encoder for a tokenizer file, kept between tasks."""
     if path not in _ENCODERS:
-        _ENCODERS[path] = TokenEncoder(path)
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        _ENCODERS[path] = ByteLevelEncoder(tokenizer) if ByteLevelEncoder.fits(tokenizer) else TokenEncoder(path)
     return _ENCODERS[path]

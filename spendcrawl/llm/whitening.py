@@ -84,7 +84,7 @@ def cholesky(matrix: np.ndarray) -> np.ndarray:
     chosen: list[int] = []
     while len(chosen) < len(left) and left.max() > least:
         pivot = int(left.argmax())
-        column = (matrix[pivot] - columns[:, pivot] @ columns) / math.sqrt(left[pivot])
+        column = (matrix[pivot] - (columns[:, pivot, None] * columns).sum(0)) / math.sqrt(left[pivot])
         column[chosen] = 0
         columns = np.vstack([columns, column])
         chosen.append(pivot)
