@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -65,17 +68,36 @@ def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     return spark.table(name)
 
 
+def write_build(df: DataFrame, location: str) -> str:
+    """Write one build of a table to a new folder under ``location`` and return that folder."""
+    path = f"{location.rstrip('/')}/build-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
+
 def materialize_table(
     df: DataFrame, name: str, location: str, comments: dict | None = None
 ) -> DataFrame:
     """Rebuild table ``name`` in full from ``df``, storing column descriptions as comments.
 
-    A table that exists is rewritten where it is stored; ``location`` is for a new one.
+    The rows are written to a new folder under ``location``; only then does the table's entry
+    in the catalog change to it, in one step. A rebuild that dies at any point leaves the
+    old table, and whoever reads during the switch sees the old rows or the new ones. Folders
+    of earlier builds stay, as readers may still use them. An existing table keeps its column
+    types and gets the descriptions it lacks.
     """
     spark = df.sparkSession
-    if spark.catalog.tableExists(name):
-        df.write.insertInto(name, overwrite=True)
-    else:
-        df.write.mode("overwrite").parquet(location)
-        _register(df, name, location, comments)
+    _create_schema(spark, name)
+    if not spark.catalog.tableExists(name):
+        _register(df, name, write_build(df, location), comments)
+        return spark.table(name)
+    fields = spark.table(name).schema.fields
+    rows = df.select(*(F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, fields, strict=True)))
+    path = write_build(rows, location)
+    for field in fields:
+        comment = (comments or {}).get(field.name)
+        if comment and field.metadata.get("comment") != comment:
+            text = comment.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {_quote(name)} ALTER COLUMN `{field.name}` COMMENT '{text}'")
+    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
     return spark.table(name)

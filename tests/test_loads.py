@@ -43,6 +43,31 @@ def test_malformed_record_fails_and_appends_nothing(spark, tmp_path):
     assert not (tmp_path / "raw").exists() or not list((tmp_path / "raw").glob("*.parquet"))
 
 
+def test_large_files_are_read_in_splits(spark, tmp_path):
+    # Made-up records whose fields hold line feeds, commas and quotes, some longer than a split.
+    fields = ['"a,\nb"', "", '""', '"say ""hi"",\n\n"', '"x\r\ny"', "plain", '"' + "long,\n" * 60 + '"']
+    records = [(fields[n % 7], fields[n * 3 % 7], fields[n * n % 5]) for n in range(300)]
+    path = _write(tmp_path / "a.csv", '"a\nb",c,d\n' + "".join(",".join(r) + "\n" for r in records))
+    want = sorted((tuple(None if not f else f.removeprefix('"').removesuffix('"').replace('""', '"') for f in r) for r in records), key=repr)
+    for size in ("1g", "1000b", "90b"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            rows = read_quoted_csv(spark, path, RAW_ADDRESSES)
+            assert sorted(map(tuple, rows.collect()), key=repr) == want
+            assert size == "1g" or rows.rdd.getNumPartitions() > 8
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+# Deliberately corrupted: quotes inside unquoted fields, open fields that close each other, too few fields.
+@pytest.mark.parametrize("bad", ['"C1",x"y,"1"\nC2,"z"w","2"', '"C1","x"y,"1"', 'C1,x"y",1', '"C1","x"'])
+def test_stray_quotes_fail_the_load(spark, tmp_path, bad):
+    path = _write(tmp_path / "bad.csv", f"company_id,address,total_spend\n{bad}\n")
+    with pytest.raises(Exception, match="Malformed CSV record"):
+        spend.load_addresses(spark, path, str(tmp_path / "raw"), "stray_quotes.addresses")
+    assert not spark.catalog.tableExists("stray_quotes.addresses")
+
+
 def test_headerless_file_keeps_blank_lines(spark, tmp_path):
     path = _write(tmp_path / "c.txt", 'England\nYork*\n\n""\n"  Bath\t"\n"a,b"\n')
     rows = [r.city for r in read_headerless_csv(spark, path).collect()]

@@ -76,7 +76,8 @@ def test_streams_read_tables_of_part_files(spark, tmp_path):
     source = folder("odd")
     rows = spark.read.parquet(f"{source}/raw_addresses.parquet").repartition(4)
     landing = tmp_path / "tables"
-    shutil.copytree(source, landing, ignore=lambda _, names: [n for n in names if n != "raw_cities.parquet"])
+    landing.mkdir()
+    shutil.copyfile(f"{source}/raw_cities.parquet", landing / "raw_cities.parquet")
     first, second = rows.randomSplit([0.5, 0.5], 3)
     for part in (first, second):
         part.write.mode("append").parquet(str(landing / "raw_addresses.parquet"))
