@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcrawl.functions.text import utc_date
-from spendcrawl.storage import cut_folder
+from spendcrawl.storage import cut_folder, saved
 from spendcrawl.tables import SOURCE_ROW
 
 
@@ -106,20 +106,25 @@ def fetch_health_by_day(captures: DataFrame) -> DataFrame:
 def land_capture_log(captures: DataFrame, location: str) -> DataFrame:
     """Append new captures to the landed log at ``location``, partitioned by ``fetch_day``.
 
-    Repeated deliveries collapse to one row (without shuffling the pages when
-    the input carries ``source_row``) and captures already landed are
-    skipped (an anti-join on ``fetch_day, capture_id``, which prunes the existing
-    table to the days present in the batch), so running the job again over the
-    same input leaves the table unchanged. Late rows land in the day they were
-    fetched.
+    Repeated deliveries collapse to one row and captures that have landed before are skipped,
+    so running the job again over the same input leaves the table unchanged. Which rows to
+    skip is found from keys alone, and of the landed table only the days of the batch are
+    read. When nothing is new, no page is read; else pages are filtered where they lie while the
+    list of skipped rows is small. Late rows land in the day they were fetched.
     """
     spark = captures.sparkSession
-    batch = drop_repeated_deliveries(captures).withColumn("fetch_day", utc_date("fetched_at"))
     existing = read_if_exists(spark, location)
+    day = utc_date("fetched_at").alias("fetch_day")
     if existing is not None:
-        batch = batch.join(
-            existing.select("fetch_day", "capture_id"), ["fetch_day", "capture_id"], "left_anti"
-        )
+        keys = captures.select("capture_id", day)
+        days = [row.fetch_day for row in keys.select("fetch_day").distinct().collect()]
+        landed = existing.where(F.col("fetch_day").isin(days)).select("fetch_day", "capture_id")
+        skip = keys.distinct().join(landed, ["fetch_day", "capture_id"], "left_semi").select("capture_id")
+        skip = saved(skip, "landed_captures")
+        if captures.select("capture_id").join(skip, "capture_id", "left_anti").isEmpty():
+            return existing
+        captures = captures.join(skip, "capture_id", "left_anti")
+    batch = drop_repeated_deliveries(captures).withColumn("fetch_day", day)
     batch.write.mode("append").partitionBy("fetch_day").parquet(location)
     return spark.read.parquet(location)
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from spendcrawl.config import DEFAULT_SITE, DETAIL_CLASSES, DETAIL_PATH, RESULT_PAGE_PATH, SEARCH_PATH
 from spendcrawl.functions import html as html_walker
+from spendcrawl.operators.captures import drop_repeated_deliveries
 from spendcrawl.tables import SOURCE_ROW
 
 # Ship the walker and the batch functions with the tasks instead of requiring the
@@ -56,10 +57,13 @@ def page_kind(url: Column, site: str = DEFAULT_SITE) -> Column:
 def walk_each_once(pages: DataFrame, walk, key: str = "capture_id") -> DataFrame:
     """Apply a page walk and keep one row per ``key``; repeated deliveries are identical copies.
 
-    Pages are walked where they lie and copies are dropped afterwards, so only what was
-    extracted is shuffled, never the pages.
+    Where stored rows carry their identity, copies are filtered before any page is read, and
+    neither pages nor what was extracted from them are shuffled. Other pages are walked
+    where they lie and the copies dropped afterwards.
     """
-    return walk(pages.drop(SOURCE_ROW)).dropDuplicates([key])
+    if SOURCE_ROW in pages.columns:
+        return walk(drop_repeated_deliveries(pages))
+    return walk(pages).dropDuplicates([key])
 
 
 def _output_schema(df: DataFrame, html_col: str, added: list) -> T.StructType:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcrawl.storage import cut_lineage
+from spendcrawl.storage import cut_lineage, saved
 
 POSTING_COLUMNS = [
     "id", "title", "company", "location", "url", "first_seen", "last_seen", "sightings",
@@ -78,22 +78,36 @@ def distinct_postings(cards: DataFrame) -> DataFrame:
     return present_postings(summarize_postings(cards))
 
 
-def _latest_version(spark, location: str):
-    try:
-        files = spark.read.parquet(location).inputFiles()
-    except Exception as error:  # nothing merged yet
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise
-    versions = set()
-    for path in files:
-        for part in path.split("/"):
-            if part.startswith("version="):
-                versions.add(int(part.split("=", 1)[1]))
-    return max(versions) if versions else None
+def _versions(spark, location: str, complete: bool = True) -> list[int]:
+    """Numbers of the versions at ``location``; Spark marks a version complete after its last file."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{location}/version=*" + "/_SUCCESS" * complete)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder) or []
+    return sorted(int(str(f.getPath()).split("/version=")[-1].split("/")[0]) for f in found)
 
 
-def merge_postings(cards: DataFrame, location: str, batch_col: str = "batch") -> DataFrame:
+def _current(spark, location: str, part: str) -> DataFrame | None:
+    """A part of the newest complete version, None before the first merge."""
+    versions = _versions(spark, location)
+    return spark.read.parquet(f"{location}/version={versions[-1]}/part={part}") if versions else None
+
+
+def unmerged(captures: DataFrame, location: str) -> DataFrame:
+    """Captures whose cards the postings table at ``location`` lacks, found by their ids alone.
+
+    The list of their ids is written first: when it is empty no page is read, and while it is
+    small Spark broadcasts it, so pages are filtered where they lie.
+    """
+    merged = _current(captures.sparkSession, location, "batches")
+    if merged is None:
+        return captures
+    done = merged.select(F.col("batch").cast("long").alias("capture_id"))
+    new = saved(captures.select("capture_id").distinct().join(done, "capture_id", "left_anti"), "unmerged_captures")
+    return captures.where("false") if new.isEmpty() else captures.join(new, "capture_id", "left_semi")
+
+
+def merge_postings(
+    cards: DataFrame, location: str, batch_col: str = "batch", batches: DataFrame | None = None
+) -> DataFrame:
     """Merge batches of card rows into the postings table at ``location``.
 
     New ids are inserted; for a known id the details change only for a later
@@ -101,30 +115,33 @@ def merge_postings(cards: DataFrame, location: str, batch_col: str = "batch") ->
     ``batch_col``) merged before is skipped, so merging it again changes
     nothing, and the final table does not depend on the order of the merges.
 
-    Each merge writes a new version holding both the postings and the list of
-    merged batches in one commit, so a failed merge leaves the previous version
-    current.
+    ``batches`` lists all batches read, those without any card included.
+
+    Each merge writes a new version with the postings and the list of merged batches.
+    It counts only once it is complete, so a merge that dies at any point leaves the
+    previous version current.
     """
     spark = cards.sparkSession
-    version = _latest_version(spark, location)
-    if version is None:
+    merged = _current(spark, location, "batches")
+    if merged is None:
         fresh = cards
         previous_states = None
         merged = spark.createDataFrame([], f"{batch_col} string")
     else:
-        current = spark.read.parquet(location).where(F.col("version") == version)
-        merged = current.where(F.col("part") == "batches").select(F.col("batch").alias(batch_col))
-        previous_states = current.where(F.col("part") == "postings").select(
+        merged = merged.select(F.col("batch").alias(batch_col))
+        previous_states = _current(spark, location, "postings").select(
             "id", "latest", "first_seen", "last_seen", "sightings"
         )
         fresh = cards.join(merged, batch_col, "left_anti")
     fresh = cut_lineage(fresh)  # the pages behind the cards are read once
-    if version is not None and fresh.isEmpty():
+    new_batches = fresh.select(F.col(batch_col).cast("string").alias("batch"))
+    if batches is not None:
+        new_batches = new_batches.unionByName(batches.select(F.col(batch_col).cast("string").alias("batch")))
+    if previous_states is not None and new_batches.isEmpty():
         return read_postings(spark, location)
     states = summarize_postings(fresh)
     if previous_states is not None:
         states = combine_postings(previous_states.unionByName(states))
-    new_batches = fresh.select(F.col(batch_col).cast("string").alias("batch")).distinct()
     all_batches = merged.select(F.col(batch_col).cast("string").alias("batch")).unionByName(new_batches).distinct()
     postings_part = states.select(
         "id", "latest", "first_seen", "last_seen", F.col("sightings").cast("long"),
@@ -139,21 +156,11 @@ def merge_postings(cards: DataFrame, location: str, batch_col: str = "batch") ->
         F.col("batch"),
         F.lit("batches").alias("part"),
     )
-    next_version = 0 if version is None else version + 1
-    (
-        postings_part.unionByName(batches_part)
-        .withColumn("version", F.lit(next_version))
-        .write.mode("append")
-        .partitionBy("version", "part")
-        .parquet(location)
-    )
+    next_version = max(_versions(spark, location, complete=False), default=-1) + 1
+    postings_part.unionByName(batches_part).write.partitionBy("part").parquet(f"{location}/version={next_version}")
     return read_postings(spark, location)
 
 
 def read_postings(spark, location: str) -> DataFrame:
     """The current version of the postings table at ``location``."""
-    version = _latest_version(spark, location)
-    table = spark.read.parquet(location).where(
-        (F.col("version") == version) & (F.col("part") == "postings")
-    )
-    return present_postings(table)
+    return present_postings(_current(spark, location, "postings"))

@@ -137,20 +137,16 @@ def detail_urls(spark: SparkSession, folder: str) -> DataFrame:
 def detail_page_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Each posting id with its most recent successfully fetched detail page, if any.
 
-    The latest page per URL is chosen inside the aggregation, so only one page
-    per URL and map task is shuffled.
+    The latest capture of each URL is chosen without its page; only the chosen pages move.
     """
     captures = capture_log(spark, folder)
     urls = detail_urls_of(card_rows(captures))
     detail = capture_ops.successful(captures).where(
         F.col("url").startswith(DEFAULT_SITE + DETAIL_PATH)
     )
-    latest = detail.groupBy("url").agg(
-        F.max(F.struct("fetched_at", "capture_id", "html")).alias("p")
-    )
-    return urls.join(latest, "url", "left").select(
-        "id", "url", "p.capture_id", "p.fetched_at", "p.html"
-    )
+    latest = capture_ops.saved_latest(detail).select("capture_id")
+    pages = capture_ops.drop_repeated_deliveries(detail.join(latest, "capture_id", "left_semi"))
+    return urls.join(pages, "url", "left").select("id", "url", "capture_id", "fetched_at", "html")
 
 
 def dated_cards(captures: DataFrame) -> DataFrame:
@@ -207,10 +203,12 @@ def upsert_postings_table(spark: SparkSession, folder: str) -> DataFrame:
     captures only, those that landed late for an earlier day included.
     """
     location = storage.job_folder(spark, "postings", folder)
-    cards = dated_cards(capture_log(spark, folder)).withColumn(
-        "batch", F.col("capture_id").cast("string")
+    log = capture_ops.successful(capture_log(spark, folder))
+    captures = posting_ops.unmerged(log.where(page_ops.page_kind(F.col("url")).isin("first", "result")), location)
+    batch = F.col("capture_id").cast("string").alias("batch")
+    return posting_ops.merge_postings(
+        dated_cards(captures).withColumn("batch", batch), location, batches=captures.select(batch)
     )
-    return posting_ops.merge_postings(cards, location)
 
 
 def offer_count_history(spark: SparkSession, folder: str) -> DataFrame:

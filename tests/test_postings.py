@@ -1,8 +1,11 @@
 """The postings table: merges in any order, repeated merges, against a one-shot build."""
 
 import datetime as dt
+import shutil
 
 from _support import assert_same_rows, folder, spark_rows
+from spendcrawl import storage
+from spendcrawl.functions import html
 from spendcrawl.operators import postings
 from spendcrawl.plans import crawl
 
@@ -50,6 +53,34 @@ def test_landing_twice_leaves_table_unchanged(spark):
     assert_same_rows(spark_rows(crawl.land_capture_log(spark, path)), first)
 
 
+def _no_page_is_read(*_):
+    raise AssertionError("a page was read")
+
+
+def test_merging_and_landing_again_read_no_page(spark, monkeypatch):
+    path = folder("odd")
+    merged, landed = (spark_rows(job(spark, path)) for job in (crawl.upsert_postings_table, crawl.land_capture_log))
+    monkeypatch.setattr(html, "job_cards", _no_page_is_read)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    files = len(spark.read.parquet(storage.job_folder(spark, "capture_log", path)).inputFiles())
+    try:
+        assert_same_rows(spark_rows(crawl.upsert_postings_table(spark, path)), merged)
+        assert_same_rows(spark_rows(crawl.land_capture_log(spark, path)), landed)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(spark.read.parquet(storage.job_folder(spark, "capture_log", path)).inputFiles()) == files
+
+
+def test_half_a_version_is_never_read(spark, tmp_path):
+    cards, location = _cards(spark), str(tmp_path / "t")
+    postings.merge_postings(cards.where("batch = 'b0'"), location)
+    before = spark_rows(postings.read_postings(spark, location))
+    # What a merge leaves that dies while it moves its files into place.
+    shutil.copytree(f"{location}/version=0", f"{location}/version=1", ignore=shutil.ignore_patterns("_SUCCESS", "part=batches"))
+    assert_same_rows(spark_rows(postings.read_postings(spark, location)), before)
+    assert_same_rows(spark_rows(postings.merge_postings(cards, location)), spark_rows(postings.distinct_postings(cards)))
+
+
 def test_late_captures_of_a_merged_day_count(spark, tmp_path):
     log = spark.read.parquet(folder("odd") + "/page_captures.parquet")
     landing = str(tmp_path / "log")
