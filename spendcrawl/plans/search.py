@@ -373,10 +373,11 @@ def fetch_search_pages(
     user agent per attempt; every attempt lands in the capture log at
     ``location`` (partitioned by fetch day, idempotent). Offer counts of the
     fetched first pages plan the result pages, which are fetched the same way.
-    ``partitions`` bounds the concurrent connections to the site. Returns the
-    landed capture log.
+    ``partitions`` bounds the concurrent connections to the site. A crawl that was
+    killed is finished by running it again with its ``crawl_id``: pages that were fetched
+    are not requested again. Returns the landed capture log.
     """
-    from spendcrawl.operators.fetch import MAX_ATTEMPTS, fetch_pages as fetch
+    from spendcrawl.operators.fetch import MAX_ATTEMPTS, fetch_in_rounds
     import time
 
     pause = time.sleep if sleep is None else sleep
@@ -386,9 +387,11 @@ def fetch_search_pages(
 
     def fetch_and_land(requested: DataFrame, step: str) -> DataFrame:
         requests = _agent_requests(requested, pool, crawl_id, MAX_ATTEMPTS, seed)
-        fetched = fetch(requests, transport_factory, sleep=pause, log_attempts=True, partitions=partitions)
         saved = f"{location.rstrip('/')}/_fetched/crawl={crawl_id}/{step}"
-        fetched.write.mode("overwrite").parquet(saved)
+        for _ in fetch_in_rounds(
+            requests, transport_factory, saved, sleep=pause, log_attempts=True, partitions=partitions
+        ):
+            pass
         return capture_ops.land_capture_log(
             attempts_as_captures(spark.read.parquet(saved)), location.rstrip("/") + "/captures"
         )
