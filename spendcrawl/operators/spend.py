@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 from spendcrawl.config import AMOUNT_PRECISION, AMOUNT_SCALE, UNMATCHED_CITY
 from spendcrawl.functions.text import strip_whitespace
 from spendcrawl.operators.lookup import lookup_delimited
+from spendcrawl.storage import saved
 
 
 def amount_type(precision: int = AMOUNT_PRECISION, scale: int = AMOUNT_SCALE) -> T.DecimalType:
@@ -102,6 +103,73 @@ def spend_by_place(staged: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def line_names(address: Column) -> Column:
+    """The names that an address's lines may stand for: a whole line, or what comes before a postcode.
+
+    Lines are stripped and lose one final comma. A text with a digit after a space, such as a
+    postcode, may follow the name.
+    """
+    def names(line: Column) -> Column:
+        words = F.split(line, " ")
+        ends = F.filter(
+            F.sequence(F.lit(1), F.size(words)),
+            lambda n: (n == F.size(words)) | F.array_join(F.slice(words, n + 1, F.size(words)), " ").rlike("[0-9]"),
+        )
+        return F.transform(ends, lambda n: F.array_join(F.slice(words, 1, n), " "))
+
+    bare = F.transform(
+        F.split(address, "\n"), lambda line: strip_whitespace(F.regexp_replace(strip_whitespace(line), ",\\z", ""))
+    )
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(bare, names))))
+
+
+def recovered_spend_by_city(staged: DataFrame, cities: DataFrame) -> DataFrame:
+    """``city, addresses, recovered, sum`` after a second, looser look at the rows without a city.
+
+    Those rows are totalled by the names on their lines first, so addresses are never
+    moved and a shared address counts once in the search. Of the cities that a row names, the
+    greatest in code-point order gets it.
+    """
+    lost = F.col("city") == UNMATCHED_CITY
+    figures = [F.count(F.lit(1)).alias("addresses"), F.sum("total_spend").alias("sum")]
+    kept = staged.where(~lost).groupBy("city").agg(*figures).withColumn("recovered", F.lit(0).cast("long"))
+    totals = saved(
+        staged.where(lost).groupBy(line_names(F.col("address")).alias("names")).agg(*figures), "names_without_city"
+    )
+    known = cities.where("city <> ''").select(F.col("city").alias("name")).distinct()
+    found = totals.select("names", F.explode("names").alias("name")).join(known, "name")
+    found = found.groupBy("names").agg(F.max("name").alias("found"))
+    others = totals.join(found, "names", "left").select(
+        F.coalesce("found", F.lit(UNMATCHED_CITY)).alias("city"),
+        "addresses",
+        "sum",
+        F.when(F.col("found").isNull(), 0).otherwise(F.col("addresses")).alias("recovered"),
+    )
+    return kept.unionByName(others).groupBy("city").agg(
+        F.sum("addresses").alias("addresses"),
+        F.sum("recovered").alias("recovered"),
+        F.sum("sum").cast(amount_type()).alias("sum"),
+    )
+
+
+def tested_companies(staged: DataFrame) -> DataFrame:
+    """Distinct staged rows with ``failed``, the first data test of the company table that each fails, or NULL.
+
+    Ids held by several distinct rows are listed first; Spark broadcasts the list while it is
+    small. Rows without an id take no part in it, however many there are.
+    """
+    rows = saved(staged.distinct(), "companies")
+    repeated = rows.where("company_id IS NOT NULL").groupBy("company_id").count().where("count > 1")
+    repeated = saved(repeated.select(F.col("company_id").alias("__repeated")), "repeated_companies")
+    joined = rows.join(repeated, F.col("company_id") == F.col("__repeated"), "left")
+    failed = (
+        F.when(F.col("company_id").isNull(), "company_id not_null")
+        .when(F.col("total_spend").isNull(), "total_spend not_null")
+        .when(F.col("__repeated").isNotNull(), "company_id unique")
+    )
+    return joined.select(*staged.columns, failed.alias("failed"))
+
+
 def approx_distinct(value: Column) -> Column:
     """Estimated number of distinct non-NULL texts, within 5% for small groups too.
 

@@ -17,6 +17,8 @@ from spendcrawl.tables import read_table, table_path
 STAGED_CITIES_VIEW = "stg__cities"
 STAGED_ADDRESSES_VIEW = "stg__addresses"
 MART_TABLE = "fct_spend_by_city"
+COMPANIES_TABLE = "dim_companies"
+FAILED_COMPANIES_TABLE = "dim_companies_failed"
 
 # Schema of the published staging views.
 STAGING_SCHEMA = "stg"
@@ -223,6 +225,23 @@ def places_behind_other(spark: SparkSession, folder: str) -> DataFrame:
     return spend_ops.spend_by_place(staged, _cities(spark, folder))
 
 
+def recovered_spend_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per city after recovering cities missed for letter case, spacing or a missing comma."""
+    return spend_ops.recovered_spend_by_city(_staged(spark, folder), _cities(spark, folder))
+
+
+def publish_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the companies that pass all data tests as a table, and the failing rows as another.
+
+    Every row is tested before either table changes. Returns the rows of both.
+    """
+    location = storage.job_folder(spark, "companies", folder)
+    tested = storage.saved(spend_ops.tested_companies(_staged(spark, folder)), "tested_companies")
+    aside = materialize_table(tested.where("failed IS NOT NULL"), FAILED_COMPANIES_TABLE, location + "/failed")
+    companies = materialize_table(tested.where("failed IS NULL").drop("failed"), COMPANIES_TABLE, location + "/passed")
+    return companies.withColumn("failed", F.lit(None).cast("string")).unionByName(aside)
+
+
 def address_city_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Every (raw address, staged city) pair where the address names the city."""
     raw = read_table(spark, folder, "raw_addresses")

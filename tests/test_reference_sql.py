@@ -23,6 +23,8 @@ CASES = {
     "duplicate_city_names": spend.duplicate_city_names,
     "top_cities_by_spend": spend.top_cities_by_spend,
     "distinct_companies_per_city": spend.distinct_companies_per_city,
+    "recovered_spend_by_city": spend.recovered_spend_by_city,
+    "publish_companies": spend.publish_companies,
     "valid_searches": search.valid_searches,
     "rejected_searches": search.rejected_searches,
     "rejection_reason_counts": search.rejection_reason_counts,
