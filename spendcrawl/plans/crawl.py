@@ -370,3 +370,10 @@ def posting_role_groups(spark: SparkSession, folder: str) -> DataFrame:
     from spendcrawl.operators.roles import group_titles
 
     return group_titles(distinct_postings(spark, folder).where("title IS NOT NULL").select("id", "title"))
+
+
+def skill_words_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that set the descriptions behind one title word apart from all others, such as skills."""
+    from spendcrawl.operators.words import words_by_title
+
+    return words_by_title(posting_details(spark, folder))

@@ -318,6 +318,16 @@ def search_job_cards(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(location + "/cards")
 
 
+def best_postings_per_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten collected postings that fit each search best, whichever search found them."""
+    from spendcrawl.operators.words import best_postings
+
+    details = crawl.posting_details(spark, folder).select("id", "description")
+    text = F.concat_ws(" ", "title", "company", "location", "description")
+    postings = crawl.distinct_postings(spark, folder).join(details, "id", "left").select("id", text.alias("text"))
+    return best_postings(valid_searches(spark, folder).select("title", "location"), postings)
+
+
 def _agent_requests(urls: DataFrame, pool: DataFrame, crawl_id: int, attempts: int, seed: int) -> DataFrame:
     """One request per URL carrying the user agent to send on each attempt."""
     per_attempt = urls.select(
