@@ -1,6 +1,6 @@
 """Format conversations for training, in windows of a limited size.
 
-A conversation that fits the budget is one window. Others are cut between turns, each time
+A conversation that surely fits the budget is one window. Others are cut between turns, each time
 where the next turn would not fit any more; each later window begins with the system turn and
 the last turns before it, as far as they fit the history's share. Only what assistants say is
 learned, and only once: repeated turns are context outside the loss mask.
@@ -23,6 +23,7 @@ BUDGET = 2048
 HISTORY = 256
 SYSTEM, LEARNED = "system", "assistant"
 
+MARK_TOKENS = 12  # for a turn's role and marks
 OPEN, CLOSE = "### ", "</turn>\n"
 # Replaced in this order when written, and in the opposite order when read.
 ESCAPES = (("\\", "\\s"), ("###", "\\h"), ("</turn>", "\\e"), ("\n", "\\n"))
@@ -41,8 +42,14 @@ def unescape(text: Column) -> Column:
 
 
 def turn_size(text: Column) -> Column:
-    """About how many tokens a text has: its words and punctuation marks."""
-    return F.regexp_count(text, F.lit("[\\p{L}\\p{N}]+|[^\\s\\p{L}\\p{N}]")) + 4
+    """At least as many tokens as a tokenizer makes of a turn with this text.
+
+    Tokenizers know most words of the languages they were made for, but may cut rare ones into
+    pairs of letters; digits and marks may each be a token, and so may each further byte of
+    a character beyond ASCII. Windows hold less than they could, but never more than they may.
+    """
+    pieces = F.regexp_count(text, F.lit("\\p{L}{1,2}|[^\\s\\p{L}]"))
+    return pieces + F.octet_length(text) - F.char_length(text) + MARK_TOKENS
 
 
 def window_starts(turns: DataFrame, budget: int) -> DataFrame:

@@ -11,7 +11,6 @@ when nothing is labelled.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -25,7 +24,6 @@ UNKNOWN = "und"
 BUCKETS = 2048
 # At most about this many labelled texts are learned from, the same number of each language.
 SAMPLE = 2400
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters other than letters count as blanks.
 _FOLD = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint16)
 
@@ -123,7 +121,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         langs, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        known = [n for n, text in enumerate(texts) if self.families and _LETTER.search(text)]
+        known = [n for n, text in enumerate(texts) if self.families and any(map(str.isalpha, text))]
         for at in range(0, len(known), 256):
             own = np.array(known[at : at + 256])
             rows = np.array([features(texts[n]) for n in own])

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcrawl.llm.common import cut, partitions, scratch
+from spendcrawl.llm.common import cut, partitions, saved, scratch
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -322,8 +322,9 @@ def near_duplicates(
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents with their columns, of each class of near duplicates only the first one."""
     classes = cut(near_duplicates(docs, similarity))
-    dropped = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_copy")).distinct()
-    kept = docs.join(dropped, F.col("doc_id") == F.col("_copy"), "left_anti")
+    # Written first, so that Spark broadcasts the list while it is small and texts stay where they lie.
+    dropped = saved(classes.where("doc_id <> class_id").select("doc_id").distinct(), "copies")
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*(docs[f"`{c}`"] for c in docs.columns))
     if classes.groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
     named, rest = kept.where("doc_id is not null"), kept.where("doc_id is null")

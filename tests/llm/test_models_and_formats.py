@@ -1,11 +1,13 @@
 """Language id, quality scores, chat windows, archives and top-k search."""
 
 import gzip
+import os
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from spendcrawl.llm import archives, chat, langid, quality, textstats, topk
 
@@ -30,7 +32,7 @@ def test_languages_on_held_out_texts(spark):
     assert sorted(sorted(vote.classes) for vote in model.languages) == [["aa", "ab"], ["ba", "bb"]]
     found = langid.predict_languages(docs.where("doc_id >= 160"), model).join(docs, "doc_id")
     assert found.where("lang <> lang_pred or score < 0 or score > 1").count() == 0
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "123 !"), (4, "x")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "123 ! ½ ² ① Ⅷ"), (4, "x")], "doc_id long, text string")
     assert [r.lang_pred == "und" for r in langid.predict_languages(odd, model).orderBy("doc_id").collect()] == [True] * 3 + [False]
     nothing = langid.train_language_model(docs.where("false"))
     assert langid.predict_languages(odd, nothing).where("lang_pred <> 'und'").count() == 0
@@ -74,9 +76,9 @@ def test_conversations_come_back_whole(spark, budget, history):
 
 def test_conversations_are_cut_only_where_the_budget_ends(spark):
     # Made-up turns of 100 tokens each: 20 fit the budget, 21 do not; one turn almost fills a window.
-    turn = " ".join(["word"] * 96)
+    turn = " ".join(["at"] * 88)
     rows = [(c, t, "user" if t % 2 else "assistant", turn) for c, n in [(1, 20), (2, 21), (3, 60)] for t in range(n)]
-    rows += [(4, 0, "user", turn), (4, 1, "assistant", "word " * 2000), (4, 2, "user", turn)]
+    rows += [(4, 0, "user", turn), (4, 1, "assistant", "at " * 2000), (4, 2, "user", turn)]
     windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 2048, 256)
     held = F.transform(chat.read_turns(F.col("text")), lambda t: chat.turn_size(t["text"]))
     sizes = {(r.conv_id, r.window): (r.repeats, r.held) for r in windows.select("*", held.alias("held")).collect()}
@@ -89,6 +91,19 @@ def test_conversations_are_cut_only_where_the_budget_ends(spark):
     assert all(sum(held) <= 2048 for _, held in sizes.values())
 
 
+def test_windows_of_rare_words_stay_within_the_budget(spark):
+    # Made-up turns of words that no tokenizer knows, figures, marks and letters beyond ASCII.
+    rng = random.Random(6)
+    letters = "bcdfghjklmnpqrstvwxzaeiouäéß"
+    def text():
+        return " ".join("".join(rng.choices(letters, k=rng.randrange(2, 12))) + rng.choice([" 12.5", "!?", ""]) for _ in range(60))
+    rows = [(c, t, "user", text()) for c in range(5) for t in range(30)]
+    windows = chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        assert max(len(tokenizer.encode(w.text).ids) for w in windows) <= 2048
+
+
 def arc(version, records):
     fields = "URL IP-address Archive-date Content-type Archive-length"
     if version == 2:
