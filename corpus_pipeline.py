@@ -18,23 +18,28 @@ LEAST_SCORE = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those that fit none of the labelled languages."""
+    """Drop documents without letters and those that fit none of the labelled languages.
+
+    Null and empty texts have no letters and go. Repeated rows stay or go together.
+    """
     found = langid.predict_languages(docs, langid.train_language_model(docs))
     unknown = (F.col("lang_pred") == langid.UNKNOWN) | (F.col("score") < LEAST_SCORE)
-    rejected = found.where(unknown).select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    # Written first, so that Spark broadcasts the list while it is small and texts stay where they lie.
+    rejected = saved(found.where(unknown).select("doc_id").distinct(), "unknown-languages")
+    return docs.join(rejected, "doc_id", "left_anti").select(*(docs[f"`{c}`"] for c in docs.columns))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take lines that many documents hold out of all but one of them."""
-    rows = lines.drop_shared_lines(docs).select(
-        "doc.*", F.when(F.col("n_dropped") > 0, F.col("text")).alias("_kept_lines")
+    """Take lines that many documents hold out of all but one of them.
+
+    Every row stays, with ``n_chars`` counted anew where its text changed; null texts stay null.
+    """
+    rows = lines.drop_shared_lines(docs)
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    changed = F.col("n_dropped") > 0
+    return rows.select(
+        *(F.when(changed, new[c]).otherwise(F.col("doc")[c]).alias(c) if c in new else F.col("doc")[c].alias(c) for c in docs.columns)
     )
-    changed = F.col("_kept_lines").isNotNull()
-    rows = rows.withColumn("text", F.when(changed, F.col("_kept_lines")).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-    return rows.select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
