@@ -101,8 +101,8 @@ def test_large_input_path_gives_the_same_cards(spark):
     try:
         pages = crawl.card_pages(crawl.capture_log(spark, path))
         plan = pages._jdf.queryExecution().executedPlan().toString()
-        # Pages are walked where they lie: nothing is shuffled before the walk.
-        assert 0 <= plan.rindex("Exchange") < plan.index("MapInArrow")
+        # Neither pages nor what is read from them is shuffled: only the list of copies is sent around.
+        assert plan.count("Exchange") == plan.count("BroadcastExchange") > 0 and plan.count("MapInArrow") == 1
         in_place = spark_rows(crawl.job_cards(spark, path))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
