@@ -36,9 +36,11 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFram
         df.write.parquet(f"{root}/{name}")
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
-    yield save
-    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    try:
+        yield save
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def cut(df: DataFrame) -> DataFrame:

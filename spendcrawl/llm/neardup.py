@@ -9,10 +9,11 @@ band are candidates.
 Nothing is paired with everything: texts with the same words are first reduced to one
 representative; in each shared band the members are compared with a hub, the member that
 shares most bands with others; bands that still join separate groups name a new hub from
-those left out, as long as that links many. The members of the bands left are then all
-compared with those of other groups, in blocks of limited size. So any two documents
-that share a band are either compared, on their runs, or in one class already. Classes are
-the connected groups of links.
+those left out, as long as that links many. The texts of the bands left go through an exact
+set-similarity join: two similar sets share one of their rarest runs, and are of like size, so
+only texts that share such a run are compared. Letters of one form that aren't copies share
+none, and cost no more than other texts. So any two documents that share a band are either
+compared, on their runs, or in one class already. Classes are the connected groups of links.
 
 Defined results: texts without words (null ones too) are copies of each other; a text of
 one to four words is one run; repeated rows are in one class; rows without ``doc_id``
@@ -21,6 +22,7 @@ form no class.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -37,15 +39,15 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 4
-# Members of a band that are compared with as many others in one step.
+# Holders of a run that are compared with as many others in one step.
 BLOCK = 256
+# Runs are counted in so many places to tell rare ones; this steers the work, not the result.
+PLACES = 1 << 18
 # Hubs are named as long as a round finds more than one link for so many members of open bands.
 FEW = 200
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
-_JUMP = 65_535
-
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit numbers (the finalizer of the public-domain SplitMix64 generator)."""
@@ -108,21 +110,19 @@ def word_runs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(total, return_counts=True)
 
 
-def pack_runs(hashes: np.ndarray) -> bytes:
-    """A set of hashes, by their upper 24 bits, as the 16-bit steps between the sorted ones.
+def pack_runs(hashes: np.ndarray, counts: np.ndarray | None = None) -> bytes:
+    """A set of hashes by their upper 32 bits, sorted; with ``counts``, each occurrence is an element.
 
-    Two sets of thousands of runs differ by chance matches in less than one run in a thousand.
+    Two sets of a million runs differ by chance matches in about one run in four thousand.
     """
-    steps = np.diff(np.unique(hashes >> np.uint64(40)).astype(np.int64), prepend=0)
-    jumps = steps // _JUMP  # a step of 65,535 leads on to the next one
-    out = np.full(int(jumps.sum()) + len(steps), _JUMP, np.uint16)
-    out[np.cumsum(jumps + 1) - 1] = steps % _JUMP
-    return out.tobytes()
+    if counts is not None:
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        hashes = _mix(np.repeat(hashes, counts) + nth.astype(np.uint64) * _ODD[3])
+    return np.unique((hashes >> np.uint64(32)).astype(np.uint32)).tobytes()
 
 
 def unpack_runs(data: pa.Buffer | bytes) -> np.ndarray:
-    steps = np.frombuffer(data, np.uint16)
-    return np.cumsum(steps, dtype=np.int64)[steps != _JUMP]
+    return np.frombuffer(data, np.uint32)
 
 
 def signatures(docs: DataFrame, weigh_repeats: bool = False) -> DataFrame:
@@ -148,7 +148,7 @@ def signatures(docs: DataFrame, weigh_repeats: bool = False) -> DataFrame:
                 band = numbers
                 for k in range(ROWS):
                     band = _mix(band * _ODD[1] + rows[:, k])
-                runs.append(pack_runs(elements))
+                runs.append(pack_runs(elements, counts if weigh_repeats else None))
                 bands.append(band.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -204,32 +204,88 @@ def similar_groups(groups: np.ndarray, runs: list[np.ndarray], similarity: float
     return np.unique(pairs[pairs[:, 0] < pairs[:, 1]], axis=0)
 
 
-def _compare_all(members: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of groups ``a, b`` with similar members in one band, from ``band, doc_id, group`` rows.
+def count_places(texts: DataFrame) -> np.ndarray:
+    """How many of the texts' runs fall into each place; a run's place is its hash modulo ``PLACES``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PLACES, np.int64)
+        for batch in batches:
+            for runs in batch.column(0):
+                np.add.at(total, unpack_runs(runs.as_buffer()) % PLACES, 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "n"])
+
+    counts = texts.select("runs").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    counts, total = counts.toArrow(), np.zeros(PLACES, np.int64)
+    total[counts["place"].to_numpy()] = counts["n"].to_numpy()
+    return total
+
+
+def rare_runs(texts: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id, group, list, at``: the lists that each text stands in, the rarest run first.
+
+    A list belongs to a run and a class of sizes. A set of n runs shares at least similarity * n with
+    a similar one, so two such sets, both sorted by one order, share one of their first
+    n - similarity * n + 1 runs. Their sizes are in the same class or in neighbouring ones.
+    """
+    counts = count_places(texts)
+    step = max(math.log(1 / similarity), 1e-9) * (1 + 1e-9)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, group, runs in zip(*batch.columns):
+                runs = unpack_runs(runs.as_buffer())
+                most = len(runs) - math.ceil(similarity * len(runs) - 1e-6) + 1
+                first = runs[np.lexsort((runs, counts[runs % PLACES]))[:most]].astype(np.uint64)
+                sizes = np.array([0, 1], np.uint64) + np.uint64(math.log(len(runs)) / step)
+                lists = _mix(first[:, None] * _ODD[0] + sizes * _ODD[1]).ravel().view(np.int64)
+                n = len(lists)
+                columns = [np.full(n, doc_id.as_py()), np.full(n, group.as_py()), lists, np.arange(n)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "group", "list", "at"])
+
+    return texts.select("doc_id", "group", "runs").mapInArrow(choose, "doc_id long, group long, list long, at long")
+
+
+def _join_similar(texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of groups ``a, b`` with similar members, from ``doc_id, group, runs`` rows.
 
-    A band's members are dealt into blocks: large groups have blocks of their own, small ones share
-    them. Every two blocks meet in one step, except two of the same group.
+    Two texts in several common lists are compared in the first one: where texts have the same
+    first list, or are in the same group, they do not meet in later lists that hold many of them.
     """
-    groups = members.groupBy("band", "group").agg(F.count("*").alias("n"))
-    small = F.sum(F.when(F.col("n") < BLOCK, F.col("n")).otherwise(0)).alias("small")
-    dealt = members.join(groups, ["band", "group"]).join(groups.groupBy("band").agg(small), "band")
-    large = F.col("n") >= BLOCK
-    number = F.when(large, F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK))).otherwise(
-        F.pmod(F.xxhash64("group"), F.ceil(F.greatest("small", F.lit(1)) / BLOCK))
+    lists = cut(rare_runs(texts, similarity))
+    several = lists.groupBy("list").agg((F.min("group") < F.max("group")).alias("several")).where("several")
+    lists = lists.join(several.select("list"), "list", "left_semi")
+    first = lists.groupBy("doc_id").agg(F.min_by("list", "at").alias("first"))
+    lists = cut(lists.join(first, "doc_id").select("list", "doc_id", "group", "first"))
+    new = (F.min("first") < F.max("first")) | (F.min("first") == F.col("list"))
+    lists = lists.join(lists.groupBy("list").agg(new.alias("new")).where("new").select("list"), "list", "left_semi")
+
+    # Holders of a list that need not meet each other are dealt into blocks of their own, the rest share blocks.
+    by_group = lists.groupBy("list", "group").agg(F.count("*").alias("in_group")).where(F.col("in_group") >= BLOCK)
+    by_first = lists.where("first <> list").groupBy("list", "first").agg(F.count("*").alias("in_first"))
+    by_first = by_first.where(F.col("in_first") >= BLOCK)
+    apart = F.when(F.col("in_group").isNotNull(), F.struct(F.lit("group").alias("by"), F.col("group").alias("of"))).when(
+        F.col("in_first").isNotNull(), F.struct(F.lit("first").alias("by"), F.col("first").alias("of"))
     )
-    block = F.struct(F.when(large, F.col("group")).alias("of"), number.alias("number"))
-    dealt = cut(dealt.select("band", "doc_id", "group", block.alias("block")))
-    blocks = dealt.groupBy("band").agg(F.collect_set("block").alias("blocks"))
-    others = F.filter("blocks", lambda other: ~F.coalesce(other["of"] == F.col("block.of"), F.lit(False)))
-    met = dealt.join(blocks, "band").select("band", "doc_id", "group", "block", F.explode(others).alias("other"))
+    dealt = lists.join(by_group, ["list", "group"], "left").join(by_first, ["list", "first"], "left")
+    dealt = dealt.withColumn("apart", apart)
+    rest = dealt.groupBy("list").agg(F.count_if(F.col("apart").isNull()).alias("rest"))
+    number = F.pmod(F.xxhash64("doc_id"), F.ceil(F.greatest(F.coalesce("in_group", "in_first", "rest"), F.lit(1)) / BLOCK))
+    block = F.struct("apart", number.alias("number")).alias("block")
+    dealt = cut(dealt.join(rest, "list").select("list", "doc_id", "group", block))
+    blocks = dealt.groupBy("list").agg(F.collect_set("block").alias("blocks"))
+    others = F.filter("blocks", lambda other: ~F.coalesce(other["apart"] == F.col("block.apart"), F.lit(False)))
+    met = dealt.join(blocks, "list").select("list", "doc_id", "group", "block", F.explode(others).alias("other"))
     # Two steps with the same hash would be done as one, which finds the same links.
-    step = F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other"))
-    steps = met.select("doc_id", "group", step.alias("step")).join(runs, "doc_id").select("step", "group", "runs")
+    step = F.xxhash64("list", F.least("block", "other"), F.greatest("block", "other"))
+    steps = met.select("doc_id", step.alias("step")).join(texts, "doc_id").select("step", "group", "runs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in range(3))))
         for _, step in groupby(rows, lambda row: row[0]):
             _, groups, sets = zip(*step)
+            if min(groups) == max(groups):
+                continue
             pairs = similar_groups(np.array(groups), [unpack_runs(r) for r in sets], similarity)
             if len(pairs):
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
@@ -308,7 +364,8 @@ def near_duplicates(
             if links * FEW <= left:
                 break
         if left:
-            found = cut(_compare_all(open_bands.select("band", "doc_id", "group").distinct(), runs, similarity))
+            texts = save(open_bands.select("doc_id", "group").distinct().join(runs, "doc_id"), "texts")
+            found = cut(_join_similar(texts, similarity))
             if not found.isEmpty():
                 merges.append(connected(found))
     classes = members.select("doc_id", F.col("first").alias("class_id"))

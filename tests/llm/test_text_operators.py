@@ -127,6 +127,26 @@ def test_near_duplicates_among_form_letters(spark, documents):
     assert dict(got.collect()) == dict(enumerate(group.tolist()))
 
 
+def test_letters_of_one_form_that_are_no_copies_share_no_rare_run(spark):
+    # Made-up letters: 200 runs of the form and 100 of their own each, so any two are half alike.
+    rng = np.random.default_rng(6)
+    form = rng.integers(0, 2**63, 200).astype(np.uint64)
+    letters = [(n, n, neardup.pack_runs(np.append(form, rng.integers(0, 2**63, 100).astype(np.uint64)))) for n in range(3000)]
+    copy = (3000, 3000, letters[7][2])
+    texts = spark.createDataFrame([*letters, copy], "doc_id long, group long, runs binary")
+    lists = neardup.rare_runs(texts, 0.8).groupBy("list").count()
+    assert lists.agg(F.max("count")).first()[0] <= 3
+    assert neardup._join_similar(texts, 0.8).collect() == [(7, 3000)]
+
+
+def test_repeats_count_when_runs_are_weighed(spark, documents):
+    # The same runs, but one text says most of them three times.
+    once, twice = " ".join(words(60, 1)), " ".join(words(60, 2))
+    rows = [(1, f"{once} {twice}", "s"), (2, f"{once} {once} {once} {twice}", "s"), (3, f"{once} {once} {once} {twice} end", "s")]
+    assert dict(neardup.near_duplicates(documents(rows), weigh_repeats=True).collect()) == {1: 1, 2: 2, 3: 2}
+    assert dict(neardup.near_duplicates(documents(rows)).collect()) == {1: 1, 2: 1, 3: 1}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     elements = rng.integers(1, 2**62, 60).astype(np.uint64)
