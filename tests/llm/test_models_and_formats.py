@@ -148,3 +148,26 @@ def test_top_k_is_exact(spark):
         want += [(q, k + 1, n, -s) for k, (s, n) in enumerate(best)]
     assert [tuple(r) for r in got] == want
     assert topk.top_k(table.where("false"), table.where("false")).count() == 0
+
+
+def test_top_k_skips_trees_that_hold_nothing_near(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    middles = rng.normal(0, 1, (8, 16))
+    middles *= 1000 / np.linalg.norm(middles, axis=1)[:, None]
+    vectors = np.floor(middles[np.arange(1600) % 8] + rng.normal(0, 4, (1600, 16))).astype(int)
+    vectors[1000:1300] = vectors[1000]  # copies of one row, more than a tree holds
+    vectors[:3] *= 10**8  # products beyond what floating point holds exactly
+    monkeypatch.setattr(topk, "TREE_ROWS", 50)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, vector array<long>")
+    asked = table.where("vec_id % 20 = 5")
+    scores = vectors @ vectors[5::20].T
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in topk.top_k(table, asked, 20).collect()}
+    for column, query in enumerate(range(5, 1600, 20)):
+        order = [n for n in np.lexsort((np.arange(1600), -scores[:, column])) if n != query][:20]
+        assert [got[query, place + 1] for place in range(20)] == [(n, scores[n, column]) for n in order]
+    table, asked = table.where("vec_id > 2"), asked.selectExpr("vec_id as query_id", "vector")
+    forest = topk.plant(table, 16, 1597)
+    floors = {query: int(np.sort(np.delete(scores[3:, c], query - 3))[-20]) for c, query in enumerate(range(5, 1600, 20))}
+    floors = spark.createDataFrame(list(floors.items()), "query_id long, floor long")
+    visits = topk.open_trees(forest, asked.join(floors, "query_id"), 16, home=False).count()
+    assert visits < 80 * forest.trees.sum() / 2
