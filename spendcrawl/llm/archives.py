@@ -217,6 +217,7 @@ def convert_archives(spark: SparkSession, source: str, target: str, newest: Colu
         .groupBy(F.col("archive").alias("of"))
         .agg(F.collect_list(F.struct("position", "stored")).alias("revisits"))
     )
+    revisits = saved(revisits, "revisits")  # so that Spark broadcasts the list while it is small, and archives stay
     record_schema = pa.schema([("record", pa.binary())])
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,9 @@ documents is used. Strata with too few good labelled documents to prove anything
 together, and the promise then holds for them as a whole. If they are still too few,
 nothing is rejected there.
 
+Repeated lines weigh less than symbols and shouts. How much less is learned from a quarter of
+the labelled documents, and the cutoffs are proven on the others, which had no say in it.
+
 Defined results: base rules alone decide on texts of a stratum without labels; texts
 without a stratum (null) are one of their own; texts without words fail the base rules.
 """
@@ -28,19 +31,21 @@ FALSE_REJECTIONS = 0.02
 # ... with at most this chance that the promise is broken anywhere.
 ERROR = 0.05
 STEPS = 200  # cutoffs are multiples of 1 / STEPS
+# Repeated lines may weigh so much; of equally good weights the first is taken.
+WEIGHTS = (0.0, 0.05, 0.1, 0.2, 0.5, 1.0)
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
 
-def harm() -> Column:
-    """From 0 (harmless) to 1, from the figures of ``text_stats``: symbols and shouts per letter, and repeated lines.
+def harm_step(weight: Column) -> Column:
+    """Harm in steps, from the figures of ``text_stats``: symbols and shouts per letter, and repeated lines.
 
-    Good texts repeat lines too, so the share of repeated lines counts for a tenth.
+    Good texts repeat lines too, so the share of repeated lines has a weight of its own.
     """
     noise = (F.col("n_symbols") + F.col("n_shouts")) / F.greatest("word_chars", F.lit(1))
     repeats = F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))
-    return F.least(noise + repeats / 10, F.lit(1.0))
+    return F.ceil(F.least(noise + repeats * weight, F.lit(1.0)) * STEPS).cast("int")
 
 
 def fails_base_rules() -> Column:
@@ -61,59 +66,64 @@ def at_most(hits: int, trials: int, share: float) -> float:
     return min(1.0, total)
 
 
-def choose_cutoff(good: dict[int, int], bad: dict[int, int], share: float, error: float) -> int | None:
-    """A proven cutoff, in steps; None if none is proven or none rejects more bad than good documents.
+def choose_cutoff(good: dict[int, int], bad: dict[int, int], share: float, error: float) -> tuple[float, int | None]:
+    """What the best proven cutoff is worth, and the cutoff in steps.
 
-    ``good`` and ``bad`` count labelled documents by the smallest cutoff that spares them.
+    None if none is proven or none rejects more bad than good documents. ``good`` and ``bad`` count
+    labelled documents by the smallest cutoff that spares them. With an ``error`` of 1 nothing is to
+    be proven.
     """
     trials, good_lost, bad_caught, best = sum(good.values()), 0, 0, (0.0, None)
     for cutoff in range(STEPS, -1, -1):
         good_lost += good.get(cutoff + 1, 0)
         bad_caught += bad.get(cutoff + 1, 0)
-        if at_most(good_lost, trials, share) > error:
+        if error < 1 and at_most(good_lost, trials, share) > error:
             break
         # A good document lost weighs as much as ten bad ones caught.
         worth = bad_caught / max(1, sum(bad.values())) - 10 * good_lost / max(1, trials)
         if worth > best[0]:
             best = (worth, cutoff)
-    return best[1]
+    return best
 
 
 def fit_cutoffs(
     stats: DataFrame, labels: DataFrame, share: float = FALSE_REJECTIONS, error: float = ERROR
 ) -> DataFrame:
-    """``stratum, cutoff`` from ``stats`` with a ``stratum`` column and ``doc_id, quality`` labels.
+    """``stratum, weight, cutoff`` from ``stats`` with a ``stratum`` column and ``doc_id, quality`` labels.
 
     Strata are meant to be few (languages, say): their counts pass through Spark's driver.
     """
     known = labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
-    counted = (
-        stats.where(~fails_base_rules())
-        .join(known, "doc_id")
-        .groupBy("stratum", "quality", F.ceil(harm() * STEPS).cast("int").alias("step"))
-        .count()
-        .collect()
-    )
+    steps = F.explode(F.array(*(F.struct(F.lit(w).alias("weight"), harm_step(F.lit(w)).alias("step")) for w in WEIGHTS)))
+    for_weight = (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("for_weight")
+    counted = stats.where(~fails_base_rules()).join(known, "doc_id").select("stratum", "quality", for_weight, steps.alias("at"))
+    counted = counted.groupBy("for_weight", "stratum", "quality", "at.weight", "at.step").count().collect()
+    tried = {w: (Counter(), Counter()) for w in WEIGHTS}
+    for for_weight, _, quality, weight, step, n in counted:
+        if for_weight:
+            tried[weight][1 - quality][step] += n
+    chosen = max(WEIGHTS, key=lambda w: choose_cutoff(*tried[w], share, 1)[0])
     strata: dict[str | None, tuple[Counter, Counter]] = {}
-    for stratum, quality, step, n in counted:
-        strata.setdefault(stratum, (Counter(), Counter()))[1 - quality][step] = n
+    for for_weight, stratum, quality, weight, step, n in counted:
+        if not for_weight and weight == chosen:
+            strata.setdefault(stratum, (Counter(), Counter()))[1 - quality][step] = n
     few = [s for s, (good, _) in strata.items() if at_most(0, good.total(), share) > error / len(strata)]
     tested = [[s] for s in strata if s not in few] + ([few] if few else [])
     rows = []
     for together in tested:
         good, bad = (sum((strata[s][side] for s in together), Counter()) for side in (0, 1))
-        cutoff = choose_cutoff(good, bad, share, error / len(tested))
-        rows += [(s, cutoff) for s in together]
-    return stats.sparkSession.createDataFrame(rows, "stratum string, cutoff int")
+        _, cutoff = choose_cutoff(good, bad, share, error / len(tested))
+        rows += [(s, chosen, cutoff) for s in together]
+    return stats.sparkSession.createDataFrame(rows, "stratum string, weight double, cutoff int")
 
 
 def apply_rules(stats: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """``stats`` with ``cutoff``, ``base_failed`` and ``kept``."""
-    cutoffs = cutoffs.select(F.col("stratum").alias("_stratum"), "cutoff")
-    rejected = F.coalesce(F.ceil(harm() * STEPS) > F.col("cutoff"), F.lit(False))
+    cutoffs = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("weight").alias("_weight"), "cutoff")
+    rejected = F.coalesce(harm_step(F.col("_weight")) > F.col("cutoff"), F.lit(False))
     return (
         stats.join(F.broadcast(cutoffs), F.col("stratum").eqNullSafe(F.col("_stratum")), "left")  # one row per stratum
-        .drop("_stratum")
         .withColumn("base_failed", fails_base_rules())
         .withColumn("kept", ~F.col("base_failed") & ~rejected)
+        .drop("_stratum", "_weight")
     )

@@ -204,8 +204,8 @@ def test_cutoffs_are_proven():
     assert rules.at_most(0, 100, 0.05) == pytest.approx(0.95**100)
     assert rules.at_most(100, 100, 0.05) == pytest.approx(1)
     # 1,000 good documents, 3 of them noisy; 100 bad ones, all noisier.
-    assert rules.choose_cutoff({0: 997, 50: 3}, {80: 100}, 0.02, 0.01) == 79
-    assert rules.choose_cutoff({0: 10}, {80: 100}, 0.02, 0.01) is None  # too few to prove anything
+    assert rules.choose_cutoff({0: 997, 50: 3}, {80: 100}, 0.02, 0.01)[1] == 79
+    assert rules.choose_cutoff({0: 10}, {80: 100}, 0.02, 0.01)[1] is None  # too few to prove anything
 
 
 def test_rules_spare_strata_without_labels(spark, documents):
@@ -231,6 +231,20 @@ def test_rules_judge_small_strata_and_texts_without_one(spark, documents):
     assert judged.count() == len(rows) and judged.where("kept <> (doc_id < 900)").count() == 0
 
 
+def test_labels_that_prove_cutoffs_have_no_say_in_the_formula(spark, documents):
+    # Made-up labels: bad texts repeat every line, good ones none. Only some labels may set the weight of repeats.
+    line = "a plain line of words without any symbol in it number"
+    rows = [(n, "\n".join(f"{line} {n} {k if n < 2000 else 0}" for k in range(2)), "s") for n in range(2200)]
+    stats = textstats.text_stats(documents(rows), "lang").withColumnRenamed("lang", "stratum")
+    stats = stats.withColumn("n_repeat_words", F.lit(0)).cache()
+    labels = stats.select("doc_id", (F.col("doc_id") < 2000).cast("int").alias("quality"))
+    cutoffs = rules.fit_cutoffs(stats, labels)
+    assert cutoffs.first().weight > 0
+    assert rules.apply_rules(stats, cutoffs).where("kept <> (doc_id < 2000)").count() == 0
+    proving = labels.where("pmod(xxhash64(doc_id), 4) <> 0")
+    assert rules.fit_cutoffs(stats, proving).first().weight == 0
+
+
 def test_digests_do_not_depend_on_order(spark, documents):
     rows = [(n, f"line {n % 3}\n" * 3, "s") for n in range(20)]
     digest = lambda rows: {r[0]: r[1] for r in lines.drop_shared_lines(documents(rows), 3, 2).select("doc.doc_id", "text").collect()}
