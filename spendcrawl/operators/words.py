@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spendcrawl.storage import saved
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # How fast repeated words stop counting, and how much long postings are held back.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
+# Words of postings, and searches, that meet in one group at most.
+BLOCK_WORDS, BLOCK_SEARCHES = 1 << 20, 1 << 14
 
 
 def words(text: Column) -> Column:
@@ -26,47 +33,82 @@ def best_postings(searches: DataFrame, postings: DataFrame, most: int = 10) -> D
     held back. Searches with the same words are ranked once; postings that share no word with
     a search are left out; ties go to the smallest id.
     """
-    found = postings.select("id", words(F.col("text")).alias("words"))
+    found = saved(postings.select("id", words(F.col("text")).alias("words")), "posting_words")
     total = found.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("words")).alias("length")).first()
-    if not total.length:
-        return searches.select(
-            "title", "location", F.lit(1).alias("rank"), F.lit("").alias("id"), F.lit(0.0).alias("score")
-        ).where("false")
-    counted = found.select("id", F.size("words").alias("length"), F.explode("words").alias("word"))
-    counted = saved(counted.groupBy("id", "length", "word").agg(F.count(F.lit(1)).alias("f")), "posting_words")
     asked = F.array_sort(F.array_distinct(F.concat(words(F.col("title")), words(F.col("location")))))
     searches = searches.select("title", "location", asked.alias("words")).distinct()
     sets = saved(searches.select("words").distinct().withColumn("search", F.monotonically_increasing_id()), "word_sets")
     wanted = sets.select("search", F.explode("words").alias("word"))
-    holders = counted.join(wanted.select("word").distinct(), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counted = found.select("id", F.size("words").alias("length"), F.explode("words").alias("word"))
+    counted = counted.join(saved(wanted.select("word").distinct(), "wanted_words"), "word")
+    counted = saved(counted.groupBy("id", "length", "word").agg(F.count(F.lit(1)).alias("f")), "word_counts")
+    holders = counted.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    holders = saved(holders.withColumn("number", F.monotonically_increasing_id()), "word_holders")
     rarity = F.log(1 + (total.n - F.col("n") + 0.5) / (F.col("n") + 0.5))
     held_back = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / total.length)
-    weight = (SATURATION + 1) * F.col("f") / (F.col("f") + held_back)
-    holders = holders.select("word", rarity.alias("rarity"))
-    weights = saved(
-        counted.join(holders, "word").select("word", "id", "rarity", (F.col("rarity") * weight).alias("weight")), "word_weights"
-    )
-    # A search's last place scores at least what the last of the ``most`` best holders of one of its words
-    # does. Its most frequent words may be too weak to get there together; a posting with none of the
-    # other words is then left out without being scored.
-    place = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("weight")))
-    reached = weights.withColumn("place", place).where(F.col("place") <= most).groupBy("word", "rarity").agg(
-        F.when(F.count(F.lit(1)) == most, F.min("weight")).otherwise(0.0).alias("reached")
-    )
-    own = Window.partitionBy("search")
-    weakest_first = own.orderBy("rarity", "word").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    together = F.sum(F.col("rarity") * (SATURATION + 1)).over(weakest_first)
-    telling = wanted.join(reached, "word").select(
-        "search", "word", (together >= F.max("reached").over(own) - 1e-5).alias("telling")
+    weight = rarity * (SATURATION + 1) * F.col("f") / (F.col("f") + held_back)
+    held = counted.join(holders, "word").groupBy("id").agg(F.collect_list(F.struct("number", weight.alias("weight"))).alias("held"))
+    asked = wanted.join(holders, "word").groupBy("search").agg(F.array_sort(F.collect_list("number")).alias("numbers"))
+
+    # Every block of searches meets every block of postings in a group of its own, which returns its best.
+    posting_blocks = -(-counted.count() // BLOCK_WORDS) or 1
+    spread = -(-4 * found.sparkSession.sparkContext.defaultParallelism // posting_blocks)
+    search_blocks = max(-(-sets.count() // BLOCK_SEARCHES), spread)
+
+    def dealt(rows: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        met = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
+        return rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")).withColumn(other, met)
+
+    pair = ["search_block", "posting_block"]
+    scores = (
+        dealt(asked, "search", pair[0], search_blocks, pair[1], posting_blocks)
+        .groupBy(*pair)
+        .cogroup(dealt(held, "id", pair[1], posting_blocks, pair[0], search_blocks).groupBy(*pair))
+        .applyInArrow(_best_of_block(most), "search long, id string, score double")
     )
-    candidates = telling.where("telling").join(weights, "word").select("search", "id").distinct()
-    scores = candidates.join(wanted, "search").join(weights, ["word", "id"])
-    scores = scores.groupBy("search", "id").agg(F.round(F.sum("weight"), 6).alias("score"))
     rank = F.row_number().over(Window.partitionBy("search").orderBy(F.desc("score"), "id"))
     best = scores.withColumn("rank", rank).where(F.col("rank") <= most).join(sets, "search")
     return searches.join(best, "words").select("title", "location", "rank", "id", "score")
 
 
+def _best_of_block(most: int):
+    """Scores a block of searches (``search, numbers``) against one of postings (``id, held``)."""
+
+    def run(searches, postings):
+        import numpy as np
+        import pyarrow as pa
+
+        postings = postings.sort_by("id")  # of equal scores the first ids stay
+        held = postings["held"].combine_chunks()
+        place = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy(zero_copy_only=False))
+        number, weight = (held.flatten().field(k).to_numpy() for k in (0, 1))
+        order = np.argsort(number, kind="stable")
+        numbers, starts = np.unique(number[order], return_index=True)
+        holders = dict(zip(numbers.tolist(), zip(np.split(place[order], starts[1:]), np.split(weight[order], starts[1:]))))
+        score, best = np.zeros(len(held)), []
+        for search, asked in zip(searches["search"].to_pylist(), searches["numbers"].to_pylist()):
+            lists = [holders[n] for n in asked if n in holders]
+            if not lists:
+                continue
+            score[:] = 0
+            for places, weights in lists:
+                score[places] += weights
+            # The last place scores at least what the last of the best holders of any one word does.
+            least = 0.0
+            if enough := [places for places, _ in lists if len(places) >= most]:
+                least = np.partition(score[min(enough, key=len)], -most)[-most] - 1e-6
+            found = np.flatnonzero((score > 0) & (score >= least))
+            rounded = np.round(score[found], 6)
+            first = np.argsort(-rounded, kind="stable")[:most]
+            best.append((np.full(len(first), search), found[first], rounded[first]))
+        search, found, score = map(np.concatenate, zip(*best)) if best else (np.zeros(0, int),) * 3
+        return pa.table(
+            {"search": pa.array(search, pa.int64()), "id": postings["id"].take(pa.array(found)), "score": pa.array(score, pa.float64())}
+        )
+
+    return run
+
+
 def words_by_title(postings: DataFrame) -> DataFrame:
     """Description words that are more frequent where a title has a certain word than elsewhere.
 

@@ -44,6 +44,16 @@ def test_best_postings_match_direct_scores(spark):
     assert words.best_postings(spark.createDataFrame(searches, "title string, location string"), table.where("false")).count() == 0
 
 
+def test_blocks_do_not_change_the_best_postings(spark, monkeypatch):
+    texts = made_up_texts(40, 4)
+    table = spark.createDataFrame([(str(n), texts[n % 40]) for n in range(400)], "id string, text string")
+    searches = spark.createDataFrame([(t, "") for t in texts[:12]], "title string, location string")
+    want = sorted(map(tuple, words.best_postings(searches, table).collect()))
+    monkeypatch.setattr(words, "BLOCK_WORDS", 500)
+    monkeypatch.setattr(words, "BLOCK_SEARCHES", 3)
+    assert sorted(map(tuple, words.best_postings(searches, table).collect())) == want and want
+
+
 def postings_copy(n):
     """The text of another posting, so that two postings tie."""
     return made_up_texts(60, 1)[n]
