@@ -43,6 +43,7 @@ CARD = T.StructType(
 )
 CARD_FIELDS = ["id", "title", "company", "location", "url"]
 NO_RESULTS_LIST = "no results list"
+HELD_PAGES = 64  # pages a task holds as text at a time
 
 
 def page_kind(url: Column, site: str = DEFAULT_SITE) -> Column:
@@ -66,6 +67,13 @@ def walk_each_once(pages: DataFrame, walk, key: str = "capture_id") -> DataFrame
     return walk(pages).dropDuplicates([key])
 
 
+def few_pages(batches):
+    """The batches in slices of ``HELD_PAGES`` rows, as pages take several times their size once they are text."""
+    for batch in batches:
+        for at in range(0, len(batch), HELD_PAGES):
+            yield batch.slice(at, HELD_PAGES)
+
+
 def _output_schema(df: DataFrame, html_col: str, added: list) -> T.StructType:
     fields = [f for f in df.schema.fields if f.name != html_col]
     return T.StructType(fields + added)
@@ -160,7 +168,7 @@ def _offer_task(html_col: str):
     def run(batches):
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in few_pages(batches):
             pages = batch.column(html_col).to_pylist()
             texts = [html_walker.first_text(p, OFFER_COUNT_TAG, OFFER_COUNT_CLASS) for p in pages]
             yield _replace_html(batch, html_col, {"count_text": (texts, pa.string())})
@@ -196,7 +204,7 @@ def _items_task(html_col: str):
     def run(batches):
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in few_pages(batches):
             pages = batch.column(html_col).to_pylist()
             items = [html_walker.list_items(p) for p in pages]
             yield _replace_html(batch, html_col, {"items": (items, pa.list_(pa.string()))})
@@ -216,7 +224,7 @@ def _details_task(html_col: str, classes: dict):
     def run(batches):
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in few_pages(batches):
             found = [html_walker.texts_by_class(p, classes) for p in batch.column(html_col).to_pylist()]
             yield _replace_html(
                 batch, html_col, {field: ([f[field] for f in found], pa.string()) for field in classes}

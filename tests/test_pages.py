@@ -3,6 +3,7 @@
 import html as html_lib
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from spendcrawl.operators import pages as page_ops
@@ -107,3 +108,11 @@ def test_large_input_path_gives_the_same_cards(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_same_rows(in_place, spread_rows)
+
+
+def test_few_pages_are_held_as_text_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"capture_id": list(range(1000)), "html": ["<li>a</li>"] * 1000})
+    found = list(page_ops._items_task("html")([batch]))
+    assert max(map(len, found)) <= page_ops.HELD_PAGES
+    assert [i for b in found for i in b["capture_id"].to_pylist()] == list(range(1000))
+    assert all(items == ["a"] for b in found for items in b["items"].to_pylist())
