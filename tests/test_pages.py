@@ -116,3 +116,11 @@ def test_few_pages_are_held_as_text_at_a_time():
     assert max(map(len, found)) <= page_ops.HELD_PAGES
     assert [i for b in found for i in b["capture_id"].to_pylist()] == list(range(1000))
     assert all(items == ["a"] for b in found for items in b["items"].to_pylist())
+
+
+def test_few_pages_are_held_with_their_cards_at_a_time():
+    html = "<li><h3 class='base-search-card__title'>a</h3></li>"
+    batch = pa.RecordBatch.from_pydict({"page_kind": ["result"] * 200, "html": [html] * 200})
+    found = list(page_ops._cards_task("html", "page_kind")([batch]))
+    assert max(map(len, found)) <= page_ops.HELD_PAGES
+    assert [c["title"] for b in found for cards in b["cards"].to_pylist() for c in cards] == ["a"] * 200
