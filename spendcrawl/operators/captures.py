@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from spendcrawl.storage import cut_folder, saved
 from spendcrawl.tables import SOURCE_ROW
 
 
+OPEN_DAYS = 200  # days whose files a task keeps open while it lands captures
+
+
 def distinct_captures(captures: DataFrame) -> DataFrame:
     """Drop repeated deliveries: rows with the same ``capture_id`` are identical copies."""
     return captures.dropDuplicates(["capture_id"])
@@ -103,6 +108,18 @@ def fetch_health_by_day(captures: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def open_writers(spark, most: int):
+    """Let a task write up to ``most`` partitions of a table side by side, so that it need not sort its rows."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def land_capture_log(captures: DataFrame, location: str) -> DataFrame:
     """Append new captures to the landed log at ``location``, partitioned by ``fetch_day``.
 
@@ -125,7 +142,8 @@ def land_capture_log(captures: DataFrame, location: str) -> DataFrame:
             return existing
         captures = captures.join(skip, "capture_id", "left_anti")
     batch = drop_repeated_deliveries(captures).withColumn("fetch_day", day)
-    batch.write.mode("append").partitionBy("fetch_day").parquet(location)
+    with open_writers(spark, OPEN_DAYS):
+        batch.write.mode("append").partitionBy("fetch_day").parquet(location)
     return spark.read.parquet(location)
 
 

@@ -4,6 +4,7 @@ import pandas as pd
 
 from _support import assert_same_rows, folder, spark_rows
 from spendcrawl.functions import html
+from spendcrawl.operators import captures as capture_ops
 from spendcrawl.plans import crawl, search
 
 COUNT = ("span", "results-context-header__job-count")
@@ -49,3 +50,11 @@ def test_agent_rotation_balance_matches_brute_force(spark):
         for agent, n in log.user_agent.value_counts().items()
     ]
     assert_same_rows(spark_rows(search.agent_rotation_balance(spark, folder("sf0.01"))), expected)
+
+
+def test_days_are_written_side_by_side_while_captures_land(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with capture_ops.open_writers(spark, 7):
+        assert spark.conf.get(setting) == "7"
+    assert spark.conf.get(setting) == before
