@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcrawl.llm.common import cut, partitions, saved, scratch
+from spendcrawl.llm.common import cut, few_rows, partitions, saved, scratch
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -133,7 +133,7 @@ def signatures(docs: DataFrame, weigh_repeats: bool = False) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = np.arange(BANDS, dtype=np.uint64)
-        for batch in batches:
+        for batch in few_rows(batches):
             digests, runs, bands = [], [], []
             for text in batch.column(1):
                 words = (text.as_py() or "").encode("utf-8", "replace").split()
@@ -281,7 +281,7 @@ def _join_similar(texts: DataFrame, similarity: float) -> DataFrame:
     steps = met.select("doc_id", step.alias("step")).join(texts, "doc_id").select("step", "group", "runs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in range(3))))
+        rows = (row for batch in few_rows(batches) for row in zip(*(batch.column(c).to_pylist() for c in range(3))))
         for _, step in groupby(rows, lambda row: row[0]):
             _, groups, sets = zip(*step)
             if min(groups) == max(groups):
