@@ -39,8 +39,8 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 ROWS = 4
-# Holders of a run that are compared with as many others in one step.
-BLOCK = 256
+# Holders of a run whose sketches are compared with as many others in one step.
+BLOCK = 4096
 # Runs are counted in so many places to tell rare ones; this steers the work, not the result.
 PLACES = 1 << 18
 # Hubs are named as long as a round finds more than one link for so many members of open bands.
@@ -187,21 +187,31 @@ def _similar(pairs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def similar_groups(groups: np.ndarray, runs: list[np.ndarray], similarity: float) -> np.ndarray:
-    """Pairs of different groups that have members, each a set of runs, of at least this similarity."""
-    sizes = np.array([len(r) for r in runs])
-    _, column, holders = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
-    shared = holders > 1
-    row, column = np.repeat(np.arange(len(runs)), sizes)[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
-    both = np.zeros((len(runs), len(runs)), np.float32)
-    for low in range(0, int(shared.sum()), 1 << 14):  # a slice of the runs at a time limits the memory
-        inside = (column >= low) & (column < low + (1 << 14))
-        holds = np.zeros((len(runs), min(1 << 14, int(shared.sum()) - low)), np.float32)
-        holds[row[inside], column[inside] - low] = 1
-        both += holds @ holds.T
-    a, b = np.nonzero(both >= similarity * (sizes[:, None] + sizes - both.astype(np.float64)))
-    pairs = np.stack([groups[a], groups[b]], axis=1)
-    return np.unique(pairs[pairs[:, 0] < pairs[:, 1]], axis=0)
+def sketch_runs(runs: np.ndarray) -> bytes:
+    """A bit for each place of a small table: whether an odd number of runs falls there.
+
+    Two sets differ in at least as many runs as their sketches differ in bits. A sketch takes an
+    eighth to a quarter of the room of its runs.
+    """
+    places = 1 << max(6, (4 * len(runs) - 1).bit_length())
+    return np.packbits(np.bincount(runs % places, minlength=places) & 1, bitorder="little").tobytes()
+
+
+def maybe_similar(groups: np.ndarray, sizes: np.ndarray, sketches: list[bytes], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the pairs of sets from different groups whose sketches allow this similarity."""
+    words = min(map(len, sketches)) // 8  # larger sketches are folded to the smallest
+    folded = [np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, words)) for s in sketches]
+    columns = np.ascontiguousarray(np.stack(folded, axis=1))
+    most = (1 - similarity) / (1 + similarity) * sizes + 1e-6
+    found = []
+    for low in range(0, len(sizes), 64):  # a few rows at a time limit the memory
+        rows = slice(low, low + 64)
+        differ = np.zeros((len(sizes[rows]), len(sizes) - low), np.int32)
+        for column in columns:
+            differ += np.bitwise_count(column[rows, None] ^ column[low:])
+        near = (differ <= most[rows, None] + most[low:]) & (groups[rows, None] != groups[low:])
+        found.append(np.stack(np.nonzero(near)) + low)
+    return tuple(np.concatenate(found, axis=1))
 
 
 def count_places(texts: DataFrame) -> np.ndarray:
@@ -251,7 +261,17 @@ def _join_similar(texts: DataFrame, similarity: float) -> DataFrame:
 
     Two texts in several common lists are compared in the first one: where texts have the same
     first list, or are in the same group, they do not meet in later lists that hold many of them.
+    Holders of a list are compared by small sketches; only the runs of pairs that these can't rule
+    out are read.
     """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [unpack_runs(r.as_buffer()) for r in batch.column(2)]
+            columns = [*batch.columns[:2], pa.array([len(r) for r in runs], pa.int64()), pa.array(map(sketch_runs, runs), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "group", "size", "sketch"])
+
+    sketches = texts.select("doc_id", "group", "runs").mapInArrow(sketch, "doc_id long, group long, size long, sketch binary")
     lists = cut(rare_runs(texts, similarity))
     several = lists.groupBy("list").agg((F.min("group") < F.max("group")).alias("several")).where("several")
     lists = lists.join(several.select("list"), "list", "left_semi")
@@ -278,20 +298,23 @@ def _join_similar(texts: DataFrame, similarity: float) -> DataFrame:
     met = dealt.join(blocks, "list").select("list", "doc_id", "group", "block", F.explode(others).alias("other"))
     # Two steps with the same hash would be done as one, which finds the same links.
     step = F.xxhash64("list", F.least("block", "other"), F.greatest("block", "other"))
-    steps = met.select("doc_id", step.alias("step")).join(texts, "doc_id").select("step", "group", "runs")
+    steps = met.select("doc_id", step.alias("step")).join(sketches, "doc_id").select("step", "doc_id", "group", "size", "sketch")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in few_rows(batches) for row in zip(*(batch.column(c).to_pylist() for c in range(3))))
+        rows = (row for batch in few_rows(batches) for row in zip(*(column.to_pylist() for column in batch.columns)))
         for _, step in groupby(rows, lambda row: row[0]):
-            _, groups, sets = zip(*step)
+            _, docs, groups, sizes, codes = zip(*step)
             if min(groups) == max(groups):
                 continue
-            pairs = similar_groups(np.array(groups), [unpack_runs(r) for r in sets], similarity)
-            if len(pairs):
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            docs, groups = np.array(docs), np.array(groups)
+            a, b = maybe_similar(groups, np.array(sizes), codes, similarity)
+            a, b = np.where(groups[a] < groups[b], (a, b), (b, a))
+            columns = [docs[a], docs[b], groups[a], groups[b]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "hub_group", "group"])
 
     steps = steps.repartition(partitions(steps), "step").sortWithinPartitions("step")
-    return steps.mapInArrow(compare, "a long, b long").distinct()
+    pairs = cut(steps.mapInArrow(compare, "a long, b long, hub_group long, group long").distinct())
+    return _similar(pairs, texts, similarity)
 
 
 def connected(links: DataFrame) -> DataFrame:

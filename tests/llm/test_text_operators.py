@@ -260,3 +260,27 @@ def test_documents_with_very_many_shared_lines(spark, documents):
         assert got[k].n_dropped == 3000
         assert got[k].text == "\n".join(f"{k} {n}" for n in range(3000))
     assert got[4].n_dropped == 0 and got[4].text == rows[4][1]
+
+
+def test_runs_are_read_only_for_pairs_that_sketches_allow(spark, monkeypatch):
+    # Made-up letters of one form, any two 0.7 alike, and a copy of one with five runs changed.
+    rng = np.random.default_rng(8)
+    new = lambda n: rng.integers(0, 2**63, n).astype(np.uint64)
+    form = new(280)
+    letters = [np.append(form, new(60)) for _ in range(40)]
+    letters.append(np.append(letters[7][5:], new(5)))
+    texts = spark.createDataFrame([(n, n, neardup.pack_runs(t)) for n, t in enumerate(letters)], "doc_id long, group long, runs binary")
+    read, check = [], neardup._similar
+    monkeypatch.setattr(neardup, "_similar", lambda pairs, *rest: read.extend(pairs.select("a", "b").collect()) or check(pairs, *rest))
+    assert neardup._join_similar(texts, 0.8).collect() == [(7, 40)]
+    assert read == [(7, 40)]
+
+
+def test_sketches_never_rule_out_similar_sets():
+    rng = np.random.default_rng(9)
+    for size in (1, 5, 60, 700, 5000):
+        runs = rng.integers(0, 2**32, size).astype(np.uint32)
+        sets = [np.unique(runs), np.unique(runs[: -(-size * 4 // 5)])]
+        sketches = [neardup.sketch_runs(s) for s in sets]
+        a, b = neardup.maybe_similar(np.arange(2), np.array([len(s) for s in sets]), sketches, 0.8)
+        assert list(zip(a, b))[0] == (0, 1)
