@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendcrawl.llm import lines, mixing, neardup, packing, rules, textstats
+from spendcrawl.llm import lines, mixing, neardup, packing, rules, textstats, tokens
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made up for the tests: no text, blanks, odd spaces, repeats, scripts beyond Latin-1.
@@ -284,3 +284,12 @@ def test_sketches_never_rule_out_similar_sets():
         sketches = [neardup.sketch_runs(s) for s in sets]
         a, b = neardup.maybe_similar(np.arange(2), np.array([len(s) for s in sets]), sketches, 0.8)
         assert list(zip(a, b))[0] == (0, 1)
+
+
+def test_words_that_occur_once_do_not_fill_the_memory():
+    encode = tokens.TokenEncoder(TOKENIZER)
+    first = encode.encode("word 0 and more")
+    for n in range(0, 300_000, 5000):
+        encode.encode(" ".join(map(str, range(n, n + 5000))))
+        assert len(encode._ids) < 210_000
+    assert encode.encode("word 0 and more") == first
