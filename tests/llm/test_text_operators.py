@@ -293,3 +293,14 @@ def test_words_that_occur_once_do_not_fill_the_memory():
         encode.encode(" ".join(map(str, range(n, n + 5000))))
         assert len(encode._ids) < 210_000
     assert encode.encode("word 0 and more") == first
+
+
+def test_ids_of_words_that_occur_once_need_no_memory_of_words():
+    encode, rng = tokens.encoder(TOKENIZER), np.random.default_rng(4)
+    assert isinstance(encode, tokens.WordEndEncoder)
+    # Made-up words, with letters of several scripts, signs, accents written apart and a character without a meaning.
+    letters = list("aaeeiinnrrsstt  '.,7&ÀéßΣя日\xa0\t") + ["é", "̸", "\U0001f600", "͸"]
+    for length in [*range(1, 300), 20_000]:
+        text = "".join(rng.choice(letters, length))
+        want = encode._tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode.encode(text) == np.array(want, "<u4").tobytes(), text
